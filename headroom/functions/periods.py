@@ -6,23 +6,22 @@ A day splits into four periods by wall-clock hour: ``mor`` 4-9, ``day`` 10-15,
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # Period names in id order.
 PERIODS = ("mor", "day", "eve", "nig")
 
 
-def period_id(ts: Column) -> Column:
+def period_id_sql(ts: str = "ts") -> str:
     """0..3 from the hour: shifting the clock by 20 hours puts 04:00 at 0."""
-    return (F.pmod(F.hour(ts) + 20, F.lit(24)) / 6).cast("int")
+    return f"CAST(pmod(hour({ts}) + 20, 24) DIV 6 AS INT)"
 
 
-def period_name(pid: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(p) for p in PERIODS]), pid + 1)
+def period_name_sql(ts: str = "ts") -> str:
+    names = ", ".join(f"'{p}'" for p in PERIODS)
+    return f"element_at(array({names}), {period_id_sql(ts)} + 1)"
 
 
-def with_period_columns(df, ts_col: str = "ts"):
+def with_period_columns(df: DataFrame, ts_col: str = "ts") -> DataFrame:
     """Add ``period`` and ``period_id`` for a timestamp column."""
-    pid = period_id(F.col(ts_col))
-    return df.withColumn("period_id", pid).withColumn("period", period_name(F.col("period_id")))
+    return df.selectExpr("*", f"{period_name_sql(ts_col)} AS period", f"{period_id_sql(ts_col)} AS period_id")

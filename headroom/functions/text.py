@@ -1,4 +1,9 @@
-"""Column expressions for cleaning exported text fields."""
+"""SQL expressions for cleaning exported text fields.
+
+The builders return SQL text (``*_sql``) so an operator can assemble a whole
+projection and hand it to ``selectExpr`` in one call; the plain functions wrap
+the same text in a ``Column``.
+"""
 
 from __future__ import annotations
 
@@ -11,33 +16,56 @@ LOG_TIME_FORMAT = "M/d/yyyy H:mm:ss.SSS"
 # Splits on commas that lie outside double quotes.
 COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
-_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_WHOLE = r"^[+-]?\d+$"
+# A plain decimal number (optional sign, fraction and exponent) and a whole number.
+NUMBER_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+WHOLE_PATTERN = "^[+-]?[0-9]+$"
+
+
+def unquote_sql(x: str, trim_inner: bool = True) -> str:
+    """Trim, drop one pair of surrounding double quotes, and (by default) trim again."""
+    t = f"trim({x})"
+    body = (f"CASE WHEN length({t}) >= 2 AND startswith({t}, '\"') AND endswith({t}, '\"') "
+            f"THEN substring({t}, 2, length({t}) - 2) ELSE {t} END")
+    return f"trim({body})" if trim_inner else body
 
 
-def unquote(col: Column) -> Column:
-    """Trim, drop one pair of surrounding double quotes, trim again."""
-    trimmed = F.trim(col)
-    quoted = (F.length(trimmed) >= 2) & trimmed.startswith('"') & trimmed.endswith('"')
-    inner = F.substring(trimmed, F.lit(2), F.length(trimmed) - 2)
-    return F.trim(F.when(quoted, inner).otherwise(trimmed))
+def field_sql(fields: str, i: int) -> str:
+    """The i-th (1-based) element of a split line, trimmed and unquoted; NULL when missing."""
+    return unquote_sql(f"get({fields}, {i - 1})", trim_inner=False)
 
 
-def parse_log_time(col: Column) -> Column:
-    """Parse log time text to ``timestamp_ntz``; NULL when it does not parse."""
-    return F.try_to_timestamp(col, F.lit(LOG_TIME_FORMAT)).cast("timestamp_ntz")
+def time_sql(x: str) -> str:
+    """Log time text to ``timestamp_ntz``; NULL when it does not parse."""
+    return f"CAST(try_to_timestamp({x}, '{LOG_TIME_FORMAT}') AS TIMESTAMP_NTZ)"
 
 
-def parse_number(col: Column) -> Column:
+def number_sql(x: str) -> str:
     """Text to double; NULL for blanks and text that is not a plain number."""
-    return F.when(col.rlike(_NUMBER), col.try_cast("double"))
+    return f"CASE WHEN {x} RLIKE '{NUMBER_PATTERN}' THEN try_cast({x} AS DOUBLE) END"
 
 
-def parse_whole(col: Column) -> Column:
+def whole_sql(x: str) -> str:
     """Text of a whole number to bigint; NULL otherwise."""
-    return F.when(col.rlike(_WHOLE), col.try_cast("bigint"))
+    return f"CASE WHEN {x} RLIKE '{WHOLE_PATTERN}' THEN try_cast({x} AS BIGINT) END"
 
 
-def split_fields(col: Column, quote_aware: bool = False) -> Column:
+def split_sql(x: str, quote_aware: bool = False) -> str:
     """Split a line into fields on commas (optionally only outside quotes)."""
-    return F.split(col, COMMA_OUTSIDE_QUOTES if quote_aware else ",", -1)
+    pattern = COMMA_OUTSIDE_QUOTES if quote_aware else ","
+    return f"split({x}, '{pattern}', -1)"
+
+
+def unquote(col: str, trim_inner: bool = True) -> Column:
+    return F.expr(unquote_sql(col, trim_inner))
+
+
+def parse_log_time(col: str) -> Column:
+    return F.expr(time_sql(col))
+
+
+def parse_number(col: str) -> Column:
+    return F.expr(number_sql(col))
+
+
+def parse_whole(col: str) -> Column:
+    return F.expr(whole_sql(col))

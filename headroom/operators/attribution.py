@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headroom.functions.periods import with_period_columns
+from headroom.functions.periods import period_id_sql, period_name_sql
 
 GROUP = ["worker", "counter", "period"]
 DEFAULT_LEVEL = 0.6
@@ -24,6 +24,11 @@ DEFAULT_RATE_PCT = 60
 
 SAMPLE_ID = ["sample_id"]
 
+# Summed usage of a sample: non-null process values, 0 when there are none.
+SAMPLE_SUM = "aggregate(processes, 0D, (acc, p) -> acc + coalesce(p.value, 0D))"
+PERIOD = f"{period_name_sql('ts')} AS period"
+PERIOD_ID = f"{period_id_sql('ts')} AS period_id"
+
 
 def distinct_samples(samples: DataFrame, sample_keys: list[str] = SAMPLE_ID) -> DataFrame:
     """Copies of a sample repeat the whole row, so one row per key is exact."""
@@ -33,57 +38,38 @@ def distinct_samples(samples: DataFrame, sample_keys: list[str] = SAMPLE_ID) ->
 
 def with_period(samples: DataFrame, sample_keys: list[str] = SAMPLE_ID) -> DataFrame:
     """Each sample with its part of the day."""
-    return with_period_columns(samples.select(*sample_keys, "worker", "counter", "ts")).select(
-        *sample_keys, "worker", "counter", "ts", "period", "period_id")
+    return samples.selectExpr(*sample_keys, "worker", "counter", "ts", PERIOD, PERIOD_ID)
 
 
 def unpivot_processes(samples: DataFrame, sample_keys: list[str] = SAMPLE_ID) -> DataFrame:
     """One long row per sample and process, with a 1-based position."""
-    return samples.select(
-        *sample_keys, "worker", "counter", "ts", "total",
-        F.posexplode("processes").alias("_pos", "_p"),
-    ).select(
-        *sample_keys, "worker", "counter", "ts", "total",
-        F.col("_p.process").alias("process"),
-        (F.col("_pos") + 1).cast("int").alias("position"),
-        F.col("_p.value").alias("value"),
-    )
-
-
-def _sample_sum(processes="processes"):
-    return F.aggregate(
-        processes, F.lit(0.0), lambda acc, p: acc + F.coalesce(p["value"], F.lit(0.0)))
+    return samples.selectExpr(
+        *sample_keys, "worker", "counter", "ts", "total", "posexplode(processes) AS (_pos, _p)",
+    ).selectExpr(
+        *sample_keys, "worker", "counter", "ts", "total", "_p.process AS process",
+        "CAST(_pos + 1 AS INT) AS position", "_p.value AS value")
 
 
 def period_capacity(samples: DataFrame, sample_keys: list[str] = SAMPLE_ID) -> DataFrame:
     """Capacity per G: the total of its first sample in (ts, sample key) order."""
-    first = F.min_by(F.col("total"), F.struct("ts", *sample_keys))
+    first = f"min_by(total, struct(ts, {', '.join(sample_keys)}))"
     return (
-        with_period_columns(samples)
+        samples.selectExpr("worker", "counter", "ts", "total", *sample_keys, PERIOD, PERIOD_ID)
         .groupBy(*GROUP)
-        .agg(F.first("period_id").alias("period_id"), first.alias("capacity"),
-             F.count(F.lit(1)).alias("samples"))
-        .select(*GROUP, "period_id", "capacity", "samples")
+        .agg(F.expr("first(period_id) AS period_id"), F.expr(f"{first} AS capacity"),
+             F.expr("count(1) AS samples"))
     )
 
 
 def process_share(samples: DataFrame, sample_keys: list[str] = SAMPLE_ID) -> DataFrame:
     """Each process's share of its sample's summed usage (NULL for blanks and zero sums)."""
-    total = _sample_sum()
-    shares = F.transform(
-        "processes",
-        lambda p: F.struct(
-            p["process"].alias("process"),
-            F.when(p["value"].isNotNull() & (F.col("_sum") != 0), p["value"] / F.col("_sum")).alias("share"),
-        ),
-    )
+    shares = ("transform(processes, p -> named_struct('process', p.process, 'share', "
+              "CASE WHEN p.value IS NOT NULL AND _sum <> 0 THEN p.value / _sum END))")
     return (
-        samples.withColumn("_sum", total)
-        .select(*sample_keys, "worker", "counter", "ts", F.posexplode(shares).alias("_pos", "_s"))
-        .select(*sample_keys, "worker", "counter", "ts",
-                F.col("_s.process").alias("process"),
-                (F.col("_pos") + 1).cast("int").alias("position"),
-                F.col("_s.share").alias("share"))
+        samples.selectExpr(*sample_keys, "worker", "counter", "ts", "processes", f"{SAMPLE_SUM} AS _sum")
+        .selectExpr(*sample_keys, "worker", "counter", "ts", f"posexplode({shares}) AS (_pos, _s)")
+        .selectExpr(*sample_keys, "worker", "counter", "ts", "_s.process AS process",
+                    "CAST(_pos + 1 AS INT) AS position", "_s.share AS share")
     )
 
 
@@ -91,38 +77,34 @@ def sample_load(samples: DataFrame, sample_keys: list[str] = SAMPLE_ID,
                 level: float = DEFAULT_LEVEL, capacity: DataFrame | None = None) -> DataFrame:
     """Per sample: summed usage, the group's capacity and whether load > level * capacity."""
     cap = capacity if capacity is not None else period_capacity(samples, sample_keys)
-    rows = with_period_columns(samples).select(
-        *sample_keys, "worker", "counter", "period", "ts", _sample_sum().alias("load"))
-    return rows.join(cap.select(*GROUP, "capacity"), GROUP).select(
+    rows = samples.selectExpr(*sample_keys, "worker", "counter", PERIOD, "ts", f"{SAMPLE_SUM} AS load")
+    return rows.join(cap.select(*GROUP, "capacity"), GROUP).selectExpr(
         *sample_keys, "worker", "counter", "period", "ts", "load", "capacity",
-        (F.col("load") > F.lit(level) * F.col("capacity")).alias("flagged"),
-    )
+        f"load > CAST({level!r} AS DOUBLE) * capacity AS flagged")
 
 
 def overload_rate(load: DataFrame) -> DataFrame:
     """Share of flagged samples per G, in percent."""
     return load.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.count_if(F.col("flagged")).alias("flagged"),
-    ).withColumn("rate", 100.0 * F.col("flagged").cast("double") / F.col("samples").cast("double"))
+        F.expr("count(1) AS samples"), F.expr("count_if(flagged) AS flagged"),
+    ).selectExpr("*", "100D * flagged / samples AS rate")
 
 
 def overloaded_periods(rate: DataFrame, pct: int = DEFAULT_RATE_PCT) -> DataFrame:
     """Groups whose rate is strictly above ``pct``, decided in integers."""
-    return rate.where(100 * F.col("flagged") > pct * F.col("samples"))
+    return rate.where(f"100 * flagged > {int(pct)} * samples")
 
 
 def process_contribution(samples: DataFrame, overloaded: DataFrame,
                          sample_keys: list[str] = SAMPLE_ID) -> DataFrame:
     """Mean per-sample share of every process in every overloaded group."""
-    in_groups = with_period_columns(samples).join(overloaded.select(*GROUP), GROUP, "left_semi")
-    shares = process_share(in_groups.select(*sample_keys, "worker", "counter", "ts", "processes"),
-                           sample_keys)
+    in_groups = samples.selectExpr(*sample_keys, "worker", "counter", "ts", "processes", PERIOD) \
+        .join(overloaded.select(*GROUP), GROUP, "left_semi")
+    shares = process_share(in_groups, sample_keys)
     return (
-        with_period_columns(shares)
+        shares.selectExpr("*", PERIOD)
         .groupBy(*GROUP, "process")
-        .agg(F.min("position").alias("position"), F.avg("share").alias("contribution"))
-        .select(*GROUP, "process", "position", "contribution")
+        .agg(F.expr("min(position) AS position"), F.expr("avg(share) AS contribution"))
     )
 
 
@@ -143,48 +125,42 @@ def contribution_wide(report: DataFrame) -> DataFrame:
     there is no fleet-wide pivot and no list of names gathered on the driver.
     ``header`` and ``line`` are the CSV text of the group's report.
     """
-    cells = F.sort_array(F.collect_list(F.struct("position", "process", "contribution")))
-    wide = report.groupBy(*GROUP, "rate").agg(cells.alias("_cells"))
-    names = F.transform("_cells", lambda c: c["process"])
-    pcts = F.transform("_cells", lambda c: c["contribution"] * 100.0)
-    return wide.select(
+    cells = "sort_array(collect_list(struct(position, process, contribution)))"
+    return report.groupBy(*GROUP, "rate").agg(F.expr(f"{cells} AS _cells")).selectExpr(
         *GROUP, "rate",
-        names.alias("processes"),
-        pcts.alias("percents"),
-        F.concat_ws(",", F.concat(F.array(F.lit("worker"), F.lit("period")), names)).alias("header"),
-        F.concat_ws(",", F.concat(F.array("worker", "period"),
-                                  F.transform(pcts, lambda v: F.coalesce(v.cast("string"), F.lit(""))))).alias("line"),
+        "transform(_cells, c -> c.process) AS processes",
+        "transform(_cells, c -> c.contribution * 100D) AS percents",
+    ).selectExpr(
+        "*",
+        "concat_ws(',', concat(array('worker', 'period'), processes)) AS header",
+        "concat_ws(',', concat(array(worker, period), "
+        "transform(percents, v -> coalesce(CAST(v AS STRING), '')))) AS line",
     )
 
 
 def mean_demand(samples: DataFrame, sample_keys: list[str] = SAMPLE_ID) -> DataFrame:
     """Mean of every process's non-null values per G (all groups, not only overloaded)."""
-    long = unpivot_processes(samples, sample_keys)
     return (
-        with_period_columns(long)
+        unpivot_processes(samples, sample_keys)
+        .selectExpr("*", PERIOD, PERIOD_ID)
         .groupBy(*GROUP, "process")
-        .agg(F.first("period_id").alias("period_id"),
-             F.avg("value").alias("mean_value"),
-             F.count("value").alias("samples"))
+        .agg(F.expr("first(period_id) AS period_id"), F.expr("avg(value) AS mean_value"),
+             F.expr("count(value) AS samples"))
         .select(*GROUP, "period_id", "process", "mean_value", "samples")
     )
 
 
 def top_contributors(report: DataFrame) -> DataFrame:
     """The largest non-null contribution per overloaded group (ties: position, then name)."""
-    pick = F.min_by(
-        F.struct("process", "contribution"),
-        F.struct(-F.col("contribution"), F.col("position"), F.col("process")),
-    )
+    pick = "min_by(struct(process, contribution), struct(-contribution, position, process))"
     return (
-        report.where(F.col("contribution").isNotNull())
+        report.where("contribution IS NOT NULL")
         .groupBy(*GROUP, "rate")
-        .agg(pick.alias("_p"))
-        .select(*GROUP, "rate", F.col("_p.process").alias("process"),
-                F.col("_p.contribution").alias("contribution"))
+        .agg(F.expr(f"{pick} AS _p"))
+        .selectExpr(*GROUP, "rate", "_p.process AS process", "_p.contribution AS contribution")
     )
 
 
-def samples_since(samples: DataFrame, cutoff) -> DataFrame:
-    """Samples strictly after ``cutoff`` (a column or literal)."""
-    return samples.where(F.col("ts") > cutoff)
+def samples_since(samples: DataFrame, cutoff_sql: str) -> DataFrame:
+    """Samples strictly after ``cutoff_sql`` (an SQL expression)."""
+    return samples.where(f"ts > {cutoff_sql}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headroom.functions.text import unquote
+from headroom.functions.text import unquote_sql
 
 CLEAN_COLUMNS = ["sample_id", "worker", "counter", "ts", "total", "used", "available", "flag"]
 
@@ -18,39 +18,30 @@ DEFAULT_SETTINGS = [
 ]
 
 
-def _with_reason(samples: DataFrame) -> DataFrame:
-    worker = unquote(F.col("worker"))
-    reason = (
-        F.when(worker.isNull() | (worker == ""), F.lit("no_worker"))
-        .when(F.col("ts").isNull(), F.lit("no_ts"))
-        .when(F.col("used").isNull(), F.lit("no_used"))
-    )
-    return samples.withColumn("_worker_clean", worker).withColumn("reason", reason)
+_WORKER = unquote_sql("worker")
+_REASON = (f"CASE WHEN {_WORKER} IS NULL OR {_WORKER} = '' THEN 'no_worker' "
+           "WHEN ts IS NULL THEN 'no_ts' WHEN used IS NULL THEN 'no_used' END")
 
 
 def clean_counter_samples(samples: DataFrame) -> DataFrame:
     """Normalise worker names, drop incomplete readings, keep each sample_id once.
 
     Copies of a reading repeat the whole row, so keeping any row per
-    ``sample_id`` is exact; the de-duplication is a partial aggregate, so a
+    ``sample_id`` is exact; the de-duplication aggregates map-side, so a
     copy-heavy input shrinks before the shuffle.
     """
-    checked = _with_reason(samples.select(
-        "sample_id", "worker", "counter", "ts", "total", "used", "available"))
-    good = checked.where(F.col("reason").isNull()).select(
-        "sample_id",
-        F.col("_worker_clean").alias("worker"),
-        "counter", "ts", "total", "used", "available",
-    )
-    return good.dropDuplicates(["sample_id"]).withColumn("flag", F.lit("R")).select(*CLEAN_COLUMNS)
+    good = samples.selectExpr(
+        "sample_id", f"{_WORKER} AS worker", "counter", "ts", "total", "used", "available",
+        f"{_REASON} AS reason",
+    ).where("reason IS NULL")
+    return good.dropDuplicates(["sample_id"]).selectExpr(*CLEAN_COLUMNS[:-1], "'R' AS flag")
 
 
 def sample_rejects(samples: DataFrame) -> DataFrame:
     """Readings that fail validation, once per sample_id, with the reason."""
-    checked = _with_reason(samples.select("sample_id", "worker", "counter", "ts", "used"))
     return (
-        checked.where(F.col("reason").isNotNull())
-        .select("sample_id", "worker", "counter", "ts", "used", "reason")
+        samples.selectExpr("sample_id", "worker", "counter", "ts", "used", f"{_REASON} AS reason")
+        .where("reason IS NOT NULL")
         .dropDuplicates(["sample_id"])
     )
 
@@ -68,17 +59,11 @@ def _one_per_key(cfg: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     The most conservative row (smallest ``threshold_pct * capacity``, then
     capacity, threshold, step) wins, so a conflict never hides a risk.
     """
-    rank = F.struct(
-        (F.col("threshold_pct") * F.col("capacity")).alias("l"),
-        "capacity", "threshold_pct", "step_size",
-    )
-    pick = F.min_by(F.struct("capacity", "threshold_pct", "step_size"), rank)
-    return cfg.groupBy(*keys).agg(pick.alias("_s")).select(
-        *keys,
-        F.col("_s.capacity").alias(f"{prefix}_capacity"),
-        F.col("_s.threshold_pct").alias(f"{prefix}_threshold"),
-        F.col("_s.step_size").alias(f"{prefix}_step"),
-    )
+    pick = ("min_by(struct(capacity, threshold_pct, step_size), "
+            "struct(threshold_pct * capacity, capacity, threshold_pct, step_size))")
+    return cfg.groupBy(*keys).agg(F.expr(f"{pick} AS _s")).selectExpr(
+        *keys, f"_s.capacity AS {prefix}_capacity", f"_s.threshold_pct AS {prefix}_threshold",
+        f"_s.step_size AS {prefix}_step")
 
 
 def counter_settings_resolved(clean: DataFrame, settings: DataFrame) -> DataFrame:
@@ -90,17 +75,17 @@ def counter_settings_resolved(clean: DataFrame, settings: DataFrame) -> DataFram
     """
     pairs = clean.select("worker", "counter").distinct()
     cfg = settings.select("counter", "worker", "capacity", "threshold_pct", "step_size")
-    override = _one_per_key(cfg.where(F.col("worker").isNotNull()), ["counter", "worker"], "o") \
-        .withColumn("o_hit", F.lit(True))
-    default = _one_per_key(cfg.where(F.col("worker").isNull()), ["counter"], "d")
+    override = _one_per_key(cfg.where("worker IS NOT NULL"), ["counter", "worker"], "o") \
+        .selectExpr("*", "true AS o_hit")
+    default = _one_per_key(cfg.where("worker IS NULL"), ["counter"], "d")
     joined = pairs.join(override, ["counter", "worker"], "left").join(default, ["counter"], "left")
-    hit = F.coalesce(F.col("o_hit"), F.lit(False))
-    return joined.select(
+    hit = "coalesce(o_hit, false)"
+    return joined.selectExpr(
         "worker", "counter",
-        F.when(hit, F.col("o_capacity")).otherwise(F.col("d_capacity")).alias("capacity"),
-        F.when(hit, F.col("o_threshold")).otherwise(F.col("d_threshold")).alias("threshold_pct"),
-        F.when(hit, F.col("o_step")).otherwise(F.col("d_step")).alias("step_size"),
-        hit.alias("overridden"),
+        f"CASE WHEN {hit} THEN o_capacity ELSE d_capacity END AS capacity",
+        f"CASE WHEN {hit} THEN o_threshold ELSE d_threshold END AS threshold_pct",
+        f"CASE WHEN {hit} THEN o_step ELSE d_step END AS step_size",
+        f"{hit} AS overridden",
     )
 
 
@@ -111,14 +96,9 @@ def approx_used_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     series costs no more memory than a small one; its rank error is at most
     ``n / accuracy`` and every value returned is an observed one.
     """
-    q = F.percentile_approx("used", [0.5, 0.95, 0.99], accuracy)
+    q = f"percentile_approx(used, array(0.5D, 0.95D, 0.99D), {int(accuracy)})"
     return (
         clean.groupBy("worker", "counter")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-        .select(
-            "worker", "counter", "n",
-            F.col("_q")[0].alias("p50"),
-            F.col("_q")[1].alias("p95"),
-            F.col("_q")[2].alias("p99"),
-        )
+        .agg(F.expr("count(1) AS n"), F.expr(f"{q} AS _q"))
+        .selectExpr("worker", "counter", "n", "_q[0] AS p50", "_q[1] AS p95", "_q[2] AS p99")
     )

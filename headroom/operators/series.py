@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.functions.ranking import rank_within
@@ -30,57 +30,70 @@ LOOKBACK_SERIES = ["worker", "counter", "flag"]
 MOVING_AVERAGE_BUCKET = 1 << 20
 
 
-def ts_literal(value: str | dt.datetime) -> Column:
-    """A zone-free timestamp literal (folded to a constant by the optimizer)."""
+def ts_sql(value: str | dt.datetime) -> str:
+    """A zone-free timestamp literal as SQL (folded to a constant by the optimizer)."""
     if isinstance(value, dt.datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.lit(value).cast("timestamp_ntz")
+    return f"CAST('{value}' AS TIMESTAMP_NTZ)"
+
+
+def ts_literal(value: str | dt.datetime) -> Column:
+    return F.expr(ts_sql(value))
 
 
-def lookback_cutoffs(as_of: str | dt.datetime, flags: list[str] | None = None) -> list[tuple[str, Column]]:
-    """(flag, cutoff) pairs; a sample is in a look-back when ``ts > cutoff``."""
+def lookback_cutoffs(as_of: str | dt.datetime, flags: list[str] | None = None) -> list[tuple[str, str]]:
+    """(flag, cutoff SQL) pairs; a sample is in a look-back when ``ts > cutoff``."""
     wanted = flags or [f for f, _ in LOOKBACKS]
     unknown = set(wanted) - {f for f, _ in LOOKBACKS}
     if unknown:
         raise ValueError(f"unknown look-back flags: {sorted(unknown)}")
-    base = ts_literal(as_of)
-    return [(f, base - F.expr(span)) for f, span in LOOKBACKS if f in wanted]
+    base = ts_sql(as_of)
+    return [(f, f"{base} - {span}") for f, span in LOOKBACKS if f in wanted]
 
 
-def lookback_series(clean: DataFrame, as_of, flags: list[str] | None = None) -> DataFrame:
+def lookback_series(clean: DataFrame, as_of, flags: list[str] | None = None,
+                    id_cols: list[str] | None = None) -> DataFrame:
     """One row per clean sample and look-back it belongs to.
 
+    ``id_cols`` identify a sample (``sample_id`` by default; ``file_name,
+    line_no`` for samples parsed from text) and break ties between equal times.
     The widest cutoff is a plain filter that reaches the parquet scan; the
-    six cutoffs then expand each surviving row at most six times.
+    cutoffs then expand each surviving row at most six times.
     """
     cuts = lookback_cutoffs(as_of, flags)
-    widest = cuts[0][1]
-    for _, c in cuts[1:]:
-        widest = F.least(widest, c)
-    pairs = F.array(*[F.struct(F.lit(f).alias("flag"), c.alias("cutoff")) for f, c in cuts])
+    widest = cuts[0][1] if len(cuts) == 1 else "least(" + ", ".join(c for _, c in cuts) + ")"
+    ids = id_cols or ["sample_id"]
+    pairs = "array(" + ", ".join(f"named_struct('flag', '{f}', 'cutoff', {c})" for f, c in cuts) + ")"
     return (
-        clean.where(F.col("ts") > widest)
-        .select("worker", "counter", "sample_id", "ts", "used", F.explode(pairs).alias("_lb"))
-        .where(F.col("ts") > F.col("_lb.cutoff"))
-        .select("worker", "counter", F.col("_lb.flag").alias("flag"), "sample_id", "ts", "used")
+        clean.where(f"ts > {widest}")
+        .selectExpr("worker", "counter", *ids, "ts", "used", f"explode({pairs}) AS _lb")
+        .where("ts > _lb.cutoff")
+        .selectExpr("worker", "counter", "_lb.flag AS flag", *ids, "ts", "used")
     )
 
 
-def index_points(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def index_points(rows: DataFrame, keys: list[str], order: list[str],
+                 row_bound: int | None = None, strategy: str = "auto") -> DataFrame:
     """Number each series' rows ``x = 0..n-1`` in ``order``; ``y = used``.
 
-    Uses the distributed ``rank_within`` so a dominant series is numbered by
-    many tasks instead of one.
+    Uses ``rank_within``, which spreads a dominant series over many tasks
+    instead of sorting it in one.
     """
-    ranked = rank_within(rows, keys, order, name="x")
-    return ranked.withColumn("y", F.col("used"))
+    ranked = rank_within(rows, keys, order, name="x", row_bound=row_bound, strategy=strategy)
+    return ranked.withColumnRenamed("used", "y")
+
 
+def index_series(clean: DataFrame, as_of, flags: list[str] | None = None,
+                 id_cols: list[str] | None = None, row_bound: int | None = None,
+                 strategy: str = "auto") -> DataFrame:
+    """Training points of every look-back series, ordered by (ts, *id_cols).
 
-def index_series(clean: DataFrame, as_of, flags: list[str] | None = None) -> DataFrame:
-    """Training points of every look-back series, ordered by (ts, sample_id)."""
-    rows = lookback_series(clean, as_of, flags)
-    return index_points(rows, LOOKBACK_SERIES, ["ts", "sample_id"]).select(
-        *LOOKBACK_SERIES, "sample_id", "x", "y")
+    ``row_bound`` (e.g. the sample table's row count) bounds any series' size.
+    """
+    ids = id_cols or ["sample_id"]
+    rows = lookback_series(clean, as_of, flags, ids)
+    return index_points(rows, LOOKBACK_SERIES, ["ts", *ids], row_bound, strategy).select(
+        *LOOKBACK_SERIES, *ids, "x", "y")
 
 
 def moving_average_series(points: DataFrame, window: int = 3,
@@ -100,19 +113,17 @@ def moving_average_series(points: DataFrame, window: int = 3,
     if bucket_rows < window:
         raise ValueError("bucket_rows must be at least the window")
     keys = keys or LOOKBACK_SERIES
-    x = F.col("x")
-    bucket = F.floor(x / F.lit(bucket_rows)).cast("bigint")
-    overlap = (x % bucket_rows < window - 1) & (x >= bucket_rows)
-    homes = F.when(overlap, F.array(bucket, bucket - 1)).otherwise(F.array(bucket))
-    spread = points.select(*keys, "x", "y", bucket.alias("_home"), F.explode(homes).alias("_bucket"))
-    part = Window.partitionBy(*keys, "_bucket")
-    frame = part.orderBy("x").rowsBetween(Window.currentRow, window - 1)
-    framed = (
-        spread.withColumn("_n", F.count(F.lit(1)).over(frame))
-        .withColumn("_mean", F.avg("y").over(frame))
-        .withColumn("_max_x", F.max("x").over(part))
+    k, b = int(window), int(bucket_rows)
+    spread = points.selectExpr(
+        *keys, "x", "y", f"x DIV {b} AS _home",
+        f"explode(CASE WHEN x % {b} < {k - 1} AND x >= {b} THEN array(x DIV {b}, x DIV {b} - 1) "
+        f"ELSE array(x DIV {b}) END) AS _bucket",
     )
-    native = F.col("_home") == F.col("_bucket")
-    short = (F.col("_bucket") == 0) & (F.col("_max_x") < window - 1)
-    return framed.where(native & ((F.col("_n") == window) | short)).select(
-        *keys, "x", F.when(short, F.col("y")).otherwise(F.col("_mean")).alias("y"))
+    part = ", ".join([*keys, "_bucket"])
+    frame = f"PARTITION BY {part} ORDER BY x ROWS BETWEEN CURRENT ROW AND {k - 1} FOLLOWING"
+    framed = spread.selectExpr(
+        "*", f"count(1) OVER ({frame}) AS _n", f"avg(y) OVER ({frame}) AS _mean",
+        f"max(x) OVER (PARTITION BY {part}) AS _max_x",
+    ).selectExpr("*", f"_bucket = 0 AND _max_x < {k - 1} AS _short")
+    return framed.where(f"_home = _bucket AND (_n = {k} OR _short)").selectExpr(
+        *keys, "x", "CASE WHEN _short THEN y ELSE _mean END AS y")

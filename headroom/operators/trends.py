@@ -14,31 +14,27 @@ from pyspark.sql import functions as F
 from headroom.functions.trend import (
     ALGORITHMS,
     DEFAULT_LAMBDA,
-    finite_or_null,
-    gd_slope,
-    origin_slope,
-    trunc_toward_zero,
+    check_algorithm,
+    finite_sql,
+    gd_slope_sql,
+    origin_slope_sql,
+    trunc_sql,
 )
-from headroom.operators.series import LOOKBACK_SERIES, ts_literal
+from headroom.operators.series import LOOKBACK_SERIES, ts_sql
 
 # Predictions per generated chunk when a forecast is expanded to rows.
 EXTRAPOLATE_CHUNK = 1 << 16
 
-
-def check_algorithm(algo: str) -> str:
-    if algo not in ALGORITHMS:
-        raise ValueError(f"unknown trend algorithm: {algo!r}; expected one of {ALGORITHMS}")
-    return algo
+__all__ = ["ALGORITHMS", "check_algorithm"]
 
 
 def series_moments(points: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """n, mean(x*x), mean(x*y) per series."""
     keys = keys or LOOKBACK_SERIES
-    x = F.col("x").cast("double")
     return points.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(x * x).alias("a"),
-        F.avg(x * F.col("y")).alias("b"),
+        F.expr("count(1) AS n"),
+        F.expr("avg(CAST(x AS DOUBLE) * CAST(x AS DOUBLE)) AS a"),
+        F.expr("avg(CAST(x AS DOUBLE) * y) AS b"),
     )
 
 
@@ -47,27 +43,18 @@ def fit_origin_trend(points: DataFrame, algo: str = "ridge", lam: float = DEFAUL
     """Through-origin trend per series: worker, counter, flag, algo, n, slope, intercept 0."""
     check_algorithm(algo)
     keys = keys or LOOKBACK_SERIES
-    m = series_moments(points, keys)
-    return m.select(
-        *keys,
-        F.lit(algo).alias("algo"),
-        "n",
-        origin_slope(algo, F.col("a"), F.col("b"), lam).alias("slope"),
-        F.lit(0.0).alias("intercept"),
-    )
+    return series_moments(points, keys).selectExpr(
+        *keys, f"'{algo}' AS algo", "n", f"{origin_slope_sql(algo, lam=lam)} AS slope", "0D AS intercept")
 
 
 def fit_all_origin_trends(points: DataFrame, lam: float = DEFAULT_LAMBDA,
                           keys: list[str] | None = None) -> DataFrame:
     """Linear, ridge and lasso models from one aggregate (long: one row per algo)."""
     keys = keys or LOOKBACK_SERIES
-    m = series_moments(points, keys)
-    models = F.array(*[
-        F.struct(F.lit(a).alias("algo"), origin_slope(a, F.col("a"), F.col("b"), lam).alias("slope"))
-        for a in ALGORITHMS
-    ])
-    return m.select(*keys, "n", F.inline(models)).select(
-        *keys, "algo", "n", "slope", F.lit(0.0).alias("intercept"))
+    models = "array(" + ", ".join(
+        f"named_struct('algo', '{a}', 'slope', {origin_slope_sql(a, lam=lam)})" for a in ALGORITHMS) + ")"
+    return series_moments(points, keys).selectExpr(*keys, "n", f"inline({models})").selectExpr(
+        *keys, "algo", "n", "slope", "0D AS intercept")
 
 
 def fit_trend_gd(points: DataFrame, resolved: DataFrame, lam: float = DEFAULT_LAMBDA,
@@ -75,45 +62,39 @@ def fit_trend_gd(points: DataFrame, resolved: DataFrame, lam: float = DEFAULT_LA
     """Fixed-step descent fits for all three algorithms, step size per series."""
     m = series_moments(points).join(
         resolved.select("worker", "counter", "step_size"), ["worker", "counter"], "left")
-    models = F.array(*[
-        F.struct(F.lit(a).alias("algo"),
-                 gd_slope(a, F.col("a"), F.col("b"), F.col("step_size"), lam, steps).alias("slope"))
-        for a in ALGORITHMS
-    ])
-    return m.select(*LOOKBACK_SERIES, "n", F.inline(models)).select(
+    models = "array(" + ", ".join(
+        f"named_struct('algo', '{a}', 'slope', {gd_slope_sql(a, lam=lam, steps=steps)})"
+        for a in ALGORITHMS) + ")"
+    return m.selectExpr(*LOOKBACK_SERIES, "n", f"inline({models})").selectExpr(
         *LOOKBACK_SERIES, "algo", "n", "slope")
 
 
 def fit_trend_intercept(points: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Ordinary least squares with intercept (population covariance / variance)."""
     keys = keys or LOOKBACK_SERIES
-    x = F.col("x").cast("double")
     m = points.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.var_pop(x).alias("vx"),
-        F.covar_pop(x, F.col("y")).alias("cxy"),
-        F.avg(x).alias("mx"),
-        F.avg("y").alias("my"),
-    )
-    slope = finite_or_null(F.when(F.col("vx") == 0, F.lit(0.0)).otherwise(
-        F.try_divide(F.col("cxy"), F.col("vx"))))
-    return m.withColumn("slope", slope).select(
-        *keys, F.lit("linear").alias("algo"), "n", "slope",
-        finite_or_null(F.col("my") - F.col("slope") * F.col("mx")).alias("intercept"),
+        F.expr("count(1) AS n"),
+        F.expr("var_pop(CAST(x AS DOUBLE)) AS vx"),
+        F.expr("covar_pop(CAST(x AS DOUBLE), y) AS cxy"),
+        F.expr("avg(CAST(x AS DOUBLE)) AS mx"),
+        F.expr("avg(y) AS my"),
     )
+    slope = finite_sql("CASE WHEN vx = 0 THEN 0D ELSE try_divide(cxy, vx) END")
+    return m.selectExpr("*", f"{slope} AS slope").selectExpr(
+        *keys, "'linear' AS algo", "n", "slope", f"{finite_sql('my - slope * mx')} AS intercept")
 
 
 def fit_error_rmse(points: DataFrame, models: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Training RMSE of every model with a non-null slope over its own points."""
     keys = keys or LOOKBACK_SERIES
-    live = models.where(F.col("slope").isNotNull()).select(*keys, "algo", "n", "slope", "intercept")
-    resid = F.col("slope") * F.col("x").cast("double") + F.col("intercept") - F.col("y")
+    live = models.where("slope IS NOT NULL").select(*keys, "algo", "n", "slope", "intercept")
     return (
         points.select(*keys, "x", "y")
         .join(live, keys)
+        .selectExpr(*keys, "algo", "n", "pow(slope * CAST(x AS DOUBLE) + intercept - y, 2) AS _sq")
         .groupBy(*keys, "algo")
-        .agg(F.first("n").alias("n"), F.sum(resid * resid).alias("_sse"))
-        .select(*keys, "algo", "n", F.sqrt(F.col("_sse") / F.col("n")).alias("rmse"))
+        .agg(F.expr("first(n) AS n"), F.expr("sum(_sq) AS _sse"))
+        .selectExpr(*keys, "algo", "n", "sqrt(_sse / n) AS rmse")
     )
 
 
@@ -121,24 +102,18 @@ def compare_trend_algorithms(models: DataFrame, errors: DataFrame) -> DataFrame:
     """Slopes and RMSE of the three fits side by side, and the best by RMSE."""
     keys = LOOKBACK_SERIES
     wide = models.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        *[F.max(F.when(F.col("algo") == a, F.col("slope"))).alias(f"slope_{a}") for a in ALGORITHMS],
+        F.expr("first(n) AS n"),
+        *[F.expr(f"max(CASE WHEN algo = '{a}' THEN slope END) AS slope_{a}") for a in ALGORITHMS],
     )
     err = errors.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("algo") == a, F.col("rmse"))).alias(f"rmse_{a}") for a in ALGORITHMS],
+        *[F.expr(f"max(CASE WHEN algo = '{a}' THEN rmse END) AS rmse_{a}") for a in ALGORITHMS],
     )
     # Ties go to the earlier algorithm: compare (rmse, position).
-    cands = F.array(*[
-        F.struct(F.col(f"rmse_{a}").alias("r"), F.lit(i).alias("i"), F.lit(a).alias("algo"))
-        for i, a in enumerate(ALGORITHMS)
-    ])
-    best = F.array_min(F.filter(cands, lambda s: s["r"].isNotNull()))
-    out = wide.join(err, keys, "left")
-    return out.select(
-        *keys, "n",
-        *[F.col(f"slope_{a}") for a in ALGORITHMS],
-        *[F.col(f"rmse_{a}") for a in ALGORITHMS],
-        best["algo"].alias("best_algo"),
+    cands = "array(" + ", ".join(
+        f"named_struct('r', rmse_{a}, 'i', {i}, 'algo', '{a}')" for i, a in enumerate(ALGORITHMS)) + ")"
+    return wide.join(err, keys, "left").selectExpr(
+        *keys, "n", *[f"slope_{a}" for a in ALGORITHMS], *[f"rmse_{a}" for a in ALGORITHMS],
+        f"array_min(filter({cands}, c -> c.r IS NOT NULL)).algo AS best_algo",
     )
 
 
@@ -150,27 +125,18 @@ def extrapolate_series(models: DataFrame, chunk: int = EXTRAPOLATE_CHUNK,
     spread across tasks first, so no task generates one whole long forecast.
     """
     keys = keys or LOOKBACK_SERIES
-    live = models.where(F.col("slope").isNotNull()).select(*keys, "n", "slope", "intercept")
-    n = F.col("n")
-    chunks = live.select(
-        *keys, "slope", "intercept", "n",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(n / chunk).cast("bigint"))).alias("_c"),
-    )
-    start = n + F.col("_c") * chunk
-    end = F.least(2 * n, start + (chunk - 1))
-    rows = chunks.select(*keys, "slope", "intercept",
-                         F.explode(F.sequence(start, end)).alias("x"))
-    return rows.select(
-        *keys, "x",
-        (F.col("slope") * F.col("x").cast("double") + F.col("intercept")).alias("prediction"))
+    c = int(chunk)
+    chunks = models.where("slope IS NOT NULL").selectExpr(
+        *keys, "slope", "intercept", "n", f"explode(sequence(0L, n DIV {c})) AS _c")
+    return chunks.selectExpr(
+        *keys, "slope", "intercept",
+        f"explode(sequence(n + _c * {c}, least(2 * n, n + _c * {c} + {c - 1}))) AS x",
+    ).selectExpr(*keys, "x", "slope * CAST(x AS DOUBLE) + intercept AS prediction")
 
 
 def with_limits(df: DataFrame, resolved: DataFrame) -> DataFrame:
     """Attach capacity and limit = threshold_pct * capacity / 100 per series."""
-    cfg = resolved.select(
-        "worker", "counter", "capacity",
-        (F.col("threshold_pct") * F.col("capacity") / 100).alias("limit"),
-    )
+    cfg = resolved.selectExpr("worker", "counter", "capacity", "threshold_pct * capacity / 100 AS limit")
     return df.join(cfg, ["worker", "counter"], "left")
 
 
@@ -180,36 +146,29 @@ def threshold_crossed(models: DataFrame, resolved: DataFrame) -> DataFrame:
     The forecast is a line, so its maximum is at ``x = n`` or ``x = 2n``
     (floating multiplication is monotonic); no forecast rows are needed.
     """
-    live = models.where(F.col("slope").isNotNull())
-    n = F.col("n").cast("double")
-    s, c = F.col("slope"), F.col("intercept")
-    peak = F.greatest(s * n + c, s * (2 * n) + c)
-    out = with_limits(live.select(*LOOKBACK_SERIES, peak.alias("max_prediction")), resolved)
-    return out.select(
+    peak = ("greatest(slope * CAST(n AS DOUBLE) + intercept, "
+            "slope * CAST(2 * n AS DOUBLE) + intercept) AS max_prediction")
+    live = models.where("slope IS NOT NULL").selectExpr(*LOOKBACK_SERIES, peak)
+    return with_limits(live, resolved).selectExpr(
         *LOOKBACK_SERIES, "max_prediction", "limit",
-        F.coalesce(F.col("max_prediction") > F.col("limit"), F.lit(False)).alias("crossed"),
-    )
+        "coalesce(max_prediction > limit, false) AS crossed")
 
 
 def forecast_rows(predictions: DataFrame, resolved: DataFrame, as_of,
                   interval_seconds: int = 1) -> DataFrame:
     """Future sample rows: time, capacity as total, used and free amount.
 
-    ``available = max(capacity - used, 0)``; DISK values are truncated toward
-    zero after the subtraction, as whole bytes.
+    ``available = max(capacity - used, 0)`` (NULL without a capacity); DISK
+    values are truncated toward zero after the subtraction, as whole bytes.
     """
-    base = ts_literal(as_of)
     cfg = resolved.select("worker", "counter", "capacity")
-    rows = predictions.join(cfg, ["worker", "counter"], "left")
-    used = F.col("prediction")
-    avail = F.when(F.col("capacity").isNotNull(), F.greatest(F.col("capacity") - used, F.lit(0.0)))
-    disk = F.col("counter") == "DISK"
-    return rows.select(
+    avail = "CASE WHEN capacity IS NOT NULL THEN greatest(capacity - prediction, 0D) END"
+    return predictions.join(cfg, ["worker", "counter"], "left").selectExpr(
         *LOOKBACK_SERIES, "x",
-        F.timestamp_add("SECOND", F.col("x") * interval_seconds, base).alias("ts"),
-        F.col("capacity").alias("total"),
-        F.when(disk, trunc_toward_zero(used)).otherwise(used).alias("used"),
-        F.when(disk, trunc_toward_zero(avail)).otherwise(avail).alias("available"),
+        f"timestampadd(SECOND, x * {int(interval_seconds)}, {ts_sql(as_of)}) AS ts",
+        "capacity AS total",
+        f"CASE WHEN counter = 'DISK' THEN {trunc_sql('prediction')} ELSE prediction END AS used",
+        f"CASE WHEN counter = 'DISK' THEN {trunc_sql(avail)} ELSE {avail} END AS available",
     )
 
 
@@ -222,33 +181,24 @@ def time_to_threshold(models: DataFrame, resolved: DataFrame, as_of,
     cannot move it.
     """
     verdicts = threshold_crossed(models, resolved).where("crossed")
-    live = models.where(F.col("slope").isNotNull()).select(*LOOKBACK_SERIES, "n", "slope", "intercept")
-    j = verdicts.join(live, LOOKBACK_SERIES)
-    s, c, lim, n = F.col("slope"), F.col("intercept"), F.col("limit"), F.col("n")
+    live = models.where("slope IS NOT NULL").select(*LOOKBACK_SERIES, "n", "slope", "intercept")
 
-    def pred(xc):
-        return s * xc.cast("double") + c
+    def pred(x: str) -> str:
+        return f"(slope * CAST({x} AS DOUBLE) + intercept)"
 
     # Rising line: first x past (limit - c) / s; a falling line crossing at all does so at n.
-    guess = F.when(
-        s > 0,
-        F.greatest(n, F.least(2 * n, F.floor(F.try_divide(lim - c, s)).cast("bigint") + 1)),
-    ).otherwise(n)
-    g = F.col("_g")
-    first = (
-        F.when((g > n) & (pred(g - 1) > lim), g - 1)
-        .when(pred(g) > lim, g)
-        .otherwise(F.least(g + 1, 2 * n))
-    )
-    base = ts_literal(as_of)
+    guess = ("CASE WHEN slope > 0 THEN greatest(n, least(2 * n, "
+             "CAST(floor(try_divide(limit - intercept, slope)) AS BIGINT) + 1)) ELSE n END")
+    first = (f"CASE WHEN _g > n AND {pred('_g - 1')} > limit THEN _g - 1 "
+             f"WHEN {pred('_g')} > limit THEN _g ELSE least(_g + 1, 2 * n) END")
     return (
-        j.withColumn("_g", guess)
-        .withColumn("first_x", first)
-        .select(
+        verdicts.join(live, LOOKBACK_SERIES)
+        .selectExpr("*", f"{guess} AS _g")
+        .selectExpr("*", f"{first} AS first_x")
+        .selectExpr(
             *LOOKBACK_SERIES, "first_x",
-            F.timestamp_add("SECOND", F.col("first_x") * interval_seconds, base).alias("first_ts"),
-            pred(F.col("first_x")).alias("first_used"),
-            "limit",
+            f"timestampadd(SECOND, first_x * {int(interval_seconds)}, {ts_sql(as_of)}) AS first_ts",
+            f"{pred('first_x')} AS first_used", "limit",
         )
     )
 
@@ -256,15 +206,14 @@ def time_to_threshold(models: DataFrame, resolved: DataFrame, as_of,
 def fleet_risk_summary(verdicts: DataFrame) -> DataFrame:
     """Series and crossing counts per counter and look-back."""
     return verdicts.groupBy("counter", "flag").agg(
-        F.count(F.lit(1)).alias("series"),
-        F.count_if(F.col("crossed")).alias("crossed"),
-    ).withColumn("crossed_pct", 100.0 * F.col("crossed") / F.col("series"))
+        F.expr("count(1) AS series"), F.expr("count_if(crossed) AS crossed"),
+    ).selectExpr("*", "100D * crossed / series AS crossed_pct")
 
 
 def threshold_report_lines(verdicts: DataFrame) -> DataFrame:
     """'Threshold crossed for <counter> with <flag> data?: <true|false>' per verdict."""
-    line = F.concat(
-        F.lit("Threshold crossed for "), F.col("counter"), F.lit(" with "), F.col("flag"),
-        F.lit(" data?: "), F.when(F.col("crossed"), F.lit("true")).otherwise(F.lit("false")),
+    return verdicts.selectExpr(
+        *LOOKBACK_SERIES,
+        "concat('Threshold crossed for ', counter, ' with ', flag, ' data?: ', "
+        "CASE WHEN crossed THEN 'true' ELSE 'false' END) AS line",
     )
-    return verdicts.select(*LOOKBACK_SERIES, line.alias("line"))

@@ -71,7 +71,7 @@ def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_in_range(spark: SparkSession, data_dir: str, as_of: str = RUN_TIME) -> DataFrame:
     """The attribution report recomputed on the last month of samples only."""
-    cutoff = ts_literal(as_of) - at.F.expr("INTERVAL '1' MONTH")
+    cutoff = f"CAST('{as_of}' AS TIMESTAMP_NTZ) - INTERVAL '1' MONTH"
     return at.attribution_report(at.samples_since(_samples(spark, data_dir), cutoff))
 
 

@@ -26,13 +26,18 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return smp.clean_counter_samples(read_table(spark, data_dir, "counter_samples"))
 
 
+def _bound(spark: SparkSession, data_dir: str, table: str = "counter_samples") -> int:
+    """Row count of a source table: an upper bound on any series drawn from it."""
+    return read_table(spark, data_dir, table).count()
+
+
 def _resolved(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
     clean = clean if clean is not None else _clean(spark, data_dir)
     return smp.counter_settings_resolved(clean, read_table(spark, data_dir, "counter_settings"))
 
 
 def _points(spark, data_dir, as_of=RUN_TIME):
-    return ser.index_series(_clean(spark, data_dir), as_of)
+    return ser.index_series(_clean(spark, data_dir), as_of, row_bound=_bound(spark, data_dir))
 
 
 def clean_counter_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +82,7 @@ def fit_lasso_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_trend_gd(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean(spark, data_dir)
-    return tr.fit_trend_gd(ser.index_series(clean, RUN_TIME), _resolved(spark, data_dir, clean))
+    return tr.fit_trend_gd(ser.index_series(clean, RUN_TIME, row_bound=_bound(spark, data_dir)), _resolved(spark, data_dir, clean))
 
 
 def fit_trend_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,19 +106,19 @@ def extrapolate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean(spark, data_dir)
-    models = tr.fit_origin_trend(ser.index_series(clean, RUN_TIME), DEFAULT_ALGORITHM)
+    models = tr.fit_origin_trend(ser.index_series(clean, RUN_TIME, row_bound=_bound(spark, data_dir)), DEFAULT_ALGORITHM)
     return tr.forecast_rows(tr.extrapolate_series(models), _resolved(spark, data_dir, clean), RUN_TIME)
 
 
 def threshold_crossed(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean(spark, data_dir)
-    models = tr.fit_origin_trend(ser.index_series(clean, RUN_TIME), DEFAULT_ALGORITHM)
+    models = tr.fit_origin_trend(ser.index_series(clean, RUN_TIME, row_bound=_bound(spark, data_dir)), DEFAULT_ALGORITHM)
     return tr.threshold_crossed(models, _resolved(spark, data_dir, clean))
 
 
 def time_to_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean(spark, data_dir)
-    models = tr.fit_origin_trend(ser.index_series(clean, RUN_TIME), DEFAULT_ALGORITHM)
+    models = tr.fit_origin_trend(ser.index_series(clean, RUN_TIME, row_bound=_bound(spark, data_dir)), DEFAULT_ALGORITHM)
     return tr.time_to_threshold(models, _resolved(spark, data_dir, clean), RUN_TIME)
 
 
@@ -126,15 +131,16 @@ def threshold_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast(clean: DataFrame, settings: DataFrame, as_of, algo: str = DEFAULT_ALGORITHM,
-             interval_seconds: int = 1, smooth_window: int | None = None) -> DataFrame:
+             interval_seconds: int = 1, smooth_window: int | None = None,
+             id_cols: list[str] | None = None, row_bound: int | None = None) -> DataFrame:
     """Forecast rows of every series and look-back, with the series' verdict.
 
     ``smooth_window`` fits the trend on moving-average points instead of the
-    raw points.
+    raw points; ``id_cols`` identify a sample (default ``sample_id``).
     """
     tr.check_algorithm(algo)
     resolved = smp.counter_settings_resolved(clean, settings)
-    points = ser.index_series(clean, as_of)
+    points = ser.index_series(clean, as_of, id_cols=id_cols, row_bound=row_bound)
     if smooth_window:
         points = ser.moving_average_series(points, window=smooth_window)
     models = tr.fit_origin_trend(points, algo)
@@ -147,12 +153,12 @@ def forecast_fleet(spark: SparkSession, data_dir: str, algo: str = DEFAULT_ALGOR
                    as_of: str = RUN_TIME) -> DataFrame:
     raw = read_table(spark, data_dir, "counter_samples")
     return forecast(smp.clean_counter_samples(raw), read_table(spark, data_dir, "counter_settings"),
-                    as_of, algo)
+                    as_of, algo, row_bound=_bound(spark, data_dir))
 
 
 def forecast_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(_clean(spark, data_dir), read_table(spark, data_dir, "counter_settings"),
-                    RUN_TIME, DEFAULT_ALGORITHM, smooth_window=3)
+                    RUN_TIME, DEFAULT_ALGORITHM, smooth_window=3, row_bound=_bound(spark, data_dir))
 
 
 def run_forecast_job(spark: SparkSession, samples: DataFrame, settings: DataFrame, out_dir: str,
