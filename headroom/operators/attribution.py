@@ -31,9 +31,13 @@ PERIOD_ID = f"{period_id_sql('ts')} AS period_id"
 
 
 def distinct_samples(samples: DataFrame, sample_keys: list[str] = SAMPLE_ID) -> DataFrame:
-    """Copies of a sample repeat the whole row, so one row per key is exact."""
+    """One row per sample: copies repeat the whole row, so a whole-row distinct is exact.
+
+    ``distinct`` is a deterministic hash aggregate, so plans that use the
+    samples in several branches share one de-duplication.
+    """
     cols = [*sample_keys, "worker", "counter", "ts", "total", "processes"]
-    return samples.select(*cols).dropDuplicates(sample_keys)
+    return samples.select(*cols).distinct()
 
 
 def with_period(samples: DataFrame, sample_keys: list[str] = SAMPLE_ID) -> DataFrame:

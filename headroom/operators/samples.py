@@ -26,15 +26,16 @@ _REASON = (f"CASE WHEN {_WORKER} IS NULL OR {_WORKER} = '' THEN 'no_worker' "
 def clean_counter_samples(samples: DataFrame) -> DataFrame:
     """Normalise worker names, drop incomplete readings, keep each sample_id once.
 
-    Copies of a reading repeat the whole row, so keeping any row per
-    ``sample_id`` is exact; the de-duplication aggregates map-side, so a
-    copy-heavy input shrinks before the shuffle.
+    Copies of a reading repeat the whole row, so a whole-row ``distinct``
+    keeps each reading once. It is a hash aggregate that combines map-side
+    (a copy-heavy input shrinks before the shuffle) and, being deterministic,
+    lets Spark reuse the de-duplicated rows across the branches of a plan.
     """
     good = samples.selectExpr(
         "sample_id", f"{_WORKER} AS worker", "counter", "ts", "total", "used", "available",
         f"{_REASON} AS reason",
     ).where("reason IS NULL")
-    return good.dropDuplicates(["sample_id"]).selectExpr(*CLEAN_COLUMNS[:-1], "'R' AS flag")
+    return good.drop("reason").distinct().selectExpr(*CLEAN_COLUMNS[:-1], "'R' AS flag")
 
 
 def sample_rejects(samples: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def sample_rejects(samples: DataFrame) -> DataFrame:
     return (
         samples.selectExpr("sample_id", "worker", "counter", "ts", "used", f"{_REASON} AS reason")
         .where("reason IS NOT NULL")
-        .dropDuplicates(["sample_id"])
+        .distinct()
     )
 
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 RES = ["cpu", "ram", "disk"]
 
@@ -174,10 +173,11 @@ def _solve(order: str | None, rebalance: bool, max_rounds: int):
 
 
 def _cogroup(slots: DataFrame, demands: DataFrame, fn, schema: str) -> DataFrame:
-    s = slots.select("pool", "slot_id", *RES, "cost")
-    cols = ["pool", "process_id", *RES, "slot_id"]
-    cols.append("home_slot_id" if "home_slot_id" in demands.columns else F.col("slot_id").alias("home_slot_id"))
-    d = demands.select(*cols)
+    # Fresh aliases: slots and demands often share lineage (both built from the
+    # same tables), and co-grouping needs two distinct key attributes.
+    s = slots.selectExpr("pool AS pool", "slot_id", *RES, "cost")
+    home = "home_slot_id" if "home_slot_id" in demands.columns else "slot_id"
+    d = demands.selectExpr("pool AS pool", "process_id", *RES, "slot_id", f"{home} AS home_slot_id")
     return s.groupBy("pool").cogroup(d.groupBy("pool")).applyInPandas(fn, schema)
 
 

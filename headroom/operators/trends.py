@@ -172,6 +172,43 @@ def forecast_rows(predictions: DataFrame, resolved: DataFrame, as_of,
     )
 
 
+def series_outlook(models: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Models with capacity, limit, peak forecast and verdict attached (one row per series)."""
+    peak = ("greatest(slope * CAST(n AS DOUBLE) + intercept, "
+            "slope * CAST(2 * n AS DOUBLE) + intercept)")
+    live = models.where("slope IS NOT NULL").selectExpr(
+        *LOOKBACK_SERIES, "n", "slope", "intercept", f"{peak} AS max_prediction")
+    return with_limits(live, resolved).selectExpr(
+        "*", "coalesce(max_prediction > limit, false) AS crossed")
+
+
+def forecast_from_models(models: DataFrame, resolved: DataFrame, as_of,
+                         interval_seconds: int = 1, chunk: int = EXTRAPOLATE_CHUNK) -> DataFrame:
+    """Forecast rows with the series' verdict, expanded from the per-series table.
+
+    Capacity and verdict are attached to the small per-series table first, so
+    the expanded rows need no join.
+    """
+    c = int(chunk)
+    outlook = series_outlook(models, resolved)
+    chunks = outlook.selectExpr(
+        *LOOKBACK_SERIES, "slope", "intercept", "capacity", "crossed", "n",
+        f"explode(sequence(0L, n DIV {c})) AS _c")
+    rows = chunks.selectExpr(
+        *LOOKBACK_SERIES, "slope", "intercept", "capacity", "crossed",
+        f"explode(sequence(n + _c * {c}, least(2 * n, n + _c * {c} + {c - 1}))) AS x",
+    ).selectExpr("*", "slope * CAST(x AS DOUBLE) + intercept AS prediction")
+    avail = "CASE WHEN capacity IS NOT NULL THEN greatest(capacity - prediction, 0D) END"
+    return rows.selectExpr(
+        *LOOKBACK_SERIES, "x",
+        f"timestampadd(SECOND, x * {int(interval_seconds)}, {ts_sql(as_of)}) AS ts",
+        "capacity AS total",
+        f"CASE WHEN counter = 'DISK' THEN {trunc_sql('prediction')} ELSE prediction END AS used",
+        f"CASE WHEN counter = 'DISK' THEN {trunc_sql(avail)} ELSE {avail} END AS available",
+        "crossed",
+    )
+
+
 def time_to_threshold(models: DataFrame, resolved: DataFrame, as_of,
                       interval_seconds: int = 1) -> DataFrame:
     """First forecast step above the limit for every crossing series.

@@ -81,8 +81,8 @@ def fit_lasso_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_trend_gd(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
-    return tr.fit_trend_gd(ser.index_series(clean, RUN_TIME, row_bound=_bound(spark, data_dir)), _resolved(spark, data_dir, clean))
+    points = _points(spark, data_dir)
+    return tr.fit_trend_gd(points, _settings_for(spark, data_dir, points))
 
 
 def fit_trend_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,22 +104,28 @@ def extrapolate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.extrapolate_series(tr.fit_origin_trend(_points(spark, data_dir), DEFAULT_ALGORITHM))
 
 
+def _models(spark: SparkSession, data_dir: str, algo: str = DEFAULT_ALGORITHM) -> DataFrame:
+    return tr.fit_origin_trend(_points(spark, data_dir), algo)
+
+
+def _settings_for(spark: SparkSession, data_dir: str, models: DataFrame) -> DataFrame:
+    """Settings of the series that have a model (the only ones a verdict needs)."""
+    return smp.counter_settings_resolved(models, read_table(spark, data_dir, "counter_settings"))
+
+
 def forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
-    models = tr.fit_origin_trend(ser.index_series(clean, RUN_TIME, row_bound=_bound(spark, data_dir)), DEFAULT_ALGORITHM)
-    return tr.forecast_rows(tr.extrapolate_series(models), _resolved(spark, data_dir, clean), RUN_TIME)
+    models = _models(spark, data_dir)
+    return tr.forecast_rows(tr.extrapolate_series(models), _settings_for(spark, data_dir, models), RUN_TIME)
 
 
 def threshold_crossed(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
-    models = tr.fit_origin_trend(ser.index_series(clean, RUN_TIME, row_bound=_bound(spark, data_dir)), DEFAULT_ALGORITHM)
-    return tr.threshold_crossed(models, _resolved(spark, data_dir, clean))
+    models = _models(spark, data_dir)
+    return tr.threshold_crossed(models, _settings_for(spark, data_dir, models))
 
 
 def time_to_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
-    models = tr.fit_origin_trend(ser.index_series(clean, RUN_TIME, row_bound=_bound(spark, data_dir)), DEFAULT_ALGORITHM)
-    return tr.time_to_threshold(models, _resolved(spark, data_dir, clean), RUN_TIME)
+    models = _models(spark, data_dir)
+    return tr.time_to_threshold(models, _settings_for(spark, data_dir, models), RUN_TIME)
 
 
 def fleet_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,14 +145,12 @@ def forecast(clean: DataFrame, settings: DataFrame, as_of, algo: str = DEFAULT_A
     raw points; ``id_cols`` identify a sample (default ``sample_id``).
     """
     tr.check_algorithm(algo)
-    resolved = smp.counter_settings_resolved(clean, settings)
     points = ser.index_series(clean, as_of, id_cols=id_cols, row_bound=row_bound)
     if smooth_window:
         points = ser.moving_average_series(points, window=smooth_window)
     models = tr.fit_origin_trend(points, algo)
-    rows = tr.forecast_rows(tr.extrapolate_series(models), resolved, as_of, interval_seconds)
-    verdicts = tr.threshold_crossed(models, resolved).select(*ser.LOOKBACK_SERIES, "crossed")
-    return rows.join(verdicts, ser.LOOKBACK_SERIES, "left")
+    resolved = smp.counter_settings_resolved(models, settings)
+    return tr.forecast_from_models(models, resolved, as_of, interval_seconds)
 
 
 def forecast_fleet(spark: SparkSession, data_dir: str, algo: str = DEFAULT_ALGORITHM,
