@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 # Wall-clock time as the counter logs write it; the hour may have one digit.
 LOG_TIME_FORMAT = "M/d/yyyy H:mm:ss.SSS"
 
-# Splits on commas that lie outside double quotes.
-COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field per match: a double-quoted run (commas inside kept) or a run
+# without commas, each after the line start or a comma. Matching is linear
+# in the line length.
+QUOTED_FIELD = '(?:^|,)("[^"]*"|[^,]*)'
 
 # A plain decimal number (optional sign, fraction and exponent) and a whole number.
 NUMBER_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -50,9 +52,10 @@ def whole_sql(x: str) -> str:
 
 
 def split_sql(x: str, quote_aware: bool = False) -> str:
-    """Split a line into fields on commas (optionally only outside quotes)."""
-    pattern = COMMA_OUTSIDE_QUOTES if quote_aware else ","
-    return f"split({x}, '{pattern}', -1)"
+    """Split a line into fields on commas (optionally only on commas outside quotes)."""
+    if quote_aware:
+        return f"regexp_extract_all({x}, '{QUOTED_FIELD}', 1)"
+    return f"split({x}, ',', -1)"
 
 
 def unquote(col: str, trim_inner: bool = True) -> Column:
