@@ -108,12 +108,14 @@ def compare_trend_algorithms(models: DataFrame, errors: DataFrame) -> DataFrame:
     err = errors.groupBy(*keys).agg(
         *[F.expr(f"max(CASE WHEN algo = '{a}' THEN rmse END) AS rmse_{a}") for a in ALGORITHMS],
     )
-    # Ties go to the earlier algorithm: compare (rmse, position).
-    cands = "array(" + ", ".join(
-        f"named_struct('r', rmse_{a}, 'i', {i}, 'algo', '{a}')" for i, a in enumerate(ALGORITHMS)) + ")"
-    return wide.join(err, keys, "left").selectExpr(
+    # Errors within a relative 1e-12 of the smallest are ties (summation order
+    # alone can move the last digits); ties go to the earlier algorithm.
+    best = "least(" + ", ".join(f"rmse_{a}" for a in ALGORITHMS) + ")"
+    pick = "CASE " + " ".join(
+        f"WHEN rmse_{a} <= _best * (1 + 1e-12) THEN '{a}'" for a in ALGORITHMS) + " END"
+    return wide.join(err, keys, "left").selectExpr("*", f"{best} AS _best").selectExpr(
         *keys, "n", *[f"slope_{a}" for a in ALGORITHMS], *[f"rmse_{a}" for a in ALGORITHMS],
-        f"array_min(filter({cands}, c -> c.r IS NOT NULL)).algo AS best_algo",
+        f"{pick} AS best_algo",
     )
 
 
