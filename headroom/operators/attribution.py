@@ -99,26 +99,37 @@ def overloaded_periods(rate: DataFrame, pct: int = DEFAULT_RATE_PCT) -> DataFram
     return rate.where(f"100 * flagged > {int(pct)} * samples")
 
 
+def _contribution(samples: DataFrame, overloaded: DataFrame, sample_keys: list[str],
+                  carry: list[str]) -> DataFrame:
+    """Mean per-sample share per overloaded group and process, carrying group columns."""
+    shares = ("transform(processes, (p, i) -> named_struct('process', p.process, 'position', i + 1, "
+              "'share', CASE WHEN p.value IS NOT NULL AND _sum <> 0 THEN p.value / _sum END))")
+    in_groups = samples.selectExpr("worker", "counter", "processes", PERIOD, f"{SAMPLE_SUM} AS _sum") \
+        .join(overloaded.select(*GROUP, *carry), GROUP)
+    return (
+        in_groups.selectExpr(*GROUP, *carry, f"explode({shares}) AS _s")
+        .groupBy(*GROUP, *carry, "_s.process")
+        .agg(F.expr("CAST(min(_s.position) AS INT) AS position"), F.expr("avg(_s.share) AS contribution"))
+    )
+
+
 def process_contribution(samples: DataFrame, overloaded: DataFrame,
                          sample_keys: list[str] = SAMPLE_ID) -> DataFrame:
     """Mean per-sample share of every process in every overloaded group."""
-    in_groups = samples.selectExpr(*sample_keys, "worker", "counter", "ts", "processes", PERIOD) \
-        .join(overloaded.select(*GROUP), GROUP, "left_semi")
-    shares = process_share(in_groups, sample_keys)
-    return (
-        shares.selectExpr("*", PERIOD)
-        .groupBy(*GROUP, "process")
-        .agg(F.expr("min(position) AS position"), F.expr("avg(share) AS contribution"))
-    )
+    return _contribution(samples, overloaded, sample_keys, []).select(
+        *GROUP, "process", "position", "contribution")
 
 
 def attribution_report(samples: DataFrame, sample_keys: list[str] = SAMPLE_ID,
                        level: float = DEFAULT_LEVEL, pct: int = DEFAULT_RATE_PCT) -> DataFrame:
-    """Overloaded groups with the rate and every process's contribution (fraction)."""
+    """Overloaded groups with the rate and every process's contribution (fraction).
+
+    The group's rate rides along the join that selects overloaded samples, so
+    the groups are not joined back at the end.
+    """
     load = sample_load(samples, sample_keys, level)
     over = overloaded_periods(overload_rate(load), pct)
-    contrib = process_contribution(samples, over, sample_keys)
-    return contrib.join(over.select(*GROUP, "rate"), GROUP).select(
+    return _contribution(samples, over, sample_keys, ["rate"]).select(
         *GROUP, "rate", "process", "position", "contribution")
 
 

@@ -74,15 +74,20 @@ def counter_settings_resolved(clean: DataFrame, settings: DataFrame) -> DataFram
     Both lookups are equi-joins against the settings table, which the planner
     broadcasts when it is small.
     """
-    pairs = clean.select("worker", "counter").distinct()
+    return attach_settings(clean.select("worker", "counter").distinct(), settings)
+
+
+def attach_settings(pairs: DataFrame, settings: DataFrame) -> DataFrame:
+    """``pairs`` (any rows with worker and counter) with their resolved settings attached."""
     cfg = settings.select("counter", "worker", "capacity", "threshold_pct", "step_size")
     override = _one_per_key(cfg.where("worker IS NOT NULL"), ["counter", "worker"], "o") \
         .selectExpr("*", "true AS o_hit")
     default = _one_per_key(cfg.where("worker IS NULL"), ["counter"], "d")
     joined = pairs.join(override, ["counter", "worker"], "left").join(default, ["counter"], "left")
     hit = "coalesce(o_hit, false)"
+    rest = [c for c in pairs.columns if c not in ("worker", "counter")]
     return joined.selectExpr(
-        "worker", "counter",
+        "worker", "counter", *rest,
         f"CASE WHEN {hit} THEN o_capacity ELSE d_capacity END AS capacity",
         f"CASE WHEN {hit} THEN o_threshold ELSE d_threshold END AS threshold_pct",
         f"CASE WHEN {hit} THEN o_step ELSE d_step END AS step_size",

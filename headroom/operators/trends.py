@@ -20,6 +20,7 @@ from headroom.functions.trend import (
     origin_slope_sql,
     trunc_sql,
 )
+from headroom.operators.samples import attach_settings
 from headroom.operators.series import LOOKBACK_SERIES, ts_sql
 
 # Predictions per generated chunk when a forecast is expanded to rows.
@@ -174,17 +175,22 @@ def forecast_rows(predictions: DataFrame, resolved: DataFrame, as_of,
     )
 
 
-def series_outlook(models: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Models with capacity, limit, peak forecast and verdict attached (one row per series)."""
+def series_outlook(models: DataFrame, settings: DataFrame) -> DataFrame:
+    """Models with capacity, limit, peak forecast and verdict attached (one row per series).
+
+    Settings are looked up straight onto the model rows, so the models are
+    computed once.
+    """
     peak = ("greatest(slope * CAST(n AS DOUBLE) + intercept, "
             "slope * CAST(2 * n AS DOUBLE) + intercept)")
     live = models.where("slope IS NOT NULL").selectExpr(
         *LOOKBACK_SERIES, "n", "slope", "intercept", f"{peak} AS max_prediction")
-    return with_limits(live, resolved).selectExpr(
+    return attach_settings(live, settings).selectExpr(
+        "*", "threshold_pct * capacity / 100 AS limit").selectExpr(
         "*", "coalesce(max_prediction > limit, false) AS crossed")
 
 
-def forecast_from_models(models: DataFrame, resolved: DataFrame, as_of,
+def forecast_from_models(models: DataFrame, settings: DataFrame, as_of,
                          interval_seconds: int = 1, chunk: int = EXTRAPOLATE_CHUNK) -> DataFrame:
     """Forecast rows with the series' verdict, expanded from the per-series table.
 
@@ -192,7 +198,7 @@ def forecast_from_models(models: DataFrame, resolved: DataFrame, as_of,
     the expanded rows need no join.
     """
     c = int(chunk)
-    outlook = series_outlook(models, resolved)
+    outlook = series_outlook(models, settings)
     chunks = outlook.selectExpr(
         *LOOKBACK_SERIES, "slope", "intercept", "capacity", "crossed", "n",
         f"explode(sequence(0L, n DIV {c})) AS _c")

@@ -120,7 +120,8 @@ def forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_crossed(spark: SparkSession, data_dir: str) -> DataFrame:
     models = _models(spark, data_dir)
-    return tr.threshold_crossed(models, _settings_for(spark, data_dir, models))
+    outlook = tr.series_outlook(models, read_table(spark, data_dir, "counter_settings"))
+    return outlook.select(*ser.LOOKBACK_SERIES, "max_prediction", "limit", "crossed")
 
 
 def time_to_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +150,7 @@ def forecast(clean: DataFrame, settings: DataFrame, as_of, algo: str = DEFAULT_A
     if smooth_window:
         points = ser.moving_average_series(points, window=smooth_window)
     models = tr.fit_origin_trend(points, algo)
-    resolved = smp.counter_settings_resolved(models, settings)
-    return tr.forecast_from_models(models, resolved, as_of, interval_seconds)
+    return tr.forecast_from_models(models, settings, as_of, interval_seconds)
 
 
 def forecast_fleet(spark: SparkSession, data_dir: str, algo: str = DEFAULT_ALGORITHM,
