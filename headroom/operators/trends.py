@@ -23,6 +23,10 @@ from headroom.functions.trend import (
 from headroom.operators.samples import attach_settings
 from headroom.operators.series import LOOKBACK_SERIES, ts_sql
 
+# Relative size (about 8 units in the last place of a double) below which a
+# fitted change over a whole series is rounding noise.
+NOISE_ULPS = 2e-15
+
 # Predictions per generated chunk when a forecast is expanded to rows.
 EXTRAPOLATE_CHUNK = 1 << 16
 
@@ -80,7 +84,11 @@ def fit_trend_intercept(points: DataFrame, keys: list[str] | None = None) -> Dat
         F.expr("avg(CAST(x AS DOUBLE)) AS mx"),
         F.expr("avg(y) AS my"),
     )
-    slope = finite_sql("CASE WHEN vx = 0 THEN 0D ELSE try_divide(cxy, vx) END")
+    # A slope whose whole change over the series is within a few units in the
+    # last place of the series' level is rounding noise of the covariance
+    # (a flat series at 2e12 bytes); it is reported as the exact 0.
+    raw = "CASE WHEN vx = 0 THEN 0D ELSE try_divide(cxy, vx) END"
+    slope = finite_sql(f"CASE WHEN abs({raw}) * n <= {NOISE_ULPS!r}D * abs(my) THEN 0D ELSE {raw} END")
     return m.selectExpr("*", f"{slope} AS slope").selectExpr(
         *keys, "'linear' AS algo", "n", "slope", f"{finite_sql('my - slope * mx')} AS intercept")
 
