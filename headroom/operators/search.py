@@ -23,9 +23,15 @@ PLACEMENT_SCHEMA = "pool string, process_id long, slot_id long"
 MOVES_SCHEMA = ("pool string, rank long, process_id long, from_slot_id long, to_slot_id long, "
                 "delta_hard long, delta_soft long")
 
-# Upper bound on improving moves applied per pool by the rebalancer.
+# Upper bound on rounds of improving moves applied per pool by the rebalancer.
 DEFAULT_MAX_ROUNDS = 100_000
 
+# Score used to mask moves that do not exist (a demand onto its own slot).
+_NEVER = np.iinfo(np.int64).min // 4
+
+# Candidate moves scored at once (demands x slots), to bound task memory.
+MOVE_BLOCK = 2_000_000
+
 
 class _Pool:
     """Slots and demands of one pool as arrays, with incremental loads."""
@@ -80,20 +86,36 @@ class _Pool:
             soft[on] = np.where(self.count[s[on]] == 1, self.cost[s[on]], 0)
         return hard, soft
 
-    def move_table(self) -> tuple[np.ndarray, np.ndarray]:
-        """(delta_hard, delta_soft) of moving every demand to every slot; own slot masked."""
-        ds = np.arange(len(self.req))
+    def move_table(self, ds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(delta_hard, delta_soft) of moving demands ``ds`` (default all) to every slot; own slot masked."""
+        if ds is None:
+            ds = np.arange(len(self.req))
         oh, os_ = self.gain_off(ds)
-        # Adding to a slot is evaluated on loads without the demand itself only for
-        # other slots, which is the case here because the own slot is masked.
-        nh, ns = self.gain_on(self.req)
+        # Targets other than the own slot do not hold the demand, so adding it
+        # there is scored on the current loads; the own slot is masked.
+        nh, ns = self.gain_on(self.req[ds])
         dh = nh + oh[:, None]
         dsf = ns + os_[:, None]
-        own = self.at[:, None] == np.arange(len(self.slot_ids))[None, :]
-        dh = np.where(own, np.iinfo(np.int64).min // 4, dh)
-        dsf = np.where(own, np.iinfo(np.int64).min // 4, dsf)
+        own = self.at[ds][:, None] == np.arange(len(self.slot_ids))[None, :]
+        dh = np.where(own, _NEVER, dh)
+        dsf = np.where(own, _NEVER, dsf)
         return dh, dsf
 
+    def movable(self) -> np.ndarray:
+        """Demands that can have an improving move.
+
+        Moving a demand changes hard only by relieving its own slot (it cannot
+        raise hard elsewhere) and changes soft only by emptying its slot. So
+        only demands on a slot overloaded in a resource they use, or alone on a
+        slot with a cost, can improve; every other move scores <= (0, 0).
+        """
+        placed = self.at >= 0
+        s = np.clip(self.at, 0, None)
+        over = (self.cap - self.used) < 0
+        relieves = (over[s] & (self.req > 0)).any(axis=1)
+        empties = (self.count[s] == 1) & (self.cost[s] > 0)
+        return np.flatnonzero(placed & (relieves | empties))
+
     def slot_of(self, positions: np.ndarray) -> pd.array:
         """Slot ids for slot positions, NA for -1 (unplaced)."""
         return pd.array([int(self.slot_ids[p]) if p >= 0 else None for p in positions], dtype="Int64")
@@ -139,22 +161,52 @@ def _unplaced_order(pool: _Pool, order: str) -> list[int]:
     raise ValueError(f"unknown placement order: {order!r}")
 
 
+def _best_targets(pool: _Pool, ds: np.ndarray):
+    """Best target slot of each demand in ``ds``, with its deltas; scored in blocks."""
+    n_slots = max(len(pool.slot_ids), 1)
+    step = max(1, MOVE_BLOCK // n_slots)
+    out_t, out_h, out_s = [], [], []
+    for i in range(0, len(ds), step):
+        block = ds[i:i + step]
+        dh, dsf = pool.move_table(block)
+        # Best per row: highest hard, then soft, then lowest slot position.
+        top_h = dh.max(axis=1, keepdims=True)
+        soft = np.where(dh == top_h, dsf, _NEVER)
+        t = soft.argmax(axis=1)
+        out_t.append(t)
+        out_h.append(dh[np.arange(len(block)), t])
+        out_s.append(dsf[np.arange(len(block)), t])
+    return np.concatenate(out_t), np.concatenate(out_h), np.concatenate(out_s)
+
+
 def _rebalance(pool: _Pool, max_rounds: int) -> int:
-    """Apply the best strictly improving single move until none is left."""
+    """Rounds of strictly improving single moves until no move improves.
+
+    Each round scores the best target of every demand that can improve (see
+    ``_Pool.movable``) and applies, best first, every such move whose two
+    slots no earlier move of the round touched: moves on disjoint slots do
+    not change each other's deltas, so the round's gain is their sum.
+    """
     rounds = 0
     if len(pool.slot_ids) == 0 or len(pool.req) == 0:
         return rounds
     while rounds < max_rounds:
-        dh, dsf = pool.move_table()
-        flat_h, flat_s = dh.ravel(), dsf.ravel()
-        improving = (flat_h > 0) | ((flat_h == 0) & (flat_s > 0))
-        if not improving.any():
+        ds = pool.movable()
+        if len(ds) == 0:
+            break
+        t, h, sf = _best_targets(pool, ds)
+        good = (h > 0) | ((h == 0) & (sf > 0))
+        if not good.any():
             break
-        masked_h = np.where(improving, flat_h, np.iinfo(np.int64).min // 4)
-        masked_s = np.where(improving, flat_s, np.iinfo(np.int64).min // 4)
-        k = _best_index(masked_h, masked_s)
-        d, t = divmod(k, len(pool.slot_ids))
-        pool.place(d, t)
+        ds, t, h, sf = ds[good], t[good], h[good], sf[good]
+        order = np.lexsort((t, ds, -sf, -h))
+        touched = np.zeros(len(pool.slot_ids), dtype=bool)
+        for k in order:
+            src, dst = pool.at[ds[k]], t[k]
+            if touched[src] or touched[dst]:
+                continue
+            pool.place(int(ds[k]), int(dst))
+            touched[src] = touched[dst] = True
         rounds += 1
     return rounds
 
@@ -215,12 +267,23 @@ def best_moves(slots: DataFrame, demands: DataFrame, k: int = 1000) -> DataFrame
         if len(demands_pdf) == 0 or len(slots_pdf) == 0:
             return pd.DataFrame({c: [] for c in cols})
         pool = _Pool(slots_pdf, demands_pdf)
-        dh, dsf = pool.move_table()
-        ds, ts = np.nonzero(dh > np.iinfo(np.int64).min // 4)
-        h, s = dh[ds, ts], dsf[ds, ts]
-        pid = pool.demands["process_id"].to_numpy(dtype=np.int64)[ds]
+        pids = pool.demands["process_id"].to_numpy(dtype=np.int64)
+        step = max(1, MOVE_BLOCK // len(pool.slot_ids))
+        kept = (np.zeros(0, np.int64),) * 4  # demand, target, delta_hard, delta_soft
+        for i in range(0, len(pool.req), step):
+            block = np.arange(i, min(i + step, len(pool.req)))
+            dh, dsf = pool.move_table(block)
+            r, c = np.nonzero(dh > _NEVER)
+            d_all = np.concatenate([kept[0], block[r]])
+            t_all = np.concatenate([kept[1], c])
+            h_all = np.concatenate([kept[2], dh[r, c]])
+            s_all = np.concatenate([kept[3], dsf[r, c]])
+            top = np.lexsort((pool.slot_ids[t_all], pids[d_all], -s_all, -h_all))[:k]
+            kept = (d_all[top], t_all[top], h_all[top], s_all[top])
+        ds, ts, h, s = kept
+        pid = pids[ds]
         tid = pool.slot_ids[ts]
-        idx = np.lexsort((tid, pid, -s, -h))[:k]
+        idx = np.arange(len(ds))
         return pd.DataFrame({
             "pool": pool.demands["pool"].iloc[0],
             "rank": np.arange(1, len(idx) + 1, dtype=np.int64),
