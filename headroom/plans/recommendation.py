@@ -67,6 +67,18 @@ def recommend_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(*_from_logs(spark, data_dir))
 
 
+def remaining_overload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overload left after rebalancing the fleet: every slot and resource still over capacity."""
+    slots, demands = _from_samples(spark, data_dir)
+    final = search.rebalance(slots, demands)
+    placed = demands.drop("slot_id").join(final, ["pool", "process_id"])
+    load = pl.slot_load(slots.select("pool", "slot_id", "cpu", "ram", "disk", "cost"),
+                        placed.select("pool", "process_id", "cpu", "ram", "disk", "slot_id"))
+    names = slots.selectExpr("pool AS pool", "slot_id AS slot_id", "worker", "period")
+    return pl.capacity_violations(load).join(names, ["pool", "slot_id"]).select(
+        "pool", "slot_id", "worker", "period", "resource", "capacity", "demand", "penalty")
+
+
 def worker_risk_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per worker: forecast crossings and overloaded parts of the day side by side."""
     verdicts = pf.threshold_crossed(spark, data_dir)

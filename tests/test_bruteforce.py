@@ -153,3 +153,24 @@ def test_every_counter_log_line_is_parsed_or_rejected(spark, scale):
     assert parsed.intersect(rejected).count() == 0
     both = parsed.unionByName(rejected)
     assert both.count() == lines.count() and both.distinct().count() == lines.count()
+
+
+def test_fleet_recommendation_laws(spark):
+    from headroom.plans import recommendation as prc
+
+    folder = data_dir("sf0.01")
+    slots, demands = prc._from_samples(spark, folder)
+    final = search.rebalance(slots, demands)
+    placed = demands.drop("slot_id").join(final, ["pool", "process_id"])
+    assert final.count() == demands.count() and final.where("slot_id IS NULL").count() == 0
+    home = {r.pool: (r.hard, r.soft) for r in pl.score_placement(slots, demands).collect()}
+    after = {r.pool: (r.hard, r.soft) for r in pl.score_placement(slots, placed).collect()}
+    moved = {r.pool for r in prc.recommend(slots, demands).collect()}
+    for pool, score in after.items():
+        assert score >= home[pool]
+        if pool in moved:
+            assert score > home[pool]
+    moves = search.best_moves(slots, placed, k=1).collect()
+    assert not any(m.delta_hard > 0 or (m.delta_hard == 0 and m.delta_soft > 0) for m in moves)
+    left = prc.remaining_overload(spark, folder)
+    assert left.count() == pl.capacity_violations(pl.slot_load(slots, placed)).count()
