@@ -21,50 +21,52 @@ from headroom.sources.workers import ingest_workers as _ingest_workers
 LOG_KEYS = ["file_name", "line_no"]
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text lines of the exported counter logs."""
     return read_table(spark, data_dir, "log_lines").select("file_name", "line_no", "line")
 
 
-def _workers(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_workers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed worker inventory; its row count bounds the id numbering."""
     raw = read_table(spark, data_dir, "fleet_workers")
     return _ingest_workers(raw, row_bound=raw.count())
 
 
 def ingest_cpu_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.parse_cpu_log(_lines(spark, data_dir))
+    return cl.parse_cpu_log(load_log_lines(spark, data_dir))
 
 
 def ingest_ram_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.parse_ram_log(_lines(spark, data_dir))
+    return cl.parse_ram_log(load_log_lines(spark, data_dir))
 
 
 def ingest_disk_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.parse_disk_log(_lines(spark, data_dir))
+    return cl.parse_disk_log(load_log_lines(spark, data_dir))
 
 
 def ingest_workers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _workers(spark, data_dir)
+    return load_workers(spark, data_dir)
 
 
 def ingest_process_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pt.ingest_process_tables(_lines(spark, data_dir), _workers(spark, data_dir))
+    return pt.ingest_process_tables(load_log_lines(spark, data_dir), load_workers(spark, data_dir))
 
 
 def log_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _lines(spark, data_dir)
+    lines = load_log_lines(spark, data_dir)
     return cl.counter_log_rejects(lines).unionByName(
-        pt.process_table_rejects(lines, _workers(spark, data_dir)))
+        pt.process_table_rejects(lines, load_workers(spark, data_dir)))
 
 
 def forecast_from_logs(spark: SparkSession, data_dir: str, as_of: str = RUN_TIME) -> DataFrame:
-    samples = cl.parse_counter_logs(_lines(spark, data_dir))
+    samples = cl.parse_counter_logs(load_log_lines(spark, data_dir))
     bound = read_table(spark, data_dir, "log_lines").count()
     return forecast(samples, read_table(spark, data_dir, "counter_settings"), as_of,
                     DEFAULT_ALGORITHM, id_cols=LOG_KEYS, row_bound=bound)
 
 
 def attribution_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    samples = pt.process_table_samples(_lines(spark, data_dir), _workers(spark, data_dir))
+    samples = pt.process_table_samples(load_log_lines(spark, data_dir), load_workers(spark, data_dir))
     return at.attribution_report(samples, sample_keys=LOG_KEYS)
 
 

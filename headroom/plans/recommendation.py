@@ -13,17 +13,16 @@ from headroom.operators import placement as pl
 from headroom.operators import search
 from headroom.plans import attribution as pa
 from headroom.plans import forecast as pf
-from headroom.plans.ingest import LOG_KEYS, _lines, _workers
+from headroom.plans.ingest import LOG_KEYS, load_log_lines, load_workers
 from headroom.sinks import writers
 from headroom.sources import process_tables as pt
 from headroom.sources.tables import read_table
 
 
 def _fleet(spark: SparkSession, data_dir: str, samples: DataFrame, keys: list[str]):
-    workers = _workers(spark, data_dir)
+    workers = load_workers(spark, data_dir)
     slots = fm.build_slots(samples, workers)
-    bound = read_table(spark, data_dir, "process_samples").count() * 16
-    demands = fm.build_demands(at.mean_demand(samples, keys), workers, row_bound=bound)
+    demands = fm.build_demands(at.mean_demand(samples, keys), workers)
     return slots, demands
 
 
@@ -33,7 +32,7 @@ def _from_samples(spark: SparkSession, data_dir: str):
 
 
 def _from_logs(spark: SparkSession, data_dir: str):
-    samples = pt.process_table_samples(_lines(spark, data_dir), _workers(spark, data_dir))
+    samples = pt.process_table_samples(load_log_lines(spark, data_dir), load_workers(spark, data_dir))
     return _fleet(spark, data_dir, samples, LOG_KEYS)
 
 
