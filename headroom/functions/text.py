@@ -36,9 +36,22 @@ def field_sql(fields: str, i: int) -> str:
     return unquote_sql(f"get({fields}, {i - 1})", trim_inner=False)
 
 
+# The log time layout as a pattern: month, day, 4-digit year, hour (one or two
+# digits), two-digit minutes and seconds, three-digit milliseconds.
+LOG_TIME_PATTERN = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-5][0-9]:[0-5][0-9][.][0-9]{3}$"
+
+
 def time_sql(x: str) -> str:
-    """Log time text to ``timestamp_ntz``; NULL when it does not parse."""
-    return f"CAST(try_to_timestamp({x}, '{LOG_TIME_FORMAT}') AS TIMESTAMP_NTZ)"
+    """Log time text (``M/d/yyyy H:mm:ss.SSS``) to ``timestamp_ntz``; NULL when it does not parse.
+
+    The wall clock is built from its parts with ``try_make_timestamp_ntz``, so
+    no session time zone is involved (a zone's daylight-saving gap cannot move
+    a time). The split runs once per value inside a one-element ``transform``.
+    """
+    parts = ("try_make_timestamp_ntz(int(p[2]), int(p[0]), int(p[1]), int(p[3]), int(p[4]), "
+             "CAST(concat(p[5], '.', p[6]) AS DECIMAL(8, 6)))")
+    return (f"CASE WHEN {x} RLIKE '{LOG_TIME_PATTERN}' "
+            f"THEN element_at(transform(array(split({x}, '[/ :.]')), p -> {parts}), 1) END")
 
 
 def number_sql(x: str) -> str:
