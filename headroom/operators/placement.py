@@ -144,6 +144,16 @@ def recommend_moves(home: DataFrame, final: DataFrame) -> DataFrame:
     return h.join(f, ["pool", "process_id"]).where("NOT (from_slot_id <=> to_slot_id)")
 
 
+def move_lines(moves: DataFrame) -> DataFrame:
+    """One text line per move: 'Process <id>: Computer <from> -> Computer <to>' ('null' when unplaced)."""
+    def computer(c: str) -> str:
+        return f"CASE WHEN {c} IS NULL THEN 'null' ELSE concat('Computer ', CAST({c} AS STRING)) END"
+    return moves.selectExpr(
+        "pool", "process_id",
+        f"concat('Process ', CAST(process_id AS STRING), ': ', {computer('from_slot_id')}, ' -> ', "
+        f"{computer('to_slot_id')}) AS line")
+
+
 def apply_moves(demands: DataFrame, moves: DataFrame) -> DataFrame:
     """Reassign demands named in ``moves`` (pool, process_id, to_slot_id); NULL target unplaces."""
     m = moves.selectExpr("pool", "process_id", "to_slot_id AS _to", "true AS _moved")

@@ -144,7 +144,8 @@ def run_solve_job(spark: SparkSession, problems: DataFrame, out_dir: str) -> Dat
     """Stand-alone placement job with its outputs.
 
     Writes, under ``out_dir``: ``listing`` (a 'Process <id> -> Computer <id>'
-    text file per problem), ``solved`` (the solved problems in the input
+    text file per problem), ``moves`` (one line per process placed away from
+    its current computer), ``solved`` (the solved problems in the input
     layout), ``scores`` (per problem) and ``overload`` (violations that
     remain). Returns the solved placement with scores.
     """
@@ -153,6 +154,8 @@ def run_solve_job(spark: SparkSession, problems: DataFrame, out_dir: str) -> Dat
     placed = _with_sizes(solved.select("pool", "process_id", "slot_id"), demands)
     writers.write_text_lines(pl.placement_listing(placed), os.path.join(out_dir, "listing"),
                              ["pool"], ["process_id"])
+    writers.write_text_lines(pl.move_lines(pl.recommend_moves(demands, solved)), os.path.join(out_dir, "moves"),
+                             ["pool"], ["process_id"])
     pr.write_problems(pr.export_problems(slots, placed), os.path.join(out_dir, "solved"))
     solved.select("pool", "hard", "soft").distinct().write.mode("overwrite").parquet(
         os.path.join(out_dir, "scores"))

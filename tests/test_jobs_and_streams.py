@@ -84,3 +84,45 @@ def test_sample_stream_survives_restart_and_replay(spark):
     want = smp.clean_counter_samples(spark.createDataFrame(first + [late, bad], SAMPLES))
     assert sorted(r.sample_id for r in got.collect()) == sorted(r.sample_id for r in want.collect())
     assert [r.sample_id for r in spark.read.parquet(os.path.join(out, "rejects")).collect()] == [101]
+
+
+def test_unknown_algorithm_is_an_error(spark):
+    import pytest
+
+    raw = spark.createDataFrame(counter_rows(3), SAMPLES)
+    with pytest.raises(ValueError):
+        pf.forecast(smp.clean_counter_samples(raw), settings(spark), "2026-02-01 00:00:00", algo="cubic")
+
+
+def test_solve_job_writes_listing_moves_and_problems(spark, tmp_path):
+    from headroom.plans import placement as pp
+    from headroom.sources import problems as pr
+
+    problems = spark.createDataFrame(
+        [("p1.xml", 0, [(0, 4, 8, 2, 140), (1, 4, 16, 2, 300)], [(0, 3, 2, 1, None), (1, 3, 2, 1, 0), (2, 3, 2, 1, 9)])],
+        pr.PROBLEM_SCHEMA)
+    out = str(tmp_path)
+    solved = pp.run_solve_job(spark, problems, out).collect()
+    assert len(solved) == 3 and all(r.slot_id is not None for r in solved)
+    listing = sorted(r.value for r in spark.read.text(os.path.join(out, "listing")).collect())
+    assert listing == sorted(f"  Process {r.process_id} -> Computer {r.slot_id}" for r in solved)
+    assert spark.read.text(os.path.join(out, "moves")).count() >= 2
+    back = pr.read_problems(spark, os.path.join(out, "solved"))
+    assert back.count() == 1 and len(back.first().process_list) == 3
+
+
+def test_recommendation_job_writes_sentences(spark, tmp_path):
+    from headroom.plans import recommendation as prc
+
+    slots = spark.createDataFrame([("c", 4, "w1", "mor", 4, 100, 10, 100), ("c", 5, "w1", "day", 4, 100, 10, 100)],
+                                  "pool string, slot_id long, worker string, period string, cpu long, ram long, "
+                                  "disk long, cost long")
+    demands = spark.createDataFrame(
+        [("c", 1, "w1", "mor", "db", 3, 10, 1, 4, 4), ("c", 2, "w1", "mor", "web", 3, 10, 1, 4, 4)],
+        "pool string, process_id long, worker string, period string, process string, cpu long, ram long, "
+        "disk long, home_slot_id long, slot_id long")
+    moves = prc.run_recommendation_job(spark, slots, demands, str(tmp_path)).collect()
+    assert len(moves) == 1 and moves[0].new_period == "day"
+    (line,) = [r.value for r in spark.read.text(os.path.join(str(tmp_path), "recommendations")).collect()]
+    assert line.startswith(f"Move process {moves[0].process} from  worker w1 in mor to w1 in day")
+    assert spark.read.parquet(os.path.join(str(tmp_path), "remaining_overload")).count() == 0
