@@ -126,3 +126,34 @@ def test_recommendation_job_writes_sentences(spark, tmp_path):
     (line,) = [r.value for r in spark.read.text(os.path.join(str(tmp_path), "recommendations")).collect()]
     assert line.startswith(f"Move process {moves[0].process} from  worker w1 in mor to w1 in day")
     assert spark.read.parquet(os.path.join(str(tmp_path), "remaining_overload")).count() == 0
+
+
+def test_alert_stream_with_late_rows_restart_and_replay(spark):
+    from headroom.operators import series as ser
+    from headroom.operators import trends as tr
+
+    work = tempfile.mkdtemp(prefix="alerts-")
+    landing, out, ckpt = (os.path.join(work, p) for p in ("landing", "out", "ckpt"))
+    as_of = "2026-02-01 00:00:00"
+    rows = counter_rows(30) + counter_rows(12, start_id=500, worker="w2")
+    _land(spark, rows[:20], landing, "f1")
+    jobs.stream_threshold_alerts(spark, landing + "/*", settings(spark), out, ckpt, as_of).awaitTermination()
+    # a late reading (before the stored points) and a copy, after a restart
+    late = (900, "w1", "CPU", dt.datetime(2026, 1, 19, 12), 100.0, 99.0, 1.0, dt.datetime(2026, 1, 30))
+    _land(spark, rows[18:] + [late], landing, "f2")
+    jobs.stream_threshold_alerts(spark, landing + "/*", settings(spark), out, ckpt, as_of).awaitTermination()
+    # folding the same staged batch again changes nothing
+    stage = os.path.join(out, "staging", "batch=1")
+    before = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "moments")).drop("through").collect())
+    jobs.update_moments(spark, out, stage, 1, as_of)
+    after = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "moments")).drop("through").collect())
+    assert before == after
+    clean = smp.clean_counter_samples(spark.createDataFrame(rows + [late], SAMPLES))
+    models = tr.fit_origin_trend(ser.index_series(clean, as_of))
+    want = {(r.worker, r.flag): r for r in tr.threshold_crossed(
+        models, smp.counter_settings_resolved(models, settings(spark))).collect()}
+    got = {(r.worker, r.flag): r for r in spark.read.parquet(os.path.join(out, "verdicts")).collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        assert got[k].crossed == w.crossed
+        assert abs(got[k].max_prediction - w.max_prediction) <= 1e-12 * abs(w.max_prediction)
