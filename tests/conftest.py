@@ -1,20 +1,6 @@
-import os
-
-import duckdb
 import pytest
 
 from headroom.session import build_session
-from headroom.sources.tables import TABLES
-
-SCALES = ("sf0.001", "sf0.01", "sf0.1")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
 
 
 @pytest.fixture(scope="session")
@@ -23,12 +9,3 @@ def spark():
                             extra_conf={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
-
-
-def duck(folder: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -13,7 +13,7 @@ from headroom.plans import ingest as pi
 from headroom.plans import placement as pp
 from headroom.sources import problems as pr
 
-from conftest import data_dir
+from datasets import data_dir
 
 SLOTS = "pool string, slot_id long, cpu long, ram long, disk long, cost long"
 DEMANDS = "pool string, process_id long, cpu long, ram long, disk long, home_slot_id long, slot_id long"
