@@ -256,6 +256,32 @@ def rebalance(slots: DataFrame, demands: DataFrame, max_rounds: int = DEFAULT_MA
     return _cogroup(slots, demands, _solve(place_first, True, max_rounds), PLACEMENT_SCHEMA)
 
 
+PLANS_SCHEMA = "pool string, plan string, process_id long, slot_id long"
+
+
+def candidate_plans(slots: DataFrame, demands: DataFrame,
+                    max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+    """First-fit, hardest-first and rebalanced placements of every pool in one pass.
+
+    Rows: pool, plan ('first_fit', 'decreasing', 'rebalanced'), process_id, slot_id.
+    The rebalanced plan starts from the hardest-first placement.
+    """
+    def run(slots_pdf: pd.DataFrame, demands_pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(demands_pdf) == 0:
+            return pd.DataFrame({"pool": [], "plan": [], "process_id": [], "slot_id": []})
+        out = []
+        first = _Pool(slots_pdf, demands_pdf)
+        _greedy(first, _unplaced_order(first, "id"))
+        out.append(first.result().assign(plan="first_fit"))
+        hardest = _Pool(slots_pdf, demands_pdf)
+        _greedy(hardest, _unplaced_order(hardest, "decreasing"))
+        out.append(hardest.result().assign(plan="decreasing"))
+        _rebalance(hardest, max_rounds)
+        out.append(hardest.result().assign(plan="rebalanced"))
+        return pd.concat(out)[["pool", "plan", "process_id", "slot_id"]]
+    return _cogroup(slots, demands, run, PLANS_SCHEMA)
+
+
 def best_moves(slots: DataFrame, demands: DataFrame, k: int = 1000) -> DataFrame:
     """The ``k`` best single-demand moves per pool, scored against the current placement.
 

@@ -111,21 +111,26 @@ PLAN_ORDER = ["home", "first_fit", "decreasing", "rebalanced"]
 def best_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best complete plan per problem among the alternatives (ties to the earlier plan)."""
     slots, demands = _slots(spark, data_dir), _demands(spark, data_dir)
-    plans = {
-        "home": demands.select("pool", "process_id", "slot_id"),
-        "first_fit": search.initial_placement(slots, demands, "id"),
-        "decreasing": search.initial_placement(slots, demands, "decreasing"),
-        "rebalanced": search.rebalance(slots, demands, place_first="decreasing"),
-    }
-    scored = None
-    for i, (name, placement) in enumerate(plans.items()):
-        sc = pl.score_placement(slots, _with_sizes(placement, demands)).select(
-            "pool", F.lit(name).alias("plan"), F.lit(i).alias("_order"), "hard", "soft", "unplaced")
-        scored = sc if scored is None else scored.unionByName(sc)
-    complete = scored.where(F.col("unplaced") == 0)
-    pick = F.max_by(F.struct("plan", "hard", "soft"), F.struct("hard", "soft", -F.col("_order")))
-    return complete.groupBy("pool").agg(pick.alias("_b")).select(
-        "pool", F.col("_b.plan").alias("plan"), F.col("_b.hard").alias("hard"), F.col("_b.soft").alias("soft"))
+    home = demands.selectExpr("pool", "'home' AS plan", "process_id", "slot_id")
+    plans = home.unionByName(search.candidate_plans(slots, demands))
+    sized = demands.drop("slot_id").join(plans, ["pool", "process_id"])
+    used = sized.groupBy("pool", "plan", "slot_id").agg(
+        *[F.expr(f"sum({r}) AS {r}_used") for r in pl.RESOURCES], F.expr("count(1) AS processes"))
+    s = slots.selectExpr("pool AS pool", "slot_id AS slot_id", "cpu", "ram", "disk", "cost")
+    hard = " + ".join(f"least(0, {r} - coalesce({r}_used, 0))" for r in pl.RESOURCES)
+    per_plan = plans.select("pool", "plan").distinct()
+    grid = per_plan.join(s, "pool").join(used.where("slot_id IS NOT NULL"), ["pool", "plan", "slot_id"], "left")
+    slot_scores = grid.groupBy("pool", "plan").agg(
+        F.expr(f"CAST(sum({hard}) AS BIGINT) AS hard"),
+        F.expr("CAST(-sum(CASE WHEN coalesce(processes, 0) > 0 THEN cost ELSE 0 END) AS BIGINT) AS soft"))
+    unplaced = used.where("slot_id IS NULL").groupBy("pool", "plan").agg(F.expr("sum(processes) AS unplaced"))
+    order = "CASE plan WHEN 'home' THEN 0 WHEN 'first_fit' THEN 1 WHEN 'decreasing' THEN 2 ELSE 3 END"
+    scored = per_plan.join(slot_scores, ["pool", "plan"], "left").join(unplaced, ["pool", "plan"], "left") \
+        .selectExpr("pool", "plan", f"{order} AS _order", "coalesce(hard, 0L) AS hard",
+                    "coalesce(soft, 0L) AS soft", "coalesce(unplaced, 0L) AS unplaced")
+    pick = "max_by(struct(plan, hard, soft), struct(hard, soft, -_order))"
+    return scored.where("unplaced = 0").groupBy("pool").agg(F.expr(f"{pick} AS _b")).selectExpr(
+        "pool", "_b.plan AS plan", "_b.hard AS hard", "_b.soft AS soft")
 
 
 def solve_placement_problems(spark: SparkSession, data_dir: str) -> DataFrame:
