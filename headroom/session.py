@@ -9,11 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and
-# shuffle sizes at run time, and wall-clock timestamps stay zone-free.
+# shuffle sizes at run time (broadcasting only sides measured small, splitting
+# skewed join partitions), file splits and shuffle partitions aim at about
+# 256 MB, and wall-clock timestamps stay zone-free.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
@@ -39,6 +43,11 @@ def build_session(app_name: str = "headroom", master: str | None = None,
     return spark
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20, minimum: int = 8) -> int:
+    """Shuffle partitions so each holds about ``target_bytes`` of the input."""
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
