@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wall-clock time as the counter logs write it; the hour may have one digit.
-LOG_TIME_FORMAT = "M/d/yyyy H:mm:ss.SSS"
-
 # One field per match: a double-quoted run (commas inside kept) or a run
 # without commas, each after the line start or a comma. Matching is linear
 # in the line length.

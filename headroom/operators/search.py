@@ -45,7 +45,6 @@ class _Pool:
         self.demands = demands
         self.req = demands[RES].fillna(0).to_numpy(dtype=np.int64)
         index = {int(s): i for i, s in enumerate(self.slot_ids)}
-        self.index = index
         self.at = np.array([index.get(int(s), -1) if pd.notna(s) else -1 for s in demands["slot_id"]],
                            dtype=np.int64)
         self.home = np.array([index.get(int(s), -1) if pd.notna(s) else -1

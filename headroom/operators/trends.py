@@ -30,9 +30,6 @@ NOISE_ULPS = 2e-15
 # Predictions per generated chunk when a forecast is expanded to rows.
 EXTRAPOLATE_CHUNK = 1 << 16
 
-__all__ = ["ALGORITHMS", "check_algorithm"]
-
-
 def series_moments(points: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """n, mean(x*x), mean(x*y) per series."""
     keys = keys or LOOKBACK_SERIES

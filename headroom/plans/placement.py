@@ -105,9 +105,6 @@ def _with_sizes(placement: DataFrame, demands: DataFrame) -> DataFrame:
     return demands.drop("slot_id").join(placement, ["pool", "process_id"])
 
 
-PLAN_ORDER = ["home", "first_fit", "decreasing", "rebalanced"]
-
-
 def best_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best complete plan per problem among the alternatives (ties to the earlier plan)."""
     slots, demands = _slots(spark, data_dir), _demands(spark, data_dir)
