@@ -174,3 +174,35 @@ def test_fleet_recommendation_laws(spark):
     assert not any(m.delta_hard > 0 or (m.delta_hard == 0 and m.delta_soft > 0) for m in moves)
     left = prc.remaining_overload(spark, folder)
     assert left.count() == pl.capacity_violations(pl.slot_load(slots, placed)).count()
+
+
+def test_wide_report_follows_the_long_report(spark):
+    from headroom.plans import attribution as pa
+
+    folder = data_dir("sf0.01")
+    long = pa.attribution_report(spark, folder).toPandas()
+    wide = pa.contribution_wide(spark, folder).toPandas()
+    assert len(wide) == long.groupby(["worker", "counter", "period"]).ngroups
+    for r in wide.itertuples():
+        g = long[(long.worker == r.worker) & (long.counter == r.counter) & (long.period == r.period)]
+        g = g.sort_values("position")
+        assert list(r.processes) == list(g.process)
+        for pct, frac in zip(r.percents, g.contribution):
+            assert (pct is None and frac != frac) or abs(pct - 100 * frac) < 1e-9
+        assert r.header.split(",")[:2] == ["worker", "period"] and r.line.split(",")[0] == r.worker
+
+
+def test_worker_risk_overview_counts_its_inputs(spark):
+    from headroom.plans import attribution as pa
+    from headroom.plans import recommendation as prc
+
+    folder = data_dir("sf0.01")
+    verdicts = pf.threshold_crossed(spark, folder).toPandas()
+    over = pa.overloaded_periods(spark, folder).toPandas()
+    got = {r.worker: r for r in prc.worker_risk_overview(spark, folder).collect()}
+    assert set(got) == set(verdicts.worker) | set(over.worker)
+    for w, r in got.items():
+        v = verdicts[(verdicts.worker == w) & verdicts.crossed]
+        o = over[over.worker == w]
+        assert r.crossed_series == len(v) and r.crossed_counters == sorted(set(v.counter))
+        assert r.overloaded_groups == len(o) and r.overloaded_periods == sorted(set(o.period))
