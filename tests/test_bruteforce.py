@@ -206,3 +206,46 @@ def test_worker_risk_overview_counts_its_inputs(spark):
         o = over[over.worker == w]
         assert r.crossed_series == len(v) and r.crossed_counters == sorted(set(v.counter))
         assert r.overloaded_groups == len(o) and r.overloaded_periods == sorted(set(o.period))
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_edit_replay_matches_plain_python(spark, scale):
+    import pandas as pd
+
+    from headroom.plans import whatif as pw
+
+    from datasets import duck
+
+    folder = data_dir(scale)
+    con = duck(folder)
+    problems = con.execute("SELECT problem_file, computer_list, process_list FROM placement_problems").fetchall()
+    edits = con.execute("SELECT * FROM fleet_edits ORDER BY edited_at, edit_id").df()
+    want = {}
+    for pool, computers, processes in problems:
+        slots = {c["id"]: (c["cpu_power"], c["memory"], c["network_bandwidth"], c["cost"]) for c in computers}
+        req = {p["id"]: (p["required_cpu_power"], p["required_memory"], p["required_network_bandwidth"]) for p in processes}
+        at = {p["id"]: (p["computer_id"] if p["computer_id"] in slots else None) for p in processes}
+        mine = edits[edits.problem_file == pool]
+        for e in mine.itertuples():
+            def size(v, d):
+                return d if pd.isna(v) else int(v)
+            if e.action == "add_computer":
+                slots[max(slots) + 1 if slots else 0] = (size(e.cpu_power, 12), size(e.memory, 32),
+                                                         size(e.network_bandwidth, 12), size(e.cost, 1400))
+            elif e.action == "remove_computer" and not pd.isna(e.computer_id) and int(e.computer_id) in slots:
+                gone = int(e.computer_id)
+                del slots[gone]
+                at = {p: (None if t == gone else t) for p, t in at.items()}
+            elif e.action == "add_process":
+                new = max(req) + 1 if req else 0
+                req[new] = (size(e.cpu_power, 3), size(e.memory, 8), size(e.network_bandwidth, 3))
+                at[new] = None
+            elif e.action == "remove_process" and not pd.isna(e.process_id):
+                req.pop(int(e.process_id), None)
+                at.pop(int(e.process_id), None)
+        hard, soft = full_score(slots, at, req)
+        unplaced = sum(1 for t in at.values() if t is None)
+        want[pool] = (len(mine), len(slots), len(req), unplaced, hard, soft)
+    got = {r.pool: (r.edits, r.slots, r.demands, r.unplaced, r.hard, r.soft)
+           for r in pw.apply_fleet_edits(spark, folder).collect()}
+    assert got == want
