@@ -29,28 +29,35 @@ MIN_WORDS = 5
 WORD_BITS = 40
 
 LINES = "posexplode(split(text, '\\n')) AS (line_no, line)"
-WORDS = f"filter(split(translate(line, '{UPPER}\\t\\r', '{LOWER}  '), ' '), w -> w <> '')"
-HALVES = """array_distinct(flatten(transform(array(n div 2, (n - 1) div 2), k -> array(
-    xxhash64(0, k, slice(words, 1, k)), xxhash64(1, k, slice(words, n - k + 1, k))))))"""
+PLAIN = f"translate(line, '{UPPER}\\t\\r', '{LOWER}  ')"
+WORDS = "array_remove(split(plain, ' '), '')"
+# The lowest bit says which half: 0 for the first, 1 for the last.
+HALVES = "array_distinct(array({}))".format(", ".join(
+    f"shiftleft(xxhash64({k}, slice(words, {start}, {k})), 1) + {side}"
+    for k in ("n div 2", "(n - 1) div 2") for side, start in enumerate(("1", f"n - {k} + 1"))))
 
 
 def keyed_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, line_no, h1, h2, halves): hashes of each line and of its two halves."""
     return (docs.selectExpr("CAST(doc_id AS long) AS doc_id", LINES)
-            .selectExpr("doc_id", "line_no", f"{WORDS} AS words").withColumn("n", F.size("words"))
-            .where(F.col("n") >= min_words)
-            .selectExpr("doc_id", "line_no", "xxhash64(words) AS h1", "hash(words) AS h2", f"{HALVES} AS halves"))
+            .selectExpr("doc_id", "line_no", f"{PLAIN} AS plain").selectExpr("*", f"{WORDS} AS words")
+            .selectExpr("*", "size(words) AS n").where(F.col("n") >= min_words)
+            .selectExpr("doc_id", "line_no", "xxhash64(plain) AS h1", "hash(plain) AS h2", f"{HALVES} AS halves"))
 
 
 def sharing_halves(distinct: DataFrame) -> DataFrame:
-    """The distinct lines that share a half with another, by their first place."""
+    """(first, start, end) of the distinct lines that share their first half, their last half or both with another."""
     halves = distinct.select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    return halves.join(shared, "half").select("first").distinct()
+    return halves.join(shared, "half").groupBy("first").agg(
+        F.expr("bool_or(half & 1 = 0) AS start"), F.expr("bool_or(half & 1 = 1) AS end"))
 
 
 def variants(lines: DataFrame) -> DataFrame:
-    """(first, key, role) for every variant of a line (first, words).
+    """(first, key, role) for every variant of a line (first, words, start, end).
+
+    A line that shares its start with others can differ from them only after
+    it, and likewise for its end, so only the words there are taken out.
 
     Hashes of a word and its place add up to a line's key, so that taking one
     word out costs a subtraction. Role 0 keys meet lines with another word in
@@ -63,12 +70,14 @@ def variants(lines: DataFrame) -> DataFrame:
     def running(column: str) -> str:
         return f"aggregate({column}, array(0L), (sums, x) -> concat(sums, array(element_at(sums, -1) + x)))"
 
-    return (lines.selectExpr("first", "size(words) AS n", f"{placed(0)} AS here", f"{placed(1)} AS left")
-            .selectExpr("first", "n", "here", f"{running('here')} AS here_sums", f"{running('left')} AS left_sums")
+    return (lines.selectExpr("first", "size(words) AS n", "start", "end", f"{placed(0)} AS here", f"{placed(1)} AS left")
+            .selectExpr("first", "n", "here", f"{running('here')} AS here_sums", f"{running('left')} AS left_sums",
+                        """filter(sequence(0, n - 1), i -> start AND i >= (n - 1) div 2
+                                  OR end AND i < n - (n - 1) div 2) AS places""")
             .selectExpr("first", """inline(concat(
-                transform(here, (x, i) -> struct(xxhash64(n, i, here_sums[n] - x) AS key, 0 AS role)),
+                transform(places, i -> struct(xxhash64(n, i, here_sums[n] - here[i]) AS key, 0 AS role)),
                 array(struct(xxhash64(n, -1, here_sums[n]) AS key, 1 AS role)),
-                transform(here, (x, i) -> struct(
+                transform(places, i -> struct(
                     xxhash64(n - 1, -1, here_sums[i] + left_sums[n] - left_sums[i + 1]) AS key, 2 AS role))))"""))
 
 
@@ -98,9 +107,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     place = F.struct("doc_id", "line_no")
     distinct = written(lines.groupBy("h1", "h2").agg(
         F.min(place).alias("first"), F.max(place).alias("last"), F.first("halves").alias("halves")), "distinct-lines")
-    near = written(sharing_halves(distinct).select("first.*"), "lines-sharing-halves")
+    near = written(sharing_halves(distinct).select("first.*", "start", "end"), "lines-sharing-halves")
     texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", LINES).join(near, ["doc_id", "line_no"])
-    texts = written(texts.selectExpr("struct(doc_id, line_no) AS first", f"{WORDS} AS words"), "lines-to-compare")
+    texts = written(texts.selectExpr("struct(doc_id, line_no) AS first", "start", "end", f"{PLAIN} AS plain")
+                    .selectExpr("first", "start", "end", f"{WORDS} AS words"), "lines-to-compare")
     edited = earlier_neighbours(texts.dropDuplicates(["first"]))
     repeated = (distinct.join(edited, "first", "left").where("earlier IS NOT NULL OR first < last")
                 .selectExpr("h1", "h2", "IF(earlier IS NULL, first, NULL) AS stays"))
