@@ -13,6 +13,8 @@ which combine map-side (a hot worker does not make a hot task).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -133,22 +135,27 @@ def attribution_report(samples: DataFrame, sample_keys: list[str] = SAMPLE_ID,
         *GROUP, "rate", "process", "position", "contribution")
 
 
-def contribution_wide(report: DataFrame) -> DataFrame:
+def contribution_wide(report: DataFrame, run_time: str | None = None) -> DataFrame:
     """One wide row per overloaded group: process names and percents in position order.
 
     Each group keeps its own column list (workers run different processes), so
     there is no fleet-wide pivot and no list of names gathered on the driver.
-    ``header`` and ``line`` are the CSV text of the group's report.
+    ``header`` and ``line`` are the CSV text of the group's report; with a
+    ``run_time`` both carry it as ``dateTime`` and the row as ``date_time``.
     """
+    stamp = f"'{datetime.fromisoformat(run_time):%m/%d/%Y %H:%M:%S}.000' AS date_time" if run_time else ""
+    names = "'worker', 'dateTime', 'period'" if run_time else "'worker', 'period'"
+    values = "worker, date_time, period" if run_time else "worker, period"
     cells = "sort_array(collect_list(struct(position, process, contribution)))"
     return report.groupBy(*GROUP, "rate").agg(F.expr(f"{cells} AS _cells")).selectExpr(
         *GROUP, "rate",
         "transform(_cells, c -> c.process) AS processes",
         "transform(_cells, c -> c.contribution * 100D) AS percents",
+        *([stamp] if stamp else []),
     ).selectExpr(
         "*",
-        "concat_ws(',', concat(array('worker', 'period'), processes)) AS header",
-        "concat_ws(',', concat(array(worker, period), "
+        "concat_ws(',', concat(array(" + names + "), processes)) AS header",
+        f"concat_ws(',', concat(array({values}), "
         "transform(percents, v -> coalesce(CAST(v AS STRING), '')))) AS line",
     )
 

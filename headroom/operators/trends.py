@@ -125,6 +125,11 @@ def compare_trend_algorithms(models: DataFrame, errors: DataFrame) -> DataFrame:
     )
 
 
+def _spread(chunks: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal chunk rows over all tasks; a set number keeps these few bytes from being joined up again."""
+    return chunks.repartition(int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "_c")
+
+
 def extrapolate_series(models: DataFrame, chunk: int = EXTRAPOLATE_CHUNK,
                        keys: list[str] | None = None) -> DataFrame:
     """Predictions ``slope * x`` at ``x = n .. 2n`` (``n + 1`` rows per series).
@@ -136,7 +141,7 @@ def extrapolate_series(models: DataFrame, chunk: int = EXTRAPOLATE_CHUNK,
     c = int(chunk)
     chunks = models.where("slope IS NOT NULL").selectExpr(
         *keys, "slope", "intercept", "n", f"explode(sequence(0L, n DIV {c})) AS _c")
-    return chunks.selectExpr(
+    return _spread(chunks, keys).selectExpr(
         *keys, "slope", "intercept",
         f"explode(sequence(n + _c * {c}, least(2 * n, n + _c * {c} + {c - 1}))) AS x",
     ).selectExpr(*keys, "x", "slope * CAST(x AS DOUBLE) + intercept AS prediction")
@@ -207,7 +212,7 @@ def forecast_from_models(models: DataFrame, settings: DataFrame, as_of,
     chunks = outlook.selectExpr(
         *LOOKBACK_SERIES, "slope", "intercept", "capacity", "crossed", "n",
         f"explode(sequence(0L, n DIV {c})) AS _c")
-    rows = chunks.selectExpr(
+    rows = _spread(chunks, LOOKBACK_SERIES).selectExpr(
         *LOOKBACK_SERIES, "slope", "intercept", "capacity", "crossed",
         f"explode(sequence(n + _c * {c}, least(2 * n, n + _c * {c} + {c - 1}))) AS x",
     ).selectExpr("*", "slope * CAST(x AS DOUBLE) + intercept AS prediction")

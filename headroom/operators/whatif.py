@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.functions.ranking import rank_within
+from headroom.session import written
 
 # Sizes given to added computers and processes when an edit leaves them out.
 SLOT_DEFAULTS = {"cpu": 12, "ram": 32, "disk": 12, "cost": 1400}
@@ -148,7 +149,7 @@ def apply_edits(slots: DataFrame, demands: DataFrame, edits: DataFrame,
         [("id", "BIGINT"), ("cpu", "BIGINT"), ("ram", "BIGINT"), ("disk", "BIGINT"), ("cost", "BIGINT"),
          ("slot_id", "BIGINT"), ("action", "STRING"), ("computer_id", "BIGINT"), ("process_id", "BIGINT"),
          ("edited_at", "TIMESTAMP_NTZ"), ("edit_id", "BIGINT")]])
-    state = log.unionByName(marker).groupBy("pool").applyInPandas(_replay, _STATE_SCHEMA)
+    state = written(log.unionByName(marker).groupBy("pool").applyInPandas(_replay, _STATE_SCHEMA), "edited-problems")
     new_slots = state.where("kind = 'slot'").selectExpr(
         "pool", "id AS slot_id", "cpu", "ram", "disk", "cost")
     new_demands = state.where("kind = 'demand'").selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headroom.operators import attribution as at
 from headroom.operators.series import ts_literal
+from headroom.session import written
 from headroom.sinks import writers
 from headroom.sources.tables import read_table
 
@@ -84,6 +85,12 @@ def append_contribution_history(spark: SparkSession, data_dir: str,
         "period", "process", "contribution")
 
 
+def publish_attribution_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide report per overloaded group, stamped with the run time."""
+    return at.contribution_wide(attribution_report(spark, data_dir), RUN_TIME).select(
+        "worker", "counter", "period", "date_time", "processes", "percents")
+
+
 def run_attribution_job(spark: SparkSession, samples: DataFrame, out_dir: str,
                         run_time: str = RUN_TIME, sample_keys: list[str] = at.SAMPLE_ID) -> DataFrame:
     """Whole attribution job with its outputs.
@@ -94,8 +101,8 @@ def run_attribution_job(spark: SparkSession, samples: DataFrame, out_dir: str,
     long report.
     """
     distinct = at.distinct_samples(samples, sample_keys)
-    report = at.attribution_report(distinct, sample_keys).cache()
-    writers.write_contribution_report(at.contribution_wide(report), os.path.join(out_dir, "reports"),
+    report = written(at.attribution_report(distinct, sample_keys), "attribution-report")
+    writers.write_contribution_report(at.contribution_wide(report, run_time), os.path.join(out_dir, "reports"),
                                       run_time[:10])
     writers.append_contributions(report, os.path.join(out_dir, "history"), run_time)
     return report

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from headroom.operators import placement as pl
 from headroom.operators import search
+from headroom.session import written
 from headroom.sinks import writers
 from headroom.sources import problems as pr
 from headroom.sources.tables import read_table
@@ -109,7 +110,7 @@ def best_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best complete plan per problem among the alternatives (ties to the earlier plan)."""
     slots, demands = _slots(spark, data_dir), _demands(spark, data_dir)
     home = demands.selectExpr("pool", "'home' AS plan", "process_id", "slot_id")
-    plans = home.unionByName(search.candidate_plans(slots, demands))
+    plans = home.unionByName(written(search.candidate_plans(slots, demands), "candidate-plans"))
     sized = demands.drop("slot_id").join(plans, ["pool", "process_id"])
     used = sized.groupBy("pool", "plan", "slot_id").agg(
         *[F.expr(f"sum({r}) AS {r}_used") for r in pl.RESOURCES], F.expr("count(1) AS processes"))
@@ -137,7 +138,7 @@ def solve_placement_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def solve(slots: DataFrame, demands: DataFrame) -> DataFrame:
     """Place the unplaced hardest first, rebalance, and attach each pool's final score."""
-    final = search.rebalance(slots, demands, place_first="decreasing")
+    final = written(search.rebalance(slots, demands, place_first="decreasing"), "rebalanced")
     score = pl.score_placement(slots, _with_sizes(final, demands)).select("pool", "hard", "soft")
     return final.join(score, "pool", "left").select("pool", "process_id", "slot_id", "hard", "soft")
 
@@ -152,7 +153,7 @@ def run_solve_job(spark: SparkSession, problems: DataFrame, out_dir: str) -> Dat
     remain). Returns the solved placement with scores.
     """
     slots, demands = pr.problem_slots(problems), pr.problem_demands(problems)
-    solved = solve(slots, demands).cache()
+    solved = written(solve(slots, demands), "solved")
     placed = _with_sizes(solved.select("pool", "process_id", "slot_id"), demands)
     writers.write_text_lines(pl.placement_listing(placed), os.path.join(out_dir, "listing"),
                              ["pool"], ["process_id"])

@@ -14,6 +14,7 @@ from headroom.operators import search
 from headroom.plans import attribution as pa
 from headroom.plans import forecast as pf
 from headroom.plans.ingest import LOG_KEYS, load_log_lines, load_workers
+from headroom.session import written
 from headroom.sinks import writers
 from headroom.sources import process_tables as pt
 from headroom.sources.tables import read_table
@@ -100,10 +101,10 @@ def worker_risk_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_recommendation_job(spark: SparkSession, slots: DataFrame, demands: DataFrame,
                            out_dir: str) -> DataFrame:
     """Rebalance, write one sentence per move and the overload that remains."""
-    final = search.rebalance(slots, demands).cache()
+    final = written(search.rebalance(slots, demands), "rebalanced")
     moves = fm.moved_demands(slots, demands, final)
-    writers.write_text_lines(fm.recommendation_lines(moves).selectExpr("'all' AS part", "*"),
-                             os.path.join(out_dir, "recommendations"), ["part"], ["worker", "period", "process"])
+    writers.write_text_lines(fm.recommendation_lines(moves),
+                             os.path.join(out_dir, "recommendations"), [], ["worker", "period", "process"])
     placed = demands.drop("slot_id").join(final, ["pool", "process_id"])
     pl.capacity_violations(pl.slot_load(slots.select("pool", "slot_id", "cpu", "ram", "disk", "cost"),
                                         placed.select("pool", "process_id", "cpu", "ram", "disk", "slot_id"))) \

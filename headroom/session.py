@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and
 # shuffle sizes at run time (broadcasting only sides measured small, splitting
@@ -40,9 +41,31 @@ def build_session(app_name: str = "headroom", master: str | None = None,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, so that their Python workers can import it.
+
+    Needed wherever the package isn't installed on every machine; a session is
+    sent it once.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_headroom_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="headroom-package-"), "headroom.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as target:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    target.write(path, os.path.relpath(path, os.path.dirname(package)))
+    context.addPyFile(archive)
+    context._headroom_shipped = True
+
+
 def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20, minimum: int = 8) -> int:
     """Shuffle partitions so each holds about ``target_bytes`` of the input."""
     return max(minimum, -(-int(input_bytes) // int(target_bytes)))
@@ -77,3 +100,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` in the cluster's shared checkpoint folder and read it back.
+
+    What led to it then runs once, however often the table is used, and later
+    steps read its files, also after executors are lost.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,36 +1,39 @@
 """Distributed writers for samples, forecasts, reports and placement output.
 
 Parts of a report's file name (counter, flag, run date, worker) become
-partition columns. Reports that a same-day rerun must replace are written with
-dynamic partition overwrite, so only the partitions a run produces are
-replaced; histories are appended and never rewritten.
+partition columns. A run replaces everything that an earlier run of the same output (and
+run date, where the output keeps one) has left, also parts that it no longer
+produces; histories are appended and never rewritten.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _dynamic(writer):
-    return writer.option("partitionOverwriteMode", "dynamic")
+def _replacing(df: DataFrame, partition_by: list[str]):
+    """A writer that leaves nothing of the folder's earlier contents."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 def write_samples(samples: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Observed or clean samples per counter, replacing earlier output of those counters.
+    """Observed or clean samples per counter, replacing all earlier output.
 
     DISK byte counts are whole numbers and are written as such.
     """
     out = samples.withColumn(
         "used", F.when(F.col("counter") == "DISK", F.col("used").cast("bigint").cast("double"))
         .otherwise(F.col("used")))
-    _dynamic(out.write.mode("overwrite").partitionBy("counter")).format(fmt).save(path)
+    _replacing(out, ["counter"]).format(fmt).save(path)
 
 
 def write_forecasts(forecasts: DataFrame, path: str, run_date: str) -> None:
-    """Forecast rows partitioned by counter, flag and run date; a rerun replaces its date."""
-    out = forecasts.withColumn("run_date", F.lit(run_date))
-    _dynamic(out.write.mode("overwrite").partitionBy("counter", "flag", "run_date")).parquet(path)
+    """Forecast rows partitioned by run date, counter and flag; a rerun replaces its date."""
+    _replacing(forecasts, ["counter", "flag"]).parquet(os.path.join(path, f"run_date={run_date}"))
 
 
 def write_text_lines(lines: DataFrame, path: str, partition_by: list[str],
@@ -44,7 +47,7 @@ def write_text_lines(lines: DataFrame, path: str, partition_by: list[str],
     if partition_by:
         out = out.repartition(*[F.col(c) for c in partition_by])
     out = out.sortWithinPartitions(*cols) if cols else out
-    _dynamic(out.drop(*(order_by or [])).write.mode("overwrite").partitionBy(*partition_by)).text(path)
+    _replacing(out.drop(*(order_by or [])), partition_by).text(path)
 
 
 def write_threshold_report(lines: DataFrame, path: str) -> None:
@@ -53,7 +56,7 @@ def write_threshold_report(lines: DataFrame, path: str) -> None:
 
 
 def write_contribution_report(wide: DataFrame, path: str, run_date: str) -> None:
-    """Header line then the percent row, per worker, counter, period and run date."""
+    """Header line then the percent row, per run date, worker, counter and period."""
     keys = ["counter", "worker", "period"]
     rows = wide.select(
         *keys,
@@ -61,8 +64,8 @@ def write_contribution_report(wide: DataFrame, path: str, run_date: str) -> None
             F.struct(F.lit(0).alias("ord"), F.col("header").alias("line")),
             F.struct(F.lit(1).alias("ord"), F.col("line").alias("line")),
         )).alias("_r"),
-    ).select(*keys, F.lit(run_date).alias("run_date"), F.col("_r.ord").alias("ord"), F.col("_r.line").alias("line"))
-    write_text_lines(rows, path, [*keys, "run_date"], ["ord"])
+    ).select(*keys, F.col("_r.ord").alias("ord"), F.col("_r.line").alias("line"))
+    write_text_lines(rows, os.path.join(path, f"run_date={run_date}"), keys, ["ord"])
 
 
 def append_contributions(report: DataFrame, path: str, run_time: str) -> DataFrame:
@@ -75,5 +78,5 @@ def append_contributions(report: DataFrame, path: str, run_time: str) -> DataFra
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Quarantine table, replaced per counter."""
-    _dynamic(rejects.write.mode("overwrite").partitionBy("counter")).parquet(path)
+    """Quarantine table, replaced as a whole."""
+    _replacing(rejects, ["counter"]).parquet(path)

@@ -2,9 +2,16 @@
 
 import datetime as dt
 import os
+import subprocess
+import sys
 import tempfile
 
+from datasets import data_dir
+from pyspark.sql import functions as F
+
+import headroom
 from headroom.operators import samples as smp
+from headroom.operators import trends
 from headroom.plans import attribution as pa
 from headroom.plans import forecast as pf
 from headroom.sinks import writers
@@ -59,7 +66,7 @@ def test_attribution_job_writes_wide_reports(spark, tmp_path):
     pa.run_attribution_job(spark, samples, out)
     pa.run_attribution_job(spark, samples, out)
     text = [r.value for r in spark.read.text(os.path.join(out, "reports")).collect()]
-    assert sorted(text) == sorted(["worker,period,a,b", "w1,day,87.5,12.5"])
+    assert sorted(text) == sorted(["worker,dateTime,period,a,b", "w1,02/01/2026 00:00:00.000,day,87.5,12.5"])
     assert spark.read.parquet(os.path.join(out, "history")).count() == 4
 
 
@@ -157,3 +164,34 @@ def test_alert_stream_with_late_rows_restart_and_replay(spark):
     for k, w in want.items():
         assert got[k].crossed == w.crossed
         assert abs(got[k].max_prediction - w.max_prediction) <= 1e-12 * abs(w.max_prediction)
+
+
+def test_rerun_leaves_nothing_of_what_is_gone(spark, tmp_path):
+    cpu = spark.createDataFrame(counter_rows(), SAMPLES)
+    both = cpu.union(cpu.selectExpr("sample_id + 100", "worker", "'RAM'", "ts", "total", "used", "available", "received_at"))
+    out = str(tmp_path)
+    for day in ("2026-02-01", "2026-02-02"):
+        pf.run_forecast_job(spark, both, settings(spark), out, as_of=f"{day} 00:00:00")
+    rerun = pf.run_forecast_job(spark, cpu, settings(spark), out, as_of="2026-02-02 00:00:00")
+    assert {r.counter for r in rerun.select("counter").distinct().collect()} == {"CPU"}
+    stored = spark.read.parquet(os.path.join(out, "forecasts"))
+    assert {(str(r.run_date), r.counter) for r in stored.select("run_date", "counter").distinct().collect()} == {
+        ("2026-02-01", "CPU"), ("2026-02-01", "RAM"), ("2026-02-02", "CPU")}
+
+
+def test_long_forecast_is_spread_over_tasks(spark):
+    model = spark.createDataFrame([("w", "CPU", "1y", 1.0, 0.0, 1_000_000)],
+                                  "worker string, counter string, flag string, slope double, intercept double, n long")
+    assert trends.extrapolate_series(model).groupBy(F.spark_partition_id()).count().count() > 1
+
+
+def test_placement_runs_from_another_folder(tmp_path):
+    """The package reaches the Python workers although they can't find it by themselves."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(headroom.__file__)))
+    code = (f"import sys; sys.path.insert(0, {root!r})\n"
+            "from headroom.session import build_session\nfrom headroom.plans import placement\n"
+            f"s = build_session(master='local[2]', shuffle_partitions=2)\n"
+            f"print('rows', placement.solve_placement_problems(s, {data_dir('sf0.001')!r}).count())")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert "rows" in done.stdout, done.stderr[-2000:]
