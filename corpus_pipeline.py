@@ -31,8 +31,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without repeated lines; one whose every line repeats others goes as a whole."""
-    left = drop_repeated_lines(docs).where("n_dropped = 0 OR trim(replace(text, '\\n', ' ')) <> ''")
-    return left.select(*docs.columns)
+    left = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("doc")))
+    left = left.where("n_dropped = 0 OR trim(replace(text, '\\n', ' ')) <> ''")
+    return left.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

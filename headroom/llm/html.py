@@ -41,6 +41,8 @@ SIBLINGS = {tag: (group, holders) for group, holders in (
     (("li",), ("ul", "ol", "menu")), (("dt", "dd"), ("dl",)), (("td", "th"), ("tr", "table")), (("tr",), ("table",)),
     (("option",), ("select",))) for tag in group}
 SMOOTHING = 1.0
+#: What is left of a tag where a page was cut off.
+CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 
 
 class PageBlocks(HTMLParser):
@@ -126,7 +128,7 @@ def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one to a line."""
     page = PageBlocks()
-    page.feed(html or "")
+    page.feed(CUT_TAG.sub("", html or ""))
     page.close()
     page.end_block()
     if not page.blocks:

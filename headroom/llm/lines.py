@@ -27,6 +27,7 @@ from headroom.sources.tables import read_table
 MIN_WORDS = 5
 #: Word hashes are cut to so many bits that the sum over a line can't overflow.
 WORD_BITS = 40
+PLACE_BITS = 1 << 26
 
 LINES = "posexplode(split(text, '\\n')) AS (line_no, line)"
 PLAIN = f"translate(line, '{UPPER}\\t\\r', '{LOWER}  ')"
@@ -101,6 +102,21 @@ def earlier_neighbours(lines: DataFrame) -> DataFrame:
     return compared.withColumn("same", F.expr(SAME_START)).where(WITHIN_ONE_EDIT).select("first", "earlier")
 
 
+def possibly_listed(lines: DataFrame, listed: DataFrame) -> DataFrame:
+    """The lines whose hashed place is marked in a bitmap of the listed places.
+
+    Keeps every listed line and few others, so that a join with the list moves
+    little text. The bitmap has a fixed size of ``PLACE_BITS`` bits.
+    """
+    slot = f"pmod(xxhash64(CAST(doc_id AS long), line_no), {PLACE_BITS})"
+    marks = (listed.selectExpr(f"{slot} AS slot").groupBy(F.expr("slot div 32768").alias("page"))
+             .agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("marks")))
+    placed = lines.selectExpr("*", f"{slot} AS slot").withColumn("page", F.expr("slot div 32768"))
+    byte = "int(conv(hex(substring(marks, int(slot % 32768 div 8) + 1, 1)), 16, 10))"
+    return (placed.join(F.broadcast(marks), "page").where(f"shiftright({byte}, int(slot % 8)) & 1 = 1")
+            .select(*lines.columns))
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, line_no) of every line that repeats an earlier one."""
     lines = written(keyed_lines(docs, min_words), "line-keys")
@@ -108,7 +124,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     distinct = written(lines.groupBy("h1", "h2").agg(
         F.min(place).alias("first"), F.max(place).alias("last"), F.first("halves").alias("halves")), "distinct-lines")
     near = written(sharing_halves(distinct).select("first.*", "start", "end"), "lines-sharing-halves")
-    texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", LINES).join(near, ["doc_id", "line_no"])
+    texts = possibly_listed(docs.selectExpr("CAST(doc_id AS long) AS doc_id", LINES), near)
+    texts = texts.join(near, ["doc_id", "line_no"])
     texts = written(texts.selectExpr("struct(doc_id, line_no) AS first", "start", "end", f"{PLAIN} AS plain")
                     .selectExpr("first", "start", "end", f"{WORDS} AS words"), "lines-to-compare")
     edited = earlier_neighbours(texts.dropDuplicates(["first"]))
@@ -119,13 +136,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Documents without the lines that an earlier line repeats; adds n_dropped."""
+    """Documents without the lines that repeat an earlier one; adds (or replaces) n_dropped."""
     dropped = (repeated_lines(docs, min_words).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
                .withColumnRenamed("doc_id", "gone_from"))
-    joined = docs.join(dropped, F.col("doc_id") == F.col("gone_from"), "left")
-    kept = F.expr("IF(gone IS NULL, text, array_join(filter(split(text, '\\n'), (x, i) -> NOT array_contains(gone, i)), '\\n'))")
-    return joined.select(*[kept.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-                         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("gone_from"), F.col("text").alias("body"), F.struct("*").alias("row"))
+    kept = F.expr("IF(gone IS NULL, body, array_join(filter(split(body, '\\n'), (x, i) -> NOT array_contains(gone, i)), '\\n'))")
+    return rows.join(dropped, "gone_from", "left").select(
+        *[kept.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_dropped"],
+        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
