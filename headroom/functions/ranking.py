@@ -1,9 +1,9 @@
 """Row numbering within groups that never holds a whole group in one task.
 
 ``row_number().over(Window.partitionBy(keys).orderBy(order))`` sorts each group
-inside a single task, so one hot group (a worker with a third of all rows)
+inside a single task, so one hot group (a pool with a third of all rows)
 becomes one huge task. ``rank_within`` gives the same numbers with work spread
-evenly over the cluster:
+evenly over the cluster, by one plan for every size:
 
 1. range-partition on ``(keys, order)``: Spark samples the data so every
    partition gets a similar share of rows, even when one group dominates;
@@ -15,32 +15,16 @@ evenly over the cluster:
    that table give each partition's carry, which is joined back by broadcast
    (its size is bounded by the partition count, not by the data).
 
-Steps 2 and 3 read the same partitioned rows. Range bounds come from
-sampling, and two separately planned exchanges could sample differently, so
-the numbered rows are persisted: both steps then read one cached RDD with one
-partitioner, and a lost block is recomputed through that same partitioner.
-``materialize=True`` writes them with ``checkpoint()`` to the shared
-checkpoint folder instead, which also cuts the lineage for long pipelines.
-
-``order`` must be a total order within each group (end it with a unique id).
-
-The distributed path costs several extra stages, so ``strategy="auto"`` first
-measures the largest group with one small aggregate (partial counts, one row
-per group shuffled) and uses the plain window when that group fits a task
-comfortably (``SINGLE_TASK_GROUP_ROWS``); only a dominant group pays for the
-spread.
+Steps 2 and 3 must see the same range bounds, which come from sampling, so the
+rows numbered in step 2 are stored once in the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headroom.session import ensure_checkpoint_dir
-
-# Largest group the plain window may sort inside one task.
-SINGLE_TASK_GROUP_ROWS = 2_000_000
+from headroom.session import written
 
 _PART = "_rk_part"
 _LOCAL = "_rk_local"
@@ -50,84 +34,35 @@ def _csv(cols: list[str]) -> str:
     return ", ".join(f"`{c}`" for c in cols)
 
 
-def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Row count of the largest ``keys`` group (0 for an empty frame)."""
-    if keys:
-        sizes = df.groupBy(*keys).agg(F.expr("count(1) AS _n"))
-        row = sizes.agg(F.expr("max(_n)")).first()
-    else:
-        row = df.agg(F.expr("count(1)")).first()
-    return int(row[0] or 0)
-
-
-def rank_within(df: DataFrame, keys: list[str], order: list[str],
-                name: str = "rank", start: int = 0, strategy: str = "auto",
-                partitions: int | None = None, materialize: bool = False,
-                max_task_rows: int = SINGLE_TASK_GROUP_ROWS,
-                row_bound: int | None = None) -> DataFrame:
+def rank_within(df: DataFrame, keys: list[str], order: list[str], name: str = "rank",
+                start: int = 0, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = position of each row within its ``keys`` group, from ``start``.
 
-    ``order`` lists column names, ascending. ``strategy``: ``"window"`` (one
-    task per group), ``"distributed"`` (groups spread over range partitions)
-    or ``"auto"`` (window unless the largest group exceeds ``max_task_rows``).
-    ``row_bound`` is a known upper bound on any group's size (for example the
-    source table's row count); when it is small enough the measuring
-    aggregate is skipped.
+    ``order`` lists column names, ascending, and must be a total order within
+    each group (end it with a unique id).
     """
-    if strategy not in ("auto", "window", "distributed"):
-        raise ValueError(f"unknown ranking strategy: {strategy!r}")
-    if strategy == "auto":
-        small = row_bound is not None and row_bound <= max_task_rows
-        strategy = "window" if small or largest_group(df, keys) <= max_task_rows else "distributed"
-    if strategy == "window":
-        part = f"PARTITION BY {_csv(keys)} " if keys else ""
-        number = f"row_number() OVER ({part}ORDER BY {_csv(order)})"
-        return df.withColumn(name, F.expr(f"CAST({number} - 1 + {int(start)} AS BIGINT)"))
-    return _rank_spread(df, keys, order, name, start, partitions, materialize)
-
-
-def _rank_spread(df: DataFrame, keys: list[str], order: list[str], name: str,
-                 start: int, partitions: int | None, materialize: bool) -> DataFrame:
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = list(df.columns)
-
-    spread = df.repartitionByRange(n_parts, *keys, *order).withColumn(
-        _PART, F.expr("spark_partition_id()"))
-    local_part = _csv([_PART, *keys])
-    local = spread.withColumn(
-        _LOCAL, F.expr(f"row_number() OVER (PARTITION BY {local_part} ORDER BY {_csv(order)}) - 1"))
-    if materialize:
-        ensure_checkpoint_dir(spark)
-        local = local.checkpoint(eager=True)
-    else:
-        local = local.persist(StorageLevel.MEMORY_AND_DISK)
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartitionByRange(n_parts, *keys, *order).withColumn(_PART, F.expr("spark_partition_id()"))
+    piece = f"PARTITION BY {_csv([_PART, *keys])} ORDER BY {_csv(order)}"
+    local = written(spread.withColumn(_LOCAL, F.expr(f"row_number() OVER ({piece}) - 1")), "ranked-pieces")
 
     # One row per non-empty partition: its last group and that group's row count there.
     last = f"struct({_csv([*keys, *order])})"
-    aggs = [F.expr(f"max_by({_LOCAL}, {last}) + 1 AS _rk_cnt")]
-    if keys:
-        aggs.append(F.expr(f"max_by(struct({_csv(keys)}), {last}) AS _rk_key"))
-    tails = local.groupBy(_PART).agg(*aggs)
-    if keys:
-        tails = tails.selectExpr(_PART, "_rk_cnt", *[f"_rk_key.`{k}` AS `{k}`" for k in keys])
+    tails = local.groupBy(_PART).agg(
+        F.expr(f"max_by({_LOCAL}, {last}) + 1 AS _rk_cnt"), F.expr(f"max({last}) AS _rk_last"),
+    ).selectExpr(_PART, "_rk_cnt", *[f"_rk_last.`{k}` AS `{k}`" for k in keys])
 
     # Running count of each group over the partitions where it is the last
     # group; the next non-empty partition continues from there. Groups are
     # contiguous in range order, so those partitions form one unbroken chain.
-    chain_part = f"PARTITION BY {_csv(keys)} " if keys else ""
+    chain = f"PARTITION BY {_csv(keys)} " if keys else ""
     carry = tails.selectExpr(
         f"lead({_PART}) OVER (ORDER BY {_PART}) AS {_PART}", *[f"`{k}`" for k in keys],
-        f"sum(_rk_cnt) OVER ({chain_part}ORDER BY {_PART} ROWS BETWEEN UNBOUNDED PRECEDING "
-        f"AND CURRENT ROW) AS _rk_carry",
+        f"sum(_rk_cnt) OVER ({chain}ORDER BY {_PART}) AS _rk_carry",
     ).where(f"{_PART} IS NOT NULL")
 
     # The carry table has at most one row per partition: a bounded broadcast.
-    joined = local.join(F.broadcast(carry), [_PART, *keys], "left") if not keys else None
-    if keys:
-        cond = " AND ".join(f"l.`{c}` <=> r.`{c}`" for c in [_PART, *keys])
-        joined = local.alias("l").join(F.broadcast(carry).alias("r"), F.expr(cond), "left")
-        value = f"coalesce(r._rk_carry, 0) + l.{_LOCAL} + {int(start)}"
-        return joined.selectExpr(*[f"l.`{c}`" for c in cols], f"CAST({value} AS BIGINT) AS `{name}`")
-    value = f"coalesce(_rk_carry, 0) + {_LOCAL} + {int(start)}"
-    return joined.selectExpr(*[f"`{c}`" for c in cols], f"CAST({value} AS BIGINT) AS `{name}`")
+    same = " AND ".join(f"l.`{c}` <=> r.`{c}`" for c in [_PART, *keys])
+    return local.alias("l").join(F.broadcast(carry).alias("r"), F.expr(same), "left").selectExpr(
+        *[f"l.`{c}`" for c in df.columns],
+        f"CAST(coalesce(r._rk_carry, 0) + l.{_LOCAL} + {int(start)} AS BIGINT) AS `{name}`")

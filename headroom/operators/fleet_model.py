@@ -45,7 +45,7 @@ def build_slots(samples: DataFrame, workers: DataFrame) -> DataFrame:
     )
 
 
-def build_demands(means: DataFrame, workers: DataFrame, row_bound: int | None = None) -> DataFrame:
+def build_demands(means: DataFrame, workers: DataFrame) -> DataFrame:
     """One demand per listed worker, part of the day and process, placed on its home slot.
 
     ``means`` is ``mean_demand`` output (per worker, counter, period, process).
@@ -62,8 +62,7 @@ def build_demands(means: DataFrame, workers: DataFrame, row_bound: int | None =
         f"coalesce(CAST(m_disk / {DISK_BYTES_PER_UNIT!r}D AS BIGINT), 0L) AS disk",
         "4 * worker_id + period_id AS home_slot_id",
     )
-    ranked = rank_within(d, ["pool"], ["home_slot_id", "process"], name="process_id", start=1,
-                         row_bound=row_bound)
+    ranked = rank_within(d, ["pool"], ["home_slot_id", "process"], name="process_id", start=1)
     return ranked.selectExpr(*DEMAND_COLUMNS[:-1], "home_slot_id AS slot_id")
 
 

@@ -114,18 +114,18 @@ def fleet_shortfall(slots: DataFrame, demands: DataFrame) -> DataFrame:
     )
 
 
-def rank_processes(demands: DataFrame, row_bound: int | None = None) -> DataFrame:
+def rank_processes(demands: DataFrame) -> DataFrame:
     """Difficulty cpu*ram*disk; rank 1 = easiest, ascending (difficulty, process_id) per pool."""
     d = demands.selectExpr("pool", "process_id", "cpu * ram * disk AS difficulty")
-    return rank_within(d, ["pool"], ["difficulty", "process_id"], name="rank", start=1,
-                       row_bound=row_bound).select("pool", "process_id", "difficulty", "rank")
+    return rank_within(d, ["pool"], ["difficulty", "process_id"], name="rank", start=1).select(
+        "pool", "process_id", "difficulty", "rank")
 
 
-def rank_slots(slots: DataFrame, row_bound: int | None = None) -> DataFrame:
+def rank_slots(slots: DataFrame) -> DataFrame:
     """Strength cpu*ram*disk; rank by strength ascending, cost descending, slot_id ascending."""
     s = slots.selectExpr("pool", "slot_id", "cpu * ram * disk AS strength", "-cost AS _neg_cost")
-    return rank_within(s, ["pool"], ["strength", "_neg_cost", "slot_id"], name="rank", start=1,
-                       row_bound=row_bound).select("pool", "slot_id", "strength", "rank")
+    return rank_within(s, ["pool"], ["strength", "_neg_cost", "slot_id"], name="rank", start=1).select(
+        "pool", "slot_id", "strength", "rank")
 
 
 def placement_listing(demands: DataFrame) -> DataFrame:

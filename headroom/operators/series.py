@@ -11,8 +11,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headroom.functions.ranking import rank_within
-
 # Look-back flags and their spans, widest first; spans are calendar intervals.
 LOOKBACKS = (
     ("Y", "INTERVAL '1' YEAR"),
@@ -25,6 +23,7 @@ LOOKBACKS = (
 
 SERIES = ["worker", "counter"]
 LOOKBACK_SERIES = ["worker", "counter", "flag"]
+HOUR = [*SERIES, "depth", "day", "hour"]
 
 # Rows per window partition in the bucketed moving average.
 MOVING_AVERAGE_BUCKET = 1 << 20
@@ -72,28 +71,68 @@ def lookback_series(clean: DataFrame, as_of, flags: list[str] | None = None,
     )
 
 
-def index_points(rows: DataFrame, keys: list[str], order: list[str],
-                 row_bound: int | None = None, strategy: str = "auto") -> DataFrame:
-    """Number each series' rows ``x = 0..n-1`` in ``order``; ``y = used``.
+def _numbered_by_hour(clean: DataFrame, as_of, flags: list[str] | None, ids: list[str]) -> DataFrame:
+    """Each sample once, with its place among its series' samples of the same hour.
+
+    ``depth`` counts the look-backs that hold the sample. They nest, so depth
+    only grows with time and a sample of depth d is in the d widest ones.
+    """
+    cuts = [cut for _, cut in lookback_cutoffs(as_of, flags)]
+    depth = " + ".join(f"int(ts > {cut})" for cut in cuts)
+    place = f"row_number() OVER (PARTITION BY {', '.join(HOUR)} ORDER BY {', '.join(['ts', *ids])}) - 1L"
+    return clean.where(f"ts > {cuts[0]}").selectExpr(
+        *SERIES, f"{depth} AS depth", "CAST(ts AS DATE) AS day", "hour(ts) AS hour", *ids, "ts", "used",
+    ).selectExpr("*", f"{place} AS place")
+
+
+def _hour_starts(numbered: DataFrame, as_of, flags: list[str] | None) -> DataFrame:
+    """Per hour: its sums, and its first sample's number in every look-back that holds it.
 
-    Uses ``rank_within``, which spreads a dominant series over many tasks
-    instead of sorting it in one.
+    That number is the count of the series' earlier samples less those too old
+    for the look-back. Running counts go over hours, of which a series has a
+    few thousand a year however many samples it holds.
     """
-    ranked = rank_within(rows, keys, order, name="x", row_bound=row_bound, strategy=strategy)
-    return ranked.withColumnRenamed("used", "y")
+    hours = numbered.groupBy(*HOUR).agg(
+        F.expr("count(1) AS n"), F.expr("sum(place * used) AS place_used"), F.expr("sum(used) AS used"))
+    series = f"PARTITION BY {', '.join(SERIES)}"
+    earlier = f"sum(n) OVER ({series} ORDER BY depth, day, hour) - n"
+    starts = ", ".join(
+        f"named_struct('flag', '{flag}', 'start', {earlier} - sum(IF(depth <= {wider}, n, 0L)) OVER ({series}))"
+        for wider, (flag, _) in enumerate(lookback_cutoffs(as_of, flags)))
+    return hours.selectExpr(*HOUR, "n", "place_used", "used", f"slice(array({starts}), 1, depth) AS starts")
 
 
 def index_series(clean: DataFrame, as_of, flags: list[str] | None = None,
-                 id_cols: list[str] | None = None, row_bound: int | None = None,
-                 strategy: str = "auto") -> DataFrame:
-    """Training points of every look-back series, ordered by (ts, *id_cols).
+                 id_cols: list[str] | None = None) -> DataFrame:
+    """Training points of every look-back series: ``x = 0..n-1`` by (ts, *id_cols), ``y = used``.
 
-    ``row_bound`` (e.g. the sample table's row count) bounds any series' size.
+    Samples are sorted within their hour only, so a series that holds most of
+    the samples is spread over many tasks.
     """
     ids = id_cols or ["sample_id"]
-    rows = lookback_series(clean, as_of, flags, ids)
-    return index_points(rows, LOOKBACK_SERIES, ["ts", *ids], row_bound, strategy).select(
-        *LOOKBACK_SERIES, *ids, "x", "y")
+    numbered = _numbered_by_hour(clean, as_of, flags, ids)
+    starts = _hour_starts(numbered, as_of, flags).select(*HOUR, "starts")
+    same_hour = " AND ".join(f"s.{c} <=> h.{c}" for c in HOUR)
+    return numbered.alias("s").join(starts.alias("h"), F.expr(same_hour)).selectExpr(
+        *[f"s.{c}" for c in [*SERIES, *ids]], "place", "s.used AS y", "inline(starts)",
+    ).selectExpr(*LOOKBACK_SERIES, *ids, "place + start AS x", "y")
+
+
+def lookback_moments(clean: DataFrame, as_of, flags: list[str] | None = None,
+                     id_cols: list[str] | None = None) -> DataFrame:
+    """n, mean(x*x) and mean(x*y) of every look-back series, from hourly sums.
+
+    Equals the moments of ``index_series`` without making its points: each
+    sample is read, shuffled and summed once for all look-backs.
+    """
+    numbered = _numbered_by_hour(clean, as_of, flags, id_cols or ["sample_id"])
+    return (
+        _hour_starts(numbered, as_of, flags)
+        .selectExpr(*SERIES, "n", "place_used", "used", "inline(starts)")
+        .groupBy(*LOOKBACK_SERIES)
+        .agg(F.expr("sum(n) AS n"), F.expr("sum(place_used + start * used) AS xy"))
+        .selectExpr(*LOOKBACK_SERIES, "n", "CAST(n - 1 AS DOUBLE) * CAST(2 * n - 1 AS DOUBLE) / 6 AS a", "xy / n AS b")
+    )
 
 
 def moving_average_series(points: DataFrame, window: int = 3,

@@ -1,8 +1,8 @@
 """Trend fits, extrapolation, forecast rows and threshold verdicts.
 
-Every series is fitted in one grouped aggregate: a fit needs only ``n``,
-``mean(x*x)`` and ``mean(x*y)`` per series (partial aggregation, so a hot
-series costs no single task). Verdicts come from the end points of the
+A fit through the origin needs only the moments of a series: ``n``,
+``mean(x*x)`` and ``mean(x*y)``. They come from ``series.lookback_moments``
+for samples, or from ``series_moments`` for any points. Verdicts come from the end points of the
 forecast line, so they need no expansion of the forecast.
 """
 
@@ -40,29 +40,29 @@ def series_moments(points: DataFrame, keys: list[str] | None = None) -> DataFram
     )
 
 
-def fit_origin_trend(points: DataFrame, algo: str = "ridge", lam: float = DEFAULT_LAMBDA,
+def fit_origin_trend(moments: DataFrame, algo: str = "ridge", lam: float = DEFAULT_LAMBDA,
                      keys: list[str] | None = None) -> DataFrame:
     """Through-origin trend per series: worker, counter, flag, algo, n, slope, intercept 0."""
     check_algorithm(algo)
     keys = keys or LOOKBACK_SERIES
-    return series_moments(points, keys).selectExpr(
+    return moments.selectExpr(
         *keys, f"'{algo}' AS algo", "n", f"{origin_slope_sql(algo, lam=lam)} AS slope", "0D AS intercept")
 
 
-def fit_all_origin_trends(points: DataFrame, lam: float = DEFAULT_LAMBDA,
+def fit_all_origin_trends(moments: DataFrame, lam: float = DEFAULT_LAMBDA,
                           keys: list[str] | None = None) -> DataFrame:
-    """Linear, ridge and lasso models from one aggregate (long: one row per algo)."""
+    """Linear, ridge and lasso models from the same moments (long: one row per algo)."""
     keys = keys or LOOKBACK_SERIES
     models = "array(" + ", ".join(
         f"named_struct('algo', '{a}', 'slope', {origin_slope_sql(a, lam=lam)})" for a in ALGORITHMS) + ")"
-    return series_moments(points, keys).selectExpr(*keys, "n", f"inline({models})").selectExpr(
+    return moments.selectExpr(*keys, "n", f"inline({models})").selectExpr(
         *keys, "algo", "n", "slope", "0D AS intercept")
 
 
-def fit_trend_gd(points: DataFrame, resolved: DataFrame, lam: float = DEFAULT_LAMBDA,
+def fit_trend_gd(moments: DataFrame, resolved: DataFrame, lam: float = DEFAULT_LAMBDA,
                  steps: int = 100) -> DataFrame:
     """Fixed-step descent fits for all three algorithms, step size per series."""
-    m = series_moments(points).join(
+    m = moments.join(
         resolved.select("worker", "counter", "step_size"), ["worker", "counter"], "left")
     models = "array(" + ", ".join(
         f"named_struct('algo', '{a}', 'slope', {gd_slope_sql(a, lam=lam, steps=steps)})"

@@ -30,11 +30,10 @@ def _edits_of(edits: DataFrame, action: str, pools: DataFrame) -> DataFrame:
         .drop("problem_file").join(pools, "pool", "left_semi")
 
 
-def add_slots(slots: DataFrame, edits: DataFrame, pools: DataFrame,
-              row_bound: int | None = None) -> DataFrame:
+def add_slots(slots: DataFrame, edits: DataFrame, pools: DataFrame) -> DataFrame:
     """Slots after the queued ``add_computer`` edits, new ids continuing from the pool's max."""
     adds = _edits_of(edits, "add_computer", pools)
-    ranked = rank_within(adds, ["pool"], ["edited_at", "edit_id"], name="_k", start=1, row_bound=row_bound)
+    ranked = rank_within(adds, ["pool"], ["edited_at", "edit_id"], name="_k", start=1)
     top = slots.groupBy("pool").agg(F.expr("max(slot_id) AS _top"))
     d = SLOT_DEFAULTS
     new = ranked.join(top, "pool", "left").selectExpr(
@@ -58,11 +57,10 @@ def remove_slots(slots: DataFrame, demands: DataFrame, edits: DataFrame,
     return d, kept
 
 
-def add_processes(demands: DataFrame, edits: DataFrame, pools: DataFrame,
-                  row_bound: int | None = None) -> DataFrame:
+def add_processes(demands: DataFrame, edits: DataFrame, pools: DataFrame) -> DataFrame:
     """Demands after ``add_process`` edits: new, unplaced, ids continuing from the pool's max."""
     adds = _edits_of(edits, "add_process", pools)
-    ranked = rank_within(adds, ["pool"], ["edited_at", "edit_id"], name="_k", start=1, row_bound=row_bound)
+    ranked = rank_within(adds, ["pool"], ["edited_at", "edit_id"], name="_k", start=1)
     top = demands.groupBy("pool").agg(F.expr("max(process_id) AS _top"))
     d = DEMAND_DEFAULTS
     new = ranked.join(top, "pool", "left").selectExpr(

@@ -26,18 +26,17 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return smp.clean_counter_samples(read_table(spark, data_dir, "counter_samples"))
 
 
-def _bound(spark: SparkSession, data_dir: str, table: str = "counter_samples") -> int:
-    """Row count of a source table: an upper bound on any series drawn from it."""
-    return read_table(spark, data_dir, table).count()
-
-
 def _resolved(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
     clean = clean if clean is not None else _clean(spark, data_dir)
     return smp.counter_settings_resolved(clean, read_table(spark, data_dir, "counter_settings"))
 
 
 def _points(spark, data_dir, as_of=RUN_TIME):
-    return ser.index_series(_clean(spark, data_dir), as_of, row_bound=_bound(spark, data_dir))
+    return ser.index_series(_clean(spark, data_dir), as_of)
+
+
+def _moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ser.lookback_moments(_clean(spark, data_dir), RUN_TIME)
 
 
 def clean_counter_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,20 +68,20 @@ def moving_average_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.fit_origin_trend(_points(spark, data_dir), "linear")
+    return _models(spark, data_dir, "linear")
 
 
 def fit_ridge_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.fit_origin_trend(_points(spark, data_dir), "ridge")
+    return _models(spark, data_dir, "ridge")
 
 
 def fit_lasso_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.fit_origin_trend(_points(spark, data_dir), "lasso")
+    return _models(spark, data_dir, "lasso")
 
 
 def fit_trend_gd(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = _points(spark, data_dir)
-    return tr.fit_trend_gd(points, _settings_for(spark, data_dir, points))
+    moments = _moments(spark, data_dir)
+    return tr.fit_trend_gd(moments, _settings_for(spark, data_dir, moments))
 
 
 def fit_trend_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,22 +89,20 @@ def fit_trend_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_error_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = _points(spark, data_dir)
-    return tr.fit_error_rmse(points, tr.fit_all_origin_trends(points))
+    return tr.fit_error_rmse(_points(spark, data_dir), tr.fit_all_origin_trends(_moments(spark, data_dir)))
 
 
 def compare_trend_algorithms(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = _points(spark, data_dir)
-    models = tr.fit_all_origin_trends(points)
-    return tr.compare_trend_algorithms(models, tr.fit_error_rmse(points, models))
+    models = tr.fit_all_origin_trends(_moments(spark, data_dir))
+    return tr.compare_trend_algorithms(models, tr.fit_error_rmse(_points(spark, data_dir), models))
 
 
 def extrapolate_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.extrapolate_series(tr.fit_origin_trend(_points(spark, data_dir), DEFAULT_ALGORITHM))
+    return tr.extrapolate_series(_models(spark, data_dir))
 
 
 def _models(spark: SparkSession, data_dir: str, algo: str = DEFAULT_ALGORITHM) -> DataFrame:
-    return tr.fit_origin_trend(_points(spark, data_dir), algo)
+    return tr.fit_origin_trend(_moments(spark, data_dir), algo)
 
 
 def _settings_for(spark: SparkSession, data_dir: str, models: DataFrame) -> DataFrame:
@@ -139,17 +136,19 @@ def threshold_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast(clean: DataFrame, settings: DataFrame, as_of, algo: str = DEFAULT_ALGORITHM,
              interval_seconds: int = 1, smooth_window: int | None = None,
-             id_cols: list[str] | None = None, row_bound: int | None = None) -> DataFrame:
+             id_cols: list[str] | None = None) -> DataFrame:
     """Forecast rows of every series and look-back, with the series' verdict.
 
     ``smooth_window`` fits the trend on moving-average points instead of the
     raw points; ``id_cols`` identify a sample (default ``sample_id``).
     """
     tr.check_algorithm(algo)
-    points = ser.index_series(clean, as_of, id_cols=id_cols, row_bound=row_bound)
     if smooth_window:
-        points = ser.moving_average_series(points, window=smooth_window)
-    models = tr.fit_origin_trend(points, algo)
+        points = ser.index_series(clean, as_of, id_cols=id_cols)
+        moments = tr.series_moments(ser.moving_average_series(points, window=smooth_window))
+    else:
+        moments = ser.lookback_moments(clean, as_of, id_cols=id_cols)
+    models = tr.fit_origin_trend(moments, algo)
     return tr.forecast_from_models(models, settings, as_of, interval_seconds)
 
 
@@ -157,12 +156,12 @@ def forecast_fleet(spark: SparkSession, data_dir: str, algo: str = DEFAULT_ALGOR
                    as_of: str = RUN_TIME) -> DataFrame:
     raw = read_table(spark, data_dir, "counter_samples")
     return forecast(smp.clean_counter_samples(raw), read_table(spark, data_dir, "counter_settings"),
-                    as_of, algo, row_bound=_bound(spark, data_dir))
+                    as_of, algo)
 
 
 def forecast_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(_clean(spark, data_dir), read_table(spark, data_dir, "counter_settings"),
-                    RUN_TIME, DEFAULT_ALGORITHM, smooth_window=3, row_bound=_bound(spark, data_dir))
+                    RUN_TIME, DEFAULT_ALGORITHM, smooth_window=3)
 
 
 def run_forecast_job(spark: SparkSession, samples: DataFrame, settings: DataFrame, out_dir: str,
@@ -181,7 +180,7 @@ def run_forecast_job(spark: SparkSession, samples: DataFrame, settings: DataFram
     writers.write_samples(clean, os.path.join(out_dir, "samples"))
     stored = spark.read.parquet(os.path.join(out_dir, "samples"))
     resolved = smp.counter_settings_resolved(stored, settings)
-    models = tr.fit_origin_trend(ser.index_series(stored, as_of), algo)
+    models = tr.fit_origin_trend(ser.lookback_moments(stored, as_of), algo)
     verdicts = tr.threshold_crossed(models, resolved)
     rows = tr.forecast_rows(tr.extrapolate_series(models), resolved, as_of, interval_seconds).join(
         verdicts.select(*ser.LOOKBACK_SERIES, "crossed"), ser.LOOKBACK_SERIES, "left")

@@ -27,9 +27,8 @@ def load_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_workers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed worker inventory; its row count bounds the id numbering."""
-    raw = read_table(spark, data_dir, "fleet_workers")
-    return _ingest_workers(raw, row_bound=raw.count())
+    """The typed worker inventory."""
+    return _ingest_workers(read_table(spark, data_dir, "fleet_workers"))
 
 
 def ingest_cpu_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +59,8 @@ def log_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_from_logs(spark: SparkSession, data_dir: str, as_of: str = RUN_TIME) -> DataFrame:
     samples = cl.parse_counter_logs(load_log_lines(spark, data_dir))
-    bound = read_table(spark, data_dir, "log_lines").count()
     return forecast(samples, read_table(spark, data_dir, "counter_settings"), as_of,
-                    DEFAULT_ALGORITHM, id_cols=LOG_KEYS, row_bound=bound)
+                    DEFAULT_ALGORITHM, id_cols=LOG_KEYS)
 
 
 def attribution_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +83,7 @@ def run_forecast_from_logs_job(spark: SparkSession, lines: DataFrame, settings:
     tr.check_algorithm(algo)
     stored = run_log_ingest_job(spark, lines, out_dir)
     resolved = smp.counter_settings_resolved(stored, settings)
-    models = tr.fit_origin_trend(ser.index_series(stored, as_of, id_cols=LOG_KEYS), algo)
+    models = tr.fit_origin_trend(ser.lookback_moments(stored, as_of, id_cols=LOG_KEYS), algo)
     verdicts = tr.threshold_crossed(models, resolved)
     rows = tr.forecast_rows(tr.extrapolate_series(models), resolved, as_of).join(
         verdicts.select(*ser.LOOKBACK_SERIES, "crossed"), ser.LOOKBACK_SERIES, "left")

@@ -14,33 +14,32 @@ def _inputs(spark: SparkSession, data_dir: str):
     problems = read_table(spark, data_dir, "placement_problems")
     edits = read_table(spark, data_dir, "fleet_edits")
     pools = problems.selectExpr("problem_file AS pool").distinct()
-    bound = read_table(spark, data_dir, "fleet_edits").count()
-    return pr.problem_slots(problems), pr.problem_demands(problems), edits, pools, bound
+    return pr.problem_slots(problems), pr.problem_demands(problems), edits, pools
 
 
 def add_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    slots, _, edits, pools, bound = _inputs(spark, data_dir)
-    return wi.add_slots(slots, edits, pools, row_bound=bound)
+    slots, _, edits, pools = _inputs(spark, data_dir)
+    return wi.add_slots(slots, edits, pools)
 
 
 def remove_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    slots, demands, edits, pools, _ = _inputs(spark, data_dir)
+    slots, demands, edits, pools = _inputs(spark, data_dir)
     return wi.remove_slots(slots, demands, edits, pools)[0]
 
 
 def add_processes(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, demands, edits, pools, bound = _inputs(spark, data_dir)
-    return wi.add_processes(demands, edits, pools, row_bound=bound)
+    _, demands, edits, pools = _inputs(spark, data_dir)
+    return wi.add_processes(demands, edits, pools)
 
 
 def remove_processes(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, demands, edits, pools, _ = _inputs(spark, data_dir)
+    _, demands, edits, pools = _inputs(spark, data_dir)
     return wi.remove_processes(demands, edits, pools)
 
 
 def apply_fleet_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every problem after its edits in order: counts and score of the edited state."""
-    slots, demands, edits, pools, _ = _inputs(spark, data_dir)
+    slots, demands, edits, pools = _inputs(spark, data_dir)
     new_slots, new_demands, counts = wi.apply_edits(slots, demands, edits, pools)
     score = pl.score_placement(new_slots, new_demands)
     sizes = new_slots.groupBy("pool").agg(pl.F.expr("count(1) AS slots"))

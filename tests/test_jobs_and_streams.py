@@ -156,7 +156,7 @@ def test_alert_stream_with_late_rows_restart_and_replay(spark):
     after = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "moments")).drop("through").collect())
     assert before == after
     clean = smp.clean_counter_samples(spark.createDataFrame(rows + [late], SAMPLES))
-    models = tr.fit_origin_trend(ser.index_series(clean, as_of))
+    models = tr.fit_origin_trend(ser.lookback_moments(clean, as_of))
     want = {(r.worker, r.flag): r for r in tr.threshold_crossed(
         models, smp.counter_settings_resolved(models, settings(spark))).collect()}
     got = {(r.worker, r.flag): r for r in spark.read.parquet(os.path.join(out, "verdicts")).collect()}

@@ -1,4 +1,4 @@
-"""Look-back windows, point indexing, smoothing and the ranking strategies."""
+"""Look-back windows, point indexing, smoothing, fits and ranking."""
 
 import datetime as dt
 
@@ -6,6 +6,7 @@ import pytest
 
 from headroom.functions.ranking import rank_within
 from headroom.operators import series as ser
+from headroom.operators import trends as tr
 
 
 def test_moving_average_full_windows_only(spark):
@@ -42,13 +43,42 @@ def test_lookback_cutoff_is_strict(spark):
 
 
 @pytest.mark.parametrize("keys", [["g"], []])
-def test_distributed_rank_equals_window(spark, keys):
+def test_spread_ranks_equal_a_plain_sort(spark, keys):
     # One dominant group, several small ones, ties in time broken by id.
     rows = [("hot", i // 3, i) for i in range(3000)] + [(f"g{k}", i, 10_000 + 100 * k + i)
                                                         for k in range(20) for i in range(7)]
     df = spark.createDataFrame(rows, "g string, t long, id long")
-    a = rank_within(df, keys, ["t", "id"], name="r", strategy="window", start=1)
-    b = rank_within(df, keys, ["t", "id"], name="r", strategy="distributed", start=1, partitions=7)
-    got = sorted((r.id, r.r) for r in b.collect())
-    want = sorted((r.id, r.r) for r in a.collect())
+    got = {r.id: r.r for r in rank_within(df, keys, ["t", "id"], name="r", start=1, partitions=7).collect()}
+    want, seen = {}, {}
+    for g, _, i in sorted(rows, key=lambda r: (r[1], r[2])):
+        group = g if keys else None
+        want[i] = seen[group] = seen.get(group, 0) + 1
     assert got == want
+
+
+def test_points_and_moments_equal_a_plain_row_number(spark):
+    # One worker holds nearly all samples, ten to a moment, across every cutoff.
+    as_of = dt.datetime(2026, 2, 1, 0, 30)
+    rows = [(i, "hot", "CPU", as_of - dt.timedelta(hours=3 * (i // 10)), float(i * 37 % 101)) for i in range(4000)]
+    rows += [(9000 + i, "w2", "RAM", as_of - dt.timedelta(days=i), 1e12 + i) for i in range(40)]
+    clean = spark.createDataFrame(rows, "sample_id long, worker string, counter string, ts timestamp_ntz, used double")
+    points = ser.lookback_series(clean, as_of).selectExpr(
+        *ser.LOOKBACK_SERIES, "sample_id", "used AS y",
+        "row_number() OVER (PARTITION BY worker, counter, flag ORDER BY ts, sample_id) - 1L AS x")
+    want = {(r.worker, r.flag, r.sample_id): (r.x, r.y) for r in points.collect()}
+    got = {(r.worker, r.flag, r.sample_id): (r.x, r.y) for r in ser.index_series(clean, as_of).collect()}
+    assert got == want
+    sums = {(r.worker, r.flag): r for r in tr.series_moments(points).collect()}
+    moments = ser.lookback_moments(clean, as_of).collect()
+    assert {(r.worker, r.flag) for r in moments} == sums.keys()
+    for r in moments:
+        w = sums[r.worker, r.flag]
+        assert r.n == w.n and r.a == pytest.approx(w.a, rel=1e-12) and r.b == pytest.approx(w.b, rel=1e-12)
+
+
+@pytest.mark.parametrize("algo, slope", [("linear", 16.0), ("ridge", 0.516129), ("lasso", 0.0)])
+def test_fits_worked_by_hand(spark, algo, slope):
+    points = spark.createDataFrame([("w", "CPU", "Y", x, y) for x, y in enumerate((10.0, 20.0, 30.0))],
+                                   "worker string, counter string, flag string, x long, y double")
+    model = tr.fit_origin_trend(tr.series_moments(points), algo).first()
+    assert model.slope == pytest.approx(slope, abs=1e-6)
