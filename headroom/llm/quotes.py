@@ -54,17 +54,20 @@ def conversation_depths(links: DataFrame) -> DataFrame:
     """(message_id, conversation_id, depth) for every reply.
 
     Each round doubles how far up a reply has looked, so a chain of n replies
-    takes about log2(n) rounds.
+    takes about log2(n) rounds. Replies that have reached their conversation's
+    first message take no part in further rounds but as steps for others.
     """
-    above = written(links.selectExpr("message_id", "reply_to AS up", "1L AS depth"), "reply-chains")
+    climbing = links.selectExpr("message_id", "reply_to AS up", "1L AS depth", "false AS arrived")
+    arrived = climbing.where("arrived")
     while True:
-        further = above.selectExpr("message_id AS up", "up AS top", "depth AS more")
-        raised = above.join(further, "up", "left").selectExpr(
-            "message_id", "coalesce(top, up) AS up", "depth + coalesce(more, 0L) AS depth", "top IS NOT NULL AS moved")
-        raised = written(raised, "reply-chains")
-        above = raised.drop("moved")
-        if not raised.where("moved").take(1):
-            return above.withColumnRenamed("up", "conversation_id")
+        steps = arrived.unionByName(climbing).selectExpr(
+            "message_id AS up", "up AS top", "depth AS more", "arrived AS at_top")
+        raised = written(climbing.join(steps, "up", "left").selectExpr(
+            "message_id", "coalesce(top, up) AS up", "depth + coalesce(more, 0L) AS depth",
+            "coalesce(at_top, true) AS arrived"), "reply-chains")
+        arrived, climbing = arrived.unionByName(raised.where("arrived")), raised.where("NOT arrived")
+        if climbing.isEmpty():
+            return arrived.selectExpr("message_id", "up AS conversation_id", "depth")
 
 
 def conversations(messages: DataFrame) -> DataFrame:
