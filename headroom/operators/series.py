@@ -85,15 +85,27 @@ def _numbered_by_hour(clean: DataFrame, as_of, flags: list[str] | None, ids: lis
     ).selectExpr("*", f"{place} AS place")
 
 
-def _hour_starts(numbered: DataFrame, as_of, flags: list[str] | None) -> DataFrame:
+def _hour_sums(numbered: DataFrame) -> DataFrame:
+    return numbered.groupBy(*HOUR).agg(
+        F.expr("count(1) AS n"), F.expr("sum(place * used) AS place_used"), F.expr("sum(used) AS used"))
+
+
+def hour_sums(clean: DataFrame, as_of, flags: list[str] | None = None, id_cols: list[str] | None = None) -> DataFrame:
+    """What an hour of a series adds to the moments of its look-backs.
+
+    An hour's sums depend on its own samples only, so a late sample changes
+    one row of them.
+    """
+    return _hour_sums(_numbered_by_hour(clean, as_of, flags, id_cols or ["sample_id"]))
+
+
+def _hour_starts(hours: DataFrame, as_of, flags: list[str] | None) -> DataFrame:
     """Per hour: its sums, and its first sample's number in every look-back that holds it.
 
     That number is the count of the series' earlier samples less those too old
     for the look-back. Running counts go over hours, of which a series has a
     few thousand a year however many samples it holds.
     """
-    hours = numbered.groupBy(*HOUR).agg(
-        F.expr("count(1) AS n"), F.expr("sum(place * used) AS place_used"), F.expr("sum(used) AS used"))
     series = f"PARTITION BY {', '.join(SERIES)}"
     earlier = f"sum(n) OVER ({series} ORDER BY depth, day, hour) - n"
     starts = ", ".join(
@@ -111,7 +123,7 @@ def index_series(clean: DataFrame, as_of, flags: list[str] | None = None,
     """
     ids = id_cols or ["sample_id"]
     numbered = _numbered_by_hour(clean, as_of, flags, ids)
-    starts = _hour_starts(numbered, as_of, flags).select(*HOUR, "starts")
+    starts = _hour_starts(_hour_sums(numbered), as_of, flags).select(*HOUR, "starts")
     same_hour = " AND ".join(f"s.{c} <=> h.{c}" for c in HOUR)
     return numbered.alias("s").join(starts.alias("h"), F.expr(same_hour)).selectExpr(
         *[f"s.{c}" for c in [*SERIES, *ids]], "place", "s.used AS y", "inline(starts)",
@@ -125,9 +137,13 @@ def lookback_moments(clean: DataFrame, as_of, flags: list[str] | None = None,
     Equals the moments of ``index_series`` without making its points: each
     sample is read, shuffled and summed once for all look-backs.
     """
-    numbered = _numbered_by_hour(clean, as_of, flags, id_cols or ["sample_id"])
+    return moments_from_hours(hour_sums(clean, as_of, flags, id_cols), as_of, flags)
+
+
+def moments_from_hours(hours: DataFrame, as_of, flags: list[str] | None = None) -> DataFrame:
+    """The moments of ``lookback_moments`` from the rows of ``hour_sums``."""
     return (
-        _hour_starts(numbered, as_of, flags)
+        _hour_starts(hours, as_of, flags)
         .selectExpr(*SERIES, "n", "place_used", "used", "inline(starts)")
         .groupBy(*LOOKBACK_SERIES)
         .agg(F.expr("sum(n) AS n"), F.expr("sum(place_used + start * used) AS xy"))

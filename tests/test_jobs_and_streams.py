@@ -1,7 +1,9 @@
 """Whole jobs with their outputs, and streams across restarts, on small inputs."""
 
 import datetime as dt
+import glob
 import os
+import shutil
 import subprocess
 import sys
 import tempfile
@@ -10,6 +12,7 @@ from datasets import data_dir
 from pyspark.sql import functions as F
 
 import headroom
+from headroom.operators import attribution
 from headroom.operators import samples as smp
 from headroom.operators import trends
 from headroom.plans import attribution as pa
@@ -149,12 +152,12 @@ def test_alert_stream_with_late_rows_restart_and_replay(spark):
     late = (900, "w1", "CPU", dt.datetime(2026, 1, 19, 12), 100.0, 99.0, 1.0, dt.datetime(2026, 1, 30))
     _land(spark, rows[18:] + [late], landing, "f2")
     jobs.stream_threshold_alerts(spark, landing + "/*", settings(spark), out, ckpt, as_of).awaitTermination()
-    # folding the same staged batch again changes nothing
-    stage = os.path.join(out, "staging", "batch=1")
-    before = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "moments")).drop("through").collect())
-    jobs.update_moments(spark, out, stage, 1, as_of)
-    after = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "moments")).drop("through").collect())
-    assert before == after
+    # a batch that stopped half-way, with a day's sums lost, and runs again
+    os.rename(os.path.join(out, "hours", "day=2026-01-19"), os.path.join(work, "lost"))
+    again = spark.createDataFrame(rows[18:] + [late], SAMPLES)
+    jobs.ingest_counter_batch(again, out)
+    jobs.update_hours(again, out, as_of)
+    jobs.write_verdicts(spark, out, settings(spark), as_of)
     clean = smp.clean_counter_samples(spark.createDataFrame(rows + [late], SAMPLES))
     models = tr.fit_origin_trend(ser.lookback_moments(clean, as_of))
     want = {(r.worker, r.flag): r for r in tr.threshold_crossed(
@@ -166,6 +169,47 @@ def test_alert_stream_with_late_rows_restart_and_replay(spark):
         assert abs(got[k].max_prediction - w.max_prediction) <= 1e-12 * abs(w.max_prediction)
 
 
+def test_overload_stream_stopped_between_buckets(spark, tmp_path):
+    out, start = str(tmp_path / "out"), dt.datetime(2026, 1, 5, 12)
+    rows = [(100 * w + i, f"w{w}", "RAM", start + dt.timedelta(minutes=(7 * i) % 20), 100.0 + i, [("a", 55.0 + i)])
+            for w in range(6) for i in range(12)]
+    schema = jobs.PROCESS_SAMPLE_SCHEMA
+    first, second = (spark.createDataFrame(part, schema) for part in (rows[::2], rows[1::2] + rows[:4]))
+    jobs.process_batch(first, out, "s-0")
+    shutil.copytree(os.path.join(out, "groups"), tmp_path / "before")
+    jobs.process_batch(second, out, "s-1")
+    # two buckets stay as they were before the second batch, and one is gone
+    old, older, gone = sorted(glob.glob(os.path.join(out, "groups", "bucket=*")))[:3]
+    for n, folder in enumerate((old, older, gone)):
+        os.rename(folder, tmp_path / f"moved-{n}")
+    for folder in (old, older):
+        shutil.copytree(tmp_path / "before" / os.path.basename(folder), folder)
+    jobs.process_batch(second, out, "s-1")
+    # a new checkpoint counts its batches from the start again
+    late = spark.createDataFrame([(999, "w1", "RAM", start - dt.timedelta(minutes=1), 50.0, [("a", 31.0)])], schema)
+    jobs.process_batch(late, out, "t-0")
+    want = attribution.overload_rate(attribution.sample_load(spark.createDataFrame(rows, schema).union(late)))
+    got = spark.read.parquet(os.path.join(out, "overload_rate")).select(*want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_log_files_split_over_tasks_keep_their_line_numbers(spark, tmp_path):
+    from headroom.sources.counter_logs import read_log_lines
+
+    texts = {"a": [f"line {i}" for i in range(3000)], "b": ["", "x\ry", "", "z"]}
+    (tmp_path / "a").write_bytes("\r\n".join(texts["a"]).encode())
+    (tmp_path / "b").write_bytes("\n".join([*texts["b"], ""]).encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = read_log_lines(spark, [str(tmp_path / name) for name in texts]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    for name, want in texts.items():
+        got = sorted((r.line_no, r.line) for r in lines if r.file_name.endswith("/" + name))
+        assert got == list(enumerate(want, 1))
+
+
 def test_rerun_leaves_nothing_of_what_is_gone(spark, tmp_path):
     cpu = spark.createDataFrame(counter_rows(), SAMPLES)
     both = cpu.union(cpu.selectExpr("sample_id + 100", "worker", "'RAM'", "ts", "total", "used", "available", "received_at"))
