@@ -8,9 +8,10 @@ compared with that line word by word, and goes if the edit distance holds. Only
 lines that share their first or their last half with another can be a word
 apart, so the others emit no variants.
 
-Lines of fewer than ``MIN_WORDS`` words are common phrases and always stay: one
-word in five is the least similarity that counts as a near-duplicate. "Earliest"
-means the smallest (doc_id, line number).
+Lines of fewer than ``MIN_WORDS`` words are duplicates only when all their words
+are equal: one word in five is the least similarity that counts as a
+near-duplicate. Blank lines always stay. "Earliest" means the smallest (doc_id,
+line number).
 
 Defined results: null and empty texts stay as they are; rows that repeat a
 doc_id count as one document; documents keep their other columns.
@@ -39,11 +40,12 @@ HALVES = "array_distinct(array({}))".format(", ".join(
 
 
 def keyed_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, line_no, h1, h2, halves): hashes of each line and of its two halves."""
+    """(doc_id, line_no, h1, h2, halves): hashes of each line's words and, from ``min_words`` words on, of its halves."""
     return (docs.selectExpr("CAST(doc_id AS long) AS doc_id", LINES)
             .selectExpr("doc_id", "line_no", f"{PLAIN} AS plain").selectExpr("*", f"{WORDS} AS words")
-            .selectExpr("*", "size(words) AS n").where(F.col("n") >= min_words)
-            .selectExpr("doc_id", "line_no", "xxhash64(plain) AS h1", "hash(plain) AS h2", f"{HALVES} AS halves"))
+            .selectExpr("*", "size(words) AS n").where("n > 0")
+            .selectExpr("doc_id", "line_no", "xxhash64(words) AS h1", "hash(words) AS h2",
+                        f"IF(n >= {int(min_words)}, {HALVES}, NULL) AS halves"))
 
 
 def sharing_halves(distinct: DataFrame) -> DataFrame:

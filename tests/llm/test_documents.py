@@ -135,14 +135,21 @@ def test_line_dedup_keeps_the_earliest(docs):
         for line in (text or "").split("\n"):
             words = lowered(line).replace("\t", " ").split(" ")
             words = [w for w in words if w]
-            if len(words) < lines.MIN_WORDS or not any(within_one_edit(words, s) for s in seen):
+            long = len(words) >= lines.MIN_WORDS
+            if not words or not any(words == s or long and len(s) >= lines.MIN_WORDS and within_one_edit(words, s) for s in seen):
                 kept.append(line)
-            if len(words) >= lines.MIN_WORDS:
-                seen.append(words)
+            seen.append(words)
         assert got[doc_id].text == (None if text is None else "\n".join(kept))
         assert got[doc_id].gone == 7
 
 
+def test_short_lines_go_only_when_equal(spark):
+    texts = ["Read more\n\none two three four", "read  more\n\none two three five\nRead", "Read more"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_dropped) for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("\none two three five\nRead", 1), 2: ("", 1)}
+
+
 def test_scores_are_log_probabilities(docs):
     rows = {r.doc_id: r for r in scoring.score_texts(docs, docs.doc_id % 3 != 0, prior=5.0).collect()}
     texts = {d: [w for w in lowered(t).replace("\n", " ").split(" ") if w] + [None] for d, t, *_ in documents()}
