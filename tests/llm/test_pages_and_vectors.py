@@ -77,3 +77,14 @@ def test_replies_find_what_they_quote(spark):
         1: (1, None, 0, mails[0][2]), 2: (2, None, 0, mails[1][2]), 3: (1, 1, 1, "Two metres."), 4: (1, 3, 2, "Thanks!"),
         5: (2, 2, 1, "Yes."), 6: (6, None, 0, "Hm."), 7: (7, None, 0, "")}
     assert len(found) == 7
+
+
+def test_replies_to_copied_messages_stay_in_their_conversation(spark):
+    """Made-up mails: equal conversations in a row, then equal answers to different questions."""
+    mails = [m for i in range(0, 80, 2) for m in ((i, "Hello"), (i + 1, "> Hello\nHi"))]
+    links = {i: i - 1 if i % 2 else None for i in range(80)}
+    mails += [(100, "Is it open?"), (101, "> Is it open?\nYes.\nBye."), (102, "Is it far?"), (103, "> Is it far?\nYes.\nBye."),
+              (104, ">> Is it open?\n> Yes.\n> Bye.\nGood."), (105, ">> Is it open?\n> Yes.\nFine.")]
+    links |= {100: None, 101: 100, 102: None, 103: 102, 104: 101, 105: 101}
+    table = spark.createDataFrame([(i, "user", t) for i, t in mails], "message_id long, role string, text string")
+    assert {r.message_id: r.reply_to for r in quotes.conversations(table).collect()} == links
