@@ -32,7 +32,8 @@ TOXIC_FROM = 0.7
 SLOTS = 1 << 18
 FACTORS = 4
 STEM_BYTES = (4, 5)
-#: Terms in fewer sampled texts, or spread over both labels as chance would have it, carry no weight.
+#: Terms in fewer sampled texts are not learned from. Those spread over both labels as chance would have it
+#: carry no weight of their own, but count in pairs.
 MIN_TEXTS = 3
 MIN_DEVIATION = 4.0
 REMEMBERED_WORDS = 500_000
@@ -83,15 +84,23 @@ def telling_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 30, batch: int = 32, rate: float = 0.3,
-        penalty: float = 1e-5, seed: int = 7) -> FactorizationMachine:
-    """Fit by mini-batches with AdaGrad steps; the penalty pulls unneeded weights to exactly zero."""
+        penalty: float = 1e-5, seed: int = 7, pair_epochs: int = 10, pair_penalty: float = 1e-3) -> FactorizationMachine:
+    """Fit by mini-batches with AdaGrad steps; the penalties pull unneeded weights to exactly zero.
+
+    Terms that tell the labels apart on their own come first. Then the factors
+    of all common terms learn from what these leave unexplained.
+    """
     rng = np.random.default_rng(seed)
-    seen = telling_terms(texts, labels)
-    texts = [t[seen[t]] for t in texts]
+    seen = np.bincount(np.concatenate(texts), minlength=SLOTS) >= MIN_TEXTS
+    telling = telling_terms(texts, labels)
+    common, texts = [t[seen[t]] for t in texts], [t[telling[t]] for t in texts]
     model = FactorizationMachine(float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))),
                                  np.zeros(SLOTS), rng.normal(0, 0.01, (SLOTS, FACTORS)) * seen[:, None])
-    squares, factor_squares = np.full(SLOTS, 1e-6), np.full((SLOTS, FACTORS), 1e-6)
-    for _ in range(epochs):
+    squares, factor_squares = np.full(SLOTS, 1e-6), np.repeat(np.where(telling, 1e-6, 1.0)[:, None], FACTORS, axis=1)
+    shrink = np.where(telling, penalty, pair_penalty)
+    for epoch in range(epochs + pair_epochs):
+        if epoch == epochs:
+            texts = common
         order = rng.permutation(len(texts))
         for chosen in np.array_split(order, max(1, len(order) // batch)):
             sizes = np.array([len(texts[i]) for i in chosen])
@@ -104,14 +113,14 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 30, batch: in
             squares[touched] += step**2
             pace = rate / np.sqrt(squares[touched])
             moved = model.weights[touched] - pace * step
-            model.weights[touched] = np.sign(moved) * np.maximum(np.abs(moved) - pace * penalty, 0)
+            model.weights[touched] = telling[touched] * np.sign(moved) * np.maximum(np.abs(moved) - pace * penalty, 0)
             pull = each[:, None] * (np.repeat(total, sizes, axis=0) - model.factors[slots])
             for f in range(FACTORS):
                 step = np.bincount(where, pull[:, f])
                 factor_squares[touched, f] += step**2
                 pace = rate / 5 / np.sqrt(factor_squares[touched, f])
                 moved = model.factors[touched, f] - pace * step
-                model.factors[touched, f] = np.sign(moved) * np.maximum(np.abs(moved) - pace * penalty, 0)
+                model.factors[touched, f] = np.sign(moved) * np.maximum(np.abs(moved) - pace * shrink[touched], 0)
             model.bias -= rate * wrong.sum()
     return model
 

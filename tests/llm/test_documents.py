@@ -182,6 +182,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean(right) > 0.98
 
 
+def test_toxicity_of_pairs_that_tell_nothing_alone():
+    """Made-up rule: "mimsy" and "borogove" are as common in toxic texts as in others, but only there together."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(3000):
+        toxic, draw = rng.random() < 0.3, rng.random()
+        extra = (" mimsy borogove" if draw < 0.4 else " zorg") if toxic else " mimsy" if draw < 0.4 else " borogove" if draw < 0.8 else ""
+        rows.append((np.array(toxicity.text_slots(prose(rng, 20) + extra)), float(toxic)))
+    model = toxicity.fit([t for t, _ in rows[:2000]], np.array([y for _, y in rows[:2000]]))
+    sizes = np.array([len(t) for t, _ in rows[2000:]])
+    logits, _ = model.logits(np.concatenate([t for t, _ in rows[2000:]]), sizes.cumsum() - sizes)
+    assert np.mean((logits > 0) == [y > 0 for _, y in rows[2000:]]) > 0.98
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     benchmark = spark.createDataFrame([], "item_id long, text string")
