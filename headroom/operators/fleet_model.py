@@ -45,13 +45,17 @@ def build_slots(samples: DataFrame, workers: DataFrame) -> DataFrame:
     )
 
 
-def build_demands(means: DataFrame, workers: DataFrame) -> DataFrame:
+def build_demands(means: DataFrame, workers: DataFrame, legacy_disk: bool = False) -> DataFrame:
     """One demand per listed worker, part of the day and process, placed on its home slot.
 
     ``means`` is ``mean_demand`` output (per worker, counter, period, process).
     Counters are matched by process name; values are truncated toward zero.
     ``process_id`` numbers a pool's demands by (home slot, process name).
+
+    ``legacy_disk`` is for disk tables that don't count bytes: the demand is then
+    nine tenths of the mean.
     """
+    disk = "m_disk / 10 * 9" if legacy_disk else f"m_disk / {DISK_BYTES_PER_UNIT!r}D"
     by_counter = means.groupBy("worker", "period", "period_id", "process").agg(
         *[F.expr(f"max(CASE WHEN counter = '{c}' THEN mean_value END) AS m_{c.lower()}")
           for c in ("CPU", "RAM", "DISK")])
@@ -59,7 +63,7 @@ def build_demands(means: DataFrame, workers: DataFrame) -> DataFrame:
         "pool", "worker", "period", "process",
         f"coalesce(CAST(m_cpu * {CPU_PERCENT!r}D * cpu AS BIGINT), 0L) AS cpu",
         f"coalesce(CAST(m_ram / {RAM_BYTES_PER_UNIT!r}D AS BIGINT), 0L) AS ram",
-        f"coalesce(CAST(m_disk / {DISK_BYTES_PER_UNIT!r}D AS BIGINT), 0L) AS disk",
+        f"coalesce(CAST({disk} AS BIGINT), 0L) AS disk",
         "4 * worker_id + period_id AS home_slot_id",
     )
     ranked = rank_within(d, ["pool"], ["home_slot_id", "process"], name="process_id", start=1)
@@ -99,6 +103,23 @@ def moved_demands(slots: DataFrame, demands: DataFrame, final: DataFrame) -> Dat
     )
 
 
+def final_placement(slots: DataFrame, demands: DataFrame, final: DataFrame) -> DataFrame:
+    """Every demand with its size and the worker and period it ends on, moved or not."""
+    target = slots.selectExpr("pool AS t_pool", "slot_id AS t_slot", "worker AS new_worker", "period AS new_period")
+    f = final.selectExpr("pool AS f_pool", "process_id AS f_id", "slot_id AS f_slot")
+    return demands.drop("slot_id").join(f, F.expr("pool = f_pool AND process_id = f_id")).join(
+        target, F.expr("f_pool = t_pool AND f_slot = t_slot")).select(
+        "pool", "worker", "period", "process", "cpu", "ram", "disk", "new_worker", "new_period")
+
+
+def emptied_slots(slots: DataFrame, demands: DataFrame, final: DataFrame) -> DataFrame:
+    """Slots in use before and empty afterwards, with the cost that this saves."""
+    keys = ["pool", "slot_id"]
+    before = demands.selectExpr("pool AS pool", "home_slot_id AS slot_id").distinct()
+    after = final.select(*keys).distinct()
+    return slots.join(before, keys, "left_semi").join(after, keys, "left_anti").select(*keys, "worker", "period", "cost")
+
+
 def recommendation_lines(moves: DataFrame) -> DataFrame:
     """'Move process <p> from  worker <w> in <period> to <w2> in <period2>' per move."""
     return moves.selectExpr(

@@ -23,9 +23,6 @@ PLACEMENT_SCHEMA = "pool string, process_id long, slot_id long"
 MOVES_SCHEMA = ("pool string, rank long, process_id long, from_slot_id long, to_slot_id long, "
                 "delta_hard long, delta_soft long")
 
-# Upper bound on rounds of improving moves applied per pool by the rebalancer.
-DEFAULT_MAX_ROUNDS = 100_000
-
 # Score used to mask moves that do not exist (a demand onto its own slot).
 _NEVER = np.iinfo(np.int64).min // 4
 
@@ -178,25 +175,26 @@ def _best_targets(pool: _Pool, ds: np.ndarray):
     return np.concatenate(out_t), np.concatenate(out_h), np.concatenate(out_s)
 
 
-def _rebalance(pool: _Pool, max_rounds: int) -> int:
+def _rebalance(pool: _Pool) -> None:
     """Rounds of strictly improving single moves until no move improves.
 
+    Every round raises the score, which is bounded, so the search ends by itself.
+
     Each round scores the best target of every demand that can improve (see
     ``_Pool.movable``) and applies, best first, every such move whose two
     slots no earlier move of the round touched: moves on disjoint slots do
     not change each other's deltas, so the round's gain is their sum.
     """
-    rounds = 0
     if len(pool.slot_ids) == 0 or len(pool.req) == 0:
-        return rounds
-    while rounds < max_rounds:
+        return
+    while True:
         ds = pool.movable()
         if len(ds) == 0:
-            break
+            return
         t, h, sf = _best_targets(pool, ds)
         good = (h > 0) | ((h == 0) & (sf > 0))
         if not good.any():
-            break
+            return
         ds, t, h, sf = ds[good], t[good], h[good], sf[good]
         order = np.lexsort((t, ds, -sf, -h))
         touched = np.zeros(len(pool.slot_ids), dtype=bool)
@@ -206,11 +204,9 @@ def _rebalance(pool: _Pool, max_rounds: int) -> int:
                 continue
             pool.place(int(ds[k]), int(dst))
             touched[src] = touched[dst] = True
-        rounds += 1
-    return rounds
 
 
-def _solve(order: str | None, rebalance: bool, max_rounds: int):
+def _solve(order: str | None, rebalance: bool):
     def run(slots: pd.DataFrame, demands: pd.DataFrame) -> pd.DataFrame:
         if len(demands) == 0:
             return pd.DataFrame({"pool": [], "process_id": [], "slot_id": []})
@@ -218,7 +214,7 @@ def _solve(order: str | None, rebalance: bool, max_rounds: int):
         if order is not None:
             _greedy(pool, _unplaced_order(pool, order))
         if rebalance:
-            _rebalance(pool, max_rounds)
+            _rebalance(pool)
         return pool.result()
     return run
 
@@ -241,25 +237,24 @@ def initial_placement(slots: DataFrame, demands: DataFrame, order: str = "id") -
     """
     if order not in ("id", "decreasing"):
         raise ValueError(f"unknown placement order: {order!r}")
-    return _cogroup(slots, demands, _solve(order, False, 0), PLACEMENT_SCHEMA)
+    return _cogroup(slots, demands, _solve(order, False), PLACEMENT_SCHEMA)
 
 
-def rebalance(slots: DataFrame, demands: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS,
-              place_first: str | None = None) -> DataFrame:
+def rebalance(slots: DataFrame, demands: DataFrame, place_first: str | None = None) -> DataFrame:
     """Improve each pool's placement by best improving single moves until none is left.
 
     The score never falls (only strictly improving moves are taken); when the
     search stops, no single move of one demand to another slot of its pool
-    improves the score, unless ``max_rounds`` moves were applied first.
+    improves the score. For pools too large for one task see
+    ``headroom.operators.rebalance``.
     """
-    return _cogroup(slots, demands, _solve(place_first, True, max_rounds), PLACEMENT_SCHEMA)
+    return _cogroup(slots, demands, _solve(place_first, True), PLACEMENT_SCHEMA)
 
 
 PLANS_SCHEMA = "pool string, plan string, process_id long, slot_id long"
 
 
-def candidate_plans(slots: DataFrame, demands: DataFrame,
-                    max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def candidate_plans(slots: DataFrame, demands: DataFrame) -> DataFrame:
     """First-fit, hardest-first and rebalanced placements of every pool in one pass.
 
     Rows: pool, plan ('first_fit', 'decreasing', 'rebalanced'), process_id, slot_id.
@@ -275,7 +270,7 @@ def candidate_plans(slots: DataFrame, demands: DataFrame,
         hardest = _Pool(slots_pdf, demands_pdf)
         _greedy(hardest, _unplaced_order(hardest, "decreasing"))
         out.append(hardest.result().assign(plan="decreasing"))
-        _rebalance(hardest, max_rounds)
+        _rebalance(hardest)
         out.append(hardest.result().assign(plan="rebalanced"))
         return pd.concat(out)[["pool", "plan", "process_id", "slot_id"]]
     return _cogroup(slots, demands, run, PLANS_SCHEMA)

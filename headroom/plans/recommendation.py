@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from headroom.operators import attribution as at
 from headroom.operators import fleet_model as fm
 from headroom.operators import placement as pl
-from headroom.operators import search
+from headroom.operators.rebalance import rebalance_pools
 from headroom.plans import attribution as pa
 from headroom.plans import forecast as pf
 from headroom.plans.ingest import LOG_KEYS, load_log_lines, load_workers
@@ -49,16 +49,21 @@ def home_placement_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return fm.home_placement_score(*_from_samples(spark, data_dir))
 
 
-def recommend(slots: DataFrame, demands: DataFrame, max_rounds: int = search.DEFAULT_MAX_ROUNDS) -> DataFrame:
+def recommend(slots: DataFrame, demands: DataFrame, **changes: bool) -> DataFrame:
     """Rebalance every pool from home and list the demands that move."""
-    final = search.rebalance(slots, demands, max_rounds=max_rounds)
-    return fm.moved_demands(slots, demands, final)
+    slots, demands = written(slots, "fleet-slots"), written(demands, "fleet-demands")
+    return fm.moved_demands(slots, demands, rebalance_pools(slots, demands, **changes))
 
 
 def recommend_fleet_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(*_from_samples(spark, data_dir))
 
 
+def consolidate_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves that free whole slots and relieve overload, also by exchanges of processes and slots."""
+    return recommend(*_from_samples(spark, data_dir), whole_slots=True, exchanges=True)
+
+
 def recommendation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return fm.recommendation_lines(recommend_fleet_moves(spark, data_dir))
 
@@ -69,8 +74,8 @@ def recommend_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remaining_overload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overload left after rebalancing the fleet: every slot and resource still over capacity."""
-    slots, demands = _from_samples(spark, data_dir)
-    final = search.rebalance(slots, demands)
+    slots, demands = (written(t, "fleet") for t in _from_samples(spark, data_dir))
+    final = rebalance_pools(slots, demands)
     placed = demands.drop("slot_id").join(final, ["pool", "process_id"])
     load = pl.slot_load(slots.select("pool", "slot_id", "cpu", "ram", "disk", "cost"),
                         placed.select("pool", "process_id", "cpu", "ram", "disk", "slot_id"))
@@ -98,10 +103,17 @@ def worker_risk_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_recommendation_job(spark: SparkSession, slots: DataFrame, demands: DataFrame,
-                           out_dir: str) -> DataFrame:
-    """Rebalance, write one sentence per move and the overload that remains."""
-    final = written(search.rebalance(slots, demands), "rebalanced")
+def run_recommendation_job(spark: SparkSession, slots: DataFrame, demands: DataFrame, out_dir: str,
+                           consolidate: bool = False) -> DataFrame:
+    """Rebalance, write one sentence per move and the overload that remains.
+
+    ``consolidate`` also frees whole slots; ``emptied_slots`` then lists them with
+    the cost that this saves.
+    """
+    slots, demands = written(slots, "fleet-slots"), written(demands, "fleet-demands")
+    final = rebalance_pools(slots, demands, whole_slots=consolidate, exchanges=consolidate)
+    if consolidate:
+        fm.emptied_slots(slots, demands, final).write.mode("overwrite").parquet(os.path.join(out_dir, "emptied_slots"))
     moves = fm.moved_demands(slots, demands, final)
     writers.write_text_lines(fm.recommendation_lines(moves),
                              os.path.join(out_dir, "recommendations"), [], ["worker", "period", "process"])

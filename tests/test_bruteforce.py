@@ -8,6 +8,7 @@ import pytest
 
 from headroom.operators import placement as pl
 from headroom.operators import search
+from headroom.operators.rebalance import rebalance_pools
 from headroom.plans import forecast as pf
 from headroom.plans import ingest as pi
 from headroom.plans import placement as pp
@@ -160,7 +161,7 @@ def test_fleet_recommendation_laws(spark):
 
     folder = data_dir("sf0.01")
     slots, demands = prc._from_samples(spark, folder)
-    final = search.rebalance(slots, demands)
+    final = rebalance_pools(slots, demands)
     placed = demands.drop("slot_id").join(final, ["pool", "process_id"])
     assert final.count() == demands.count() and final.where("slot_id IS NULL").count() == 0
     home = {r.pool: (r.hard, r.soft) for r in pl.score_placement(slots, demands).collect()}
