@@ -71,16 +71,19 @@ def lookback_series(clean: DataFrame, as_of, flags: list[str] | None = None,
     )
 
 
-def _numbered_by_hour(clean: DataFrame, as_of, flags: list[str] | None, ids: list[str]) -> DataFrame:
+def _numbered_by_hour(clean: DataFrame, cuts: list[tuple[str, str]], ids: list[str]) -> DataFrame:
     """Each sample once, with its place among its series' samples of the same hour.
 
     ``depth`` counts the look-backs that hold the sample. They nest, so depth
     only grows with time and a sample of depth d is in the d widest ones.
     """
-    cuts = [cut for _, cut in lookback_cutoffs(as_of, flags)]
-    depth = " + ".join(f"int(ts > {cut})" for cut in cuts)
+    depth = " + ".join(f"int(ts > {cut})" for _, cut in cuts)
+    return _placed_in_hour(clean.where(f"ts > {cuts[0][1]}"), depth, ids)
+
+
+def _placed_in_hour(samples: DataFrame, depth: str, ids: list[str]) -> DataFrame:
     place = f"row_number() OVER (PARTITION BY {', '.join(HOUR)} ORDER BY {', '.join(['ts', *ids])}) - 1L"
-    return clean.where(f"ts > {cuts[0]}").selectExpr(
+    return samples.selectExpr(
         *SERIES, f"{depth} AS depth", "CAST(ts AS DATE) AS day", "hour(ts) AS hour", *ids, "ts", "used",
     ).selectExpr("*", f"{place} AS place")
 
@@ -96,10 +99,10 @@ def hour_sums(clean: DataFrame, as_of, flags: list[str] | None = None, id_cols:
     An hour's sums depend on its own samples only, so a late sample changes
     one row of them.
     """
-    return _hour_sums(_numbered_by_hour(clean, as_of, flags, id_cols or ["sample_id"]))
+    return _hour_sums(_numbered_by_hour(clean, lookback_cutoffs(as_of, flags), id_cols or ["sample_id"]))
 
 
-def _hour_starts(hours: DataFrame, as_of, flags: list[str] | None) -> DataFrame:
+def _hour_starts(hours: DataFrame, cuts: list[tuple[str, str]]) -> DataFrame:
     """Per hour: its sums, and its first sample's number in every look-back that holds it.
 
     That number is the count of the series' earlier samples less those too old
@@ -110,7 +113,7 @@ def _hour_starts(hours: DataFrame, as_of, flags: list[str] | None) -> DataFrame:
     earlier = f"sum(n) OVER ({series} ORDER BY depth, day, hour) - n"
     starts = ", ".join(
         f"named_struct('flag', '{flag}', 'start', {earlier} - sum(IF(depth <= {wider}, n, 0L)) OVER ({series}))"
-        for wider, (flag, _) in enumerate(lookback_cutoffs(as_of, flags)))
+        for wider, (flag, _) in enumerate(cuts))
     return hours.selectExpr(*HOUR, "n", "place_used", "used", f"slice(array({starts}), 1, depth) AS starts")
 
 
@@ -121,9 +124,17 @@ def index_series(clean: DataFrame, as_of, flags: list[str] | None = None,
     Samples are sorted within their hour only, so a series that holds most of
     the samples is spread over many tasks.
     """
-    ids = id_cols or ["sample_id"]
-    numbered = _numbered_by_hour(clean, as_of, flags, ids)
-    starts = _hour_starts(_hour_sums(numbered), as_of, flags).select(*HOUR, "starts")
+    return _indexed(clean, lookback_cutoffs(as_of, flags), id_cols or ["sample_id"])
+
+
+def index_since(clean: DataFrame, start, id_cols: list[str] | None = None) -> DataFrame:
+    """Every series' samples after ``start`` as points, numbered from 0 by (ts, *id_cols)."""
+    return _indexed(clean, [("since", ts_sql(start))], id_cols or ["sample_id"]).drop("flag")
+
+
+def _indexed(clean: DataFrame, cuts: list[tuple[str, str]], ids: list[str]) -> DataFrame:
+    numbered = _numbered_by_hour(clean, cuts, ids)
+    starts = _hour_starts(_hour_sums(numbered), cuts).select(*HOUR, "starts")
     same_hour = " AND ".join(f"s.{c} <=> h.{c}" for c in HOUR)
     return numbered.alias("s").join(starts.alias("h"), F.expr(same_hour)).selectExpr(
         *[f"s.{c}" for c in [*SERIES, *ids]], "place", "s.used AS y", "inline(starts)",
@@ -143,7 +154,7 @@ def lookback_moments(clean: DataFrame, as_of, flags: list[str] | None = None,
 def moments_from_hours(hours: DataFrame, as_of, flags: list[str] | None = None) -> DataFrame:
     """The moments of ``lookback_moments`` from the rows of ``hour_sums``."""
     return (
-        _hour_starts(hours, as_of, flags)
+        _hour_starts(hours, lookback_cutoffs(as_of, flags))
         .selectExpr(*SERIES, "n", "place_used", "used", "inline(starts)")
         .groupBy(*LOOKBACK_SERIES)
         .agg(F.expr("sum(n) AS n"), F.expr("sum(place_used + start * used) AS xy"))
@@ -151,6 +162,45 @@ def moments_from_hours(hours: DataFrame, as_of, flags: list[str] | None = None)
     )
 
 
+def _part_sql(bounds: list[dt.datetime], low: int, high: int) -> str:
+    """How many of the sorted ``bounds`` lie before ``ts``, by halving."""
+    if low == high:
+        return str(low)
+    middle = (low + high) // 2
+    return f"IF(ts > {ts_sql(bounds[middle])}, {_part_sql(bounds, middle + 1, high)}, {_part_sql(bounds, low, middle)})"
+
+
+def moments_by_run_time(clean: DataFrame, run_times: list[str], flags: list[str] | None = None,
+                        id_cols: list[str] | None = None) -> DataFrame:
+    """The moments of ``lookback_moments`` for many run times, from one pass over the samples.
+
+    The ends of all look-backs cut time into parts. A part's sums are made once,
+    however many look-backs hold it, and a look-back adds up its parts: each
+    continues the numbering of those before it. Samples later than a run time
+    don't count for it.
+    """
+    ids = id_cols or ["sample_id"]
+    wanted = [(t, flag, cut) for t in run_times for flag, cut in lookback_cutoffs(t, flags)]
+    ends = clean.sparkSession.sql(f"SELECT array({', '.join(cut for *_, cut in wanted)}) AS cuts, "
+                                  f"array({', '.join(ts_sql(t) for t, *_ in wanted)}) AS runs").first()
+    bounds = sorted({*ends.cuts, *ends.runs})
+    asked = ", ".join(
+        f"named_struct('run_time', {ts_sql(run)}, 'flag', '{flag}', 'first', {bounds.index(cut) + 1}, 'last', {bounds.index(run)})"
+        for (_, flag, _), cut, run in zip(wanted, ends.cuts, ends.runs))
+
+    within = clean.where(f"ts > {ts_sql(bounds[0])} AND ts <= {ts_sql(bounds[-1])}")
+    hours = _hour_sums(_placed_in_hour(within, _part_sql(bounds, 0, len(bounds) - 1), ids))
+    part = f"PARTITION BY {', '.join(SERIES)}, depth ORDER BY day, hour"
+    parts = hours.selectExpr("*", f"sum(n) OVER ({part}) - n AS start").groupBy(*SERIES, "depth").agg(
+        F.expr("sum(n) AS n"), F.expr("sum(used) AS used"), F.expr("sum(place_used + start * used) AS xy"))
+    series = parts.groupBy(*SERIES).agg(F.expr("array_sort(collect_list(struct(depth, n, used, xy))) AS parts"))
+    total = ("aggregate(filter(parts, p -> p.depth BETWEEN first AND last), named_struct('n', 0L, 'xy', 0D), "
+             "(t, p) -> named_struct('n', t.n + p.n, 'xy', t.xy + p.xy + t.n * p.used))")
+    return series.selectExpr("*", f"inline(array({asked}))").selectExpr(
+        "run_time", *LOOKBACK_SERIES, f"{total} AS t").where("t.n > 0").selectExpr(
+        "run_time", *LOOKBACK_SERIES, "t.n AS n", "CAST(t.n - 1 AS DOUBLE) * CAST(2 * t.n - 1 AS DOUBLE) / 6 AS a", "t.xy / t.n AS b")
+
+
 def moving_average_series(points: DataFrame, window: int = 3,
                           keys: list[str] | None = None,
                           bucket_rows: int = MOVING_AVERAGE_BUCKET) -> DataFrame:

@@ -21,7 +21,8 @@ from headroom.functions.trend import (
     trunc_sql,
 )
 from headroom.operators.samples import attach_settings
-from headroom.operators.series import LOOKBACK_SERIES, ts_sql
+from headroom.operators.series import LOOKBACK_SERIES, LOOKBACKS, SERIES, ts_sql
+from headroom.sources.counter_logs import samples_sql
 
 # Relative size (about 8 units in the last place of a double) below which a
 # fitted change over a whole series is rounding noise.
@@ -49,16 +50,6 @@ def fit_origin_trend(moments: DataFrame, algo: str = "ridge", lam: float = DEFAU
         *keys, f"'{algo}' AS algo", "n", f"{origin_slope_sql(algo, lam=lam)} AS slope", "0D AS intercept")
 
 
-def fit_all_origin_trends(moments: DataFrame, lam: float = DEFAULT_LAMBDA,
-                          keys: list[str] | None = None) -> DataFrame:
-    """Linear, ridge and lasso models from the same moments (long: one row per algo)."""
-    keys = keys or LOOKBACK_SERIES
-    models = "array(" + ", ".join(
-        f"named_struct('algo', '{a}', 'slope', {origin_slope_sql(a, lam=lam)})" for a in ALGORITHMS) + ")"
-    return moments.selectExpr(*keys, "n", f"inline({models})").selectExpr(
-        *keys, "algo", "n", "slope", "0D AS intercept")
-
-
 def fit_trend_gd(moments: DataFrame, resolved: DataFrame, lam: float = DEFAULT_LAMBDA,
                  steps: int = 100) -> DataFrame:
     """Fixed-step descent fits for all three algorithms, step size per series."""
@@ -68,7 +59,7 @@ def fit_trend_gd(moments: DataFrame, resolved: DataFrame, lam: float = DEFAULT_L
         f"named_struct('algo', '{a}', 'slope', {gd_slope_sql(a, lam=lam, steps=steps)})"
         for a in ALGORITHMS) + ")"
     return m.selectExpr(*LOOKBACK_SERIES, "n", f"inline({models})").selectExpr(
-        *LOOKBACK_SERIES, "algo", "n", "slope")
+        *LOOKBACK_SERIES, "algo", "n", "slope", "0D AS intercept")
 
 
 def fit_trend_intercept(points: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -90,39 +81,64 @@ def fit_trend_intercept(points: DataFrame, keys: list[str] | None = None) -> Dat
         *keys, "'linear' AS algo", "n", "slope", f"{finite_sql('my - slope * mx')} AS intercept")
 
 
-def fit_error_rmse(points: DataFrame, models: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Training RMSE of every model with a non-null slope over its own points."""
+def fit_with_errors(points: DataFrame, lam: float = DEFAULT_LAMBDA, keys: list[str] | None = None) -> DataFrame:
+    """The three fits of every series side by side with their training errors, from one aggregate.
+
+    Adds ``slope_<algo>`` and ``rmse_<algo>`` to n. The error of a line follows from
+    the means, variances and covariance of the points, which Spark merges around
+    their means: levels near 1e12 bytes cost no digits, and no point is joined to a
+    model.
+    """
     keys = keys or LOOKBACK_SERIES
-    live = models.where("slope IS NOT NULL").select(*keys, "algo", "n", "slope", "intercept")
-    return (
-        points.select(*keys, "x", "y")
-        .join(live, keys)
-        .selectExpr(*keys, "algo", "n", "pow(slope * CAST(x AS DOUBLE) + intercept - y, 2) AS _sq")
-        .groupBy(*keys, "algo")
-        .agg(F.expr("first(n) AS n"), F.expr("sum(_sq) AS _sse"))
-        .selectExpr(*keys, "algo", "n", "sqrt(_sse / n) AS rmse")
-    )
+    x = "CAST(x AS DOUBLE)"
+    moments = points.groupBy(*keys).agg(*[F.expr(e) for e in (
+        "count(1) AS n", f"avg({x} * {x}) AS a", f"avg({x} * y) AS b", f"avg({x}) AS mx", "avg(y) AS my",
+        f"var_pop({x}) AS vx", "var_pop(y) AS vy", f"covar_pop({x}, y) AS cxy")])
+    fitted = moments.selectExpr("*", *[f"{origin_slope_sql(a, lam=lam)} AS slope_{a}" for a in ALGORITHMS])
+    error = "sqrt(greatest(0D, vy - 2 * {s} * cxy + {s} * {s} * vx + pow({s} * mx - my, 2))) AS rmse_{a}"
+    return fitted.selectExpr(*keys, "n", *[f"slope_{a}" for a in ALGORITHMS],
+                             *[error.format(s=f"slope_{a}", a=a) for a in ALGORITHMS])
 
 
-def compare_trend_algorithms(models: DataFrame, errors: DataFrame) -> DataFrame:
+def fit_error_rmse(fits: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Training RMSE of every fit with a slope, one row per series and algorithm."""
+    rows = "array(" + ", ".join(f"named_struct('algo', '{a}', 'rmse', rmse_{a})" for a in ALGORITHMS) + ")"
+    return fits.selectExpr(*(keys or LOOKBACK_SERIES), "n", f"inline({rows})").where("rmse IS NOT NULL").select(
+        *(keys or LOOKBACK_SERIES), "algo", "n", "rmse")
+
+
+def compare_trend_algorithms(fits: DataFrame) -> DataFrame:
     """Slopes and RMSE of the three fits side by side, and the best by RMSE."""
-    keys = LOOKBACK_SERIES
-    wide = models.groupBy(*keys).agg(
-        F.expr("first(n) AS n"),
-        *[F.expr(f"max(CASE WHEN algo = '{a}' THEN slope END) AS slope_{a}") for a in ALGORITHMS],
-    )
-    err = errors.groupBy(*keys).agg(
-        *[F.expr(f"max(CASE WHEN algo = '{a}' THEN rmse END) AS rmse_{a}") for a in ALGORITHMS],
-    )
     # Errors within a relative 1e-12 of the smallest are ties (summation order
     # alone can move the last digits); ties go to the earlier algorithm.
     best = "least(" + ", ".join(f"rmse_{a}" for a in ALGORITHMS) + ")"
-    pick = "CASE " + " ".join(
-        f"WHEN rmse_{a} <= _best * (1 + 1e-12) THEN '{a}'" for a in ALGORITHMS) + " END"
-    return wide.join(err, keys, "left").selectExpr("*", f"{best} AS _best").selectExpr(
-        *keys, "n", *[f"slope_{a}" for a in ALGORITHMS], *[f"rmse_{a}" for a in ALGORITHMS],
-        f"{pick} AS best_algo",
-    )
+    pick = "CASE " + " ".join(f"WHEN rmse_{a} <= {best} * (1 + 1e-12) THEN '{a}'" for a in ALGORITHMS) + " END"
+    return fits.selectExpr("*", f"{pick} AS best_algo")
+
+
+def backtest(points: DataFrame, later: DataFrame, settings: DataFrame) -> DataFrame:
+    """How every fit of ``points`` did on what came later.
+
+    ``later`` holds each series' samples after the run time, numbered from 0; a
+    forecast of n points reaches to the later sample n. Per series and fit (the
+    three through the origin and ``intercept``): tested samples, rmse, and whether
+    the limit was predicted to be passed and was.
+    """
+    algos = [*ALGORITHMS, "intercept"]
+    free = fit_trend_intercept(points).selectExpr(
+        *LOOKBACK_SERIES, "slope AS slope_intercept", "intercept AS level_intercept")
+    fits = fit_with_errors(points).join(free, LOOKBACK_SERIES).selectExpr(
+        "*", *[f"IF(slope_{a} IS NULL, NULL, 0D) AS level_{a}" for a in ALGORITHMS])
+    fits = attach_settings(fits, settings).selectExpr("*", "threshold_pct * capacity / 100 AS limit")
+    tested = fits.join(later.selectExpr(*SERIES, "x AS later_x", "y"), SERIES).where("later_x <= n")
+    errors = [F.expr(f"sqrt(avg(pow(slope_{a} * CAST(n + later_x AS DOUBLE) + level_{a} - y, 2))) AS rmse_{a}") for a in algos]
+    peaks = [F.expr(f"max(greatest(slope_{a} * CAST(n AS DOUBLE) + level_{a}, slope_{a} * CAST(2 * n AS DOUBLE) + level_{a}))"
+                    f" AS peak_{a}") for a in algos]
+    series = tested.groupBy(*LOOKBACK_SERIES, "n", "limit").agg(
+        F.count("*").alias("tested"), F.expr("coalesce(max(y) > limit, false) AS actual"), *errors, *peaks)
+    rows = ", ".join(f"named_struct('algo', '{a}', 'rmse', rmse_{a}, 'predicted', coalesce(peak_{a} > limit, false))" for a in algos)
+    return series.selectExpr("*", f"inline(array({rows}))").where("rmse IS NOT NULL").select(
+        *LOOKBACK_SERIES, "algo", "n", "tested", "rmse", "predicted", "actual")
 
 
 def _spread(chunks: DataFrame, keys: list[str]) -> DataFrame:
@@ -175,17 +191,48 @@ def forecast_rows(predictions: DataFrame, resolved: DataFrame, as_of,
     values are truncated toward zero after the subtraction, as whole bytes.
     """
     cfg = resolved.select("worker", "counter", "capacity")
-    avail = "CASE WHEN capacity IS NOT NULL THEN greatest(capacity - prediction, 0D) END"
     return predictions.join(cfg, ["worker", "counter"], "left").selectExpr(
-        *LOOKBACK_SERIES, "x",
-        f"timestampadd(SECOND, x * {int(interval_seconds)}, {ts_sql(as_of)}) AS ts",
-        "capacity AS total",
+        *LOOKBACK_SERIES, *_sample_columns(ts_sql(as_of), int(interval_seconds)))
+
+
+def _sample_columns(run_time: str, interval_seconds: int | str) -> list[str]:
+    """The columns of a forecast sample from x, prediction, counter and capacity."""
+    avail = "CASE WHEN capacity IS NOT NULL THEN greatest(capacity - prediction, 0D) END"
+    return [
+        "x", f"timestampadd(SECOND, x * {interval_seconds}, {run_time}) AS ts", "capacity AS total",
         f"CASE WHEN counter = 'DISK' THEN {trunc_sql('prediction')} ELSE prediction END AS used",
         f"CASE WHEN counter = 'DISK' THEN {trunc_sql(avail)} ELSE {avail} END AS available",
-    )
+    ]
+
 
+def forecast_saved_files(inputs: DataFrame, settings: DataFrame) -> DataFrame:
+    """Repeat forecasts from saved log files, each with its own run time and algorithm.
 
-def series_outlook(models: DataFrame, settings: DataFrame) -> DataFrame:
+    A row of ``inputs`` is one file: input_id, counter, worker, run_time, algorithm,
+    interval_s and its lines, which form one series in file order. Slopes come from
+    the fixed-step descent; unknown algorithms mean linear, as they did in the runs
+    to be repeated. Everything happens within the row, without a shuffle.
+    ``settings`` are default rows of the counters (no worker).
+    """
+    cuts = ", ".join(f"named_struct('flag', '{flag}', 'cutoff', run_time - {span})" for flag, span in LOOKBACKS)
+    slopes = {a: gd_slope_sql(a) for a in ALGORITHMS}
+    known = settings.where("worker IS NULL").select("counter", "capacity", "threshold_pct", "step_size")
+    files = inputs.join(known, "counter").selectExpr(
+        "*", f"{samples_sql('counter', 'lines')} AS samples").drop("lines")
+    series = files.selectExpr("*", f"inline(array({cuts}))").selectExpr(
+        "*", "transform(filter(samples, s -> s.ts > cutoff), s -> s.used) AS ys").where("size(ys) > 0").selectExpr(
+        "* EXCEPT (samples, cutoff, ys)", "CAST(size(ys) AS BIGINT) AS n",
+        "aggregate(transform(ys, (y, i) -> y * i), 0D, (s, v) -> s + v) / size(ys) AS b").selectExpr(
+        "*", "CAST(n - 1 AS DOUBLE) * CAST(2 * n - 1 AS DOUBLE) / 6 AS a").selectExpr(
+        "*", f"CASE algorithm WHEN 'ridge' THEN {slopes['ridge']} WHEN 'lasso' THEN {slopes['lasso']} "
+             f"ELSE {slopes['linear']} END AS slope").where("slope IS NOT NULL")
+    return series.selectExpr(
+        "*", "greatest(slope * n, slope * (2 * n)) > threshold_pct * capacity / 100 AS crossed", "explode(sequence(n, 2 * n)) AS x",
+    ).selectExpr("*", "slope * CAST(x AS DOUBLE) AS prediction").selectExpr(
+        "input_id", *LOOKBACK_SERIES, *_sample_columns("run_time", "interval_s"), "crossed")
+
+
+def series_outlook(models: DataFrame, settings: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Models with capacity, limit, peak forecast and verdict attached (one row per series).
 
     Settings are looked up straight onto the model rows, so the models are
@@ -194,7 +241,7 @@ def series_outlook(models: DataFrame, settings: DataFrame) -> DataFrame:
     peak = ("greatest(slope * CAST(n AS DOUBLE) + intercept, "
             "slope * CAST(2 * n AS DOUBLE) + intercept)")
     live = models.where("slope IS NOT NULL").selectExpr(
-        *LOOKBACK_SERIES, "n", "slope", "intercept", f"{peak} AS max_prediction")
+        *(keys or LOOKBACK_SERIES), "n", "slope", "intercept", f"{peak} AS max_prediction")
     return attach_settings(live, settings).selectExpr(
         "*", "threshold_pct * capacity / 100 AS limit").selectExpr(
         "*", "coalesce(max_prediction > limit, false) AS crossed")
@@ -216,15 +263,14 @@ def forecast_from_models(models: DataFrame, settings: DataFrame, as_of,
         *LOOKBACK_SERIES, "slope", "intercept", "capacity", "crossed",
         f"explode(sequence(n + _c * {c}, least(2 * n, n + _c * {c} + {c - 1}))) AS x",
     ).selectExpr("*", "slope * CAST(x AS DOUBLE) + intercept AS prediction")
-    avail = "CASE WHEN capacity IS NOT NULL THEN greatest(capacity - prediction, 0D) END"
-    return rows.selectExpr(
-        *LOOKBACK_SERIES, "x",
-        f"timestampadd(SECOND, x * {int(interval_seconds)}, {ts_sql(as_of)}) AS ts",
-        "capacity AS total",
-        f"CASE WHEN counter = 'DISK' THEN {trunc_sql('prediction')} ELSE prediction END AS used",
-        f"CASE WHEN counter = 'DISK' THEN {trunc_sql(avail)} ELSE {avail} END AS available",
-        "crossed",
-    )
+    return rows.selectExpr(*LOOKBACK_SERIES, *_sample_columns(ts_sql(as_of), int(interval_seconds)), "crossed")
+
+
+def verdicts_started(verdicts: DataFrame, every: str = "INTERVAL '1' DAY") -> DataFrame:
+    """Add ``started``: a series' forecast crosses its limit and didn't one run earlier."""
+    before = f"lag(struct(run_time, crossed)) OVER (PARTITION BY {', '.join(LOOKBACK_SERIES)} ORDER BY run_time)"
+    return verdicts.selectExpr("*", f"{before} AS _before").selectExpr(
+        "*", f"crossed AND NOT coalesce(_before.crossed AND _before.run_time = run_time - {every}, false) AS started").drop("_before")
 
 
 def time_to_threshold(models: DataFrame, resolved: DataFrame, as_of,
@@ -265,10 +311,10 @@ def fleet_risk_summary(verdicts: DataFrame) -> DataFrame:
     ).selectExpr("*", "100D * crossed / series AS crossed_pct")
 
 
-def threshold_report_lines(verdicts: DataFrame) -> DataFrame:
+def threshold_report_lines(verdicts: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """'Threshold crossed for <counter> with <flag> data?: <true|false>' per verdict."""
     return verdicts.selectExpr(
-        *LOOKBACK_SERIES,
+        *(keys or []), *LOOKBACK_SERIES,
         "concat('Threshold crossed for ', counter, ' with ', flag, ' data?: ', "
         "CASE WHEN crossed THEN 'true' ELSE 'false' END) AS line",
     )

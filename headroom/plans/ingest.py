@@ -11,7 +11,7 @@ from headroom.operators import attribution as at
 from headroom.operators import samples as smp
 from headroom.operators import series as ser
 from headroom.operators import trends as tr
-from headroom.plans.forecast import DEFAULT_ALGORITHM, RUN_TIME, forecast
+from headroom.plans.forecast import DEFAULT_ALGORITHM, RUN_TIME, fit_models, forecast, write_forecast_outputs
 from headroom.sinks import writers
 from headroom.sources import counter_logs as cl
 from headroom.sources import process_tables as pt
@@ -63,6 +63,30 @@ def forecast_from_logs(spark: SparkSession, data_dir: str, as_of: str = RUN_TIME
                     DEFAULT_ALGORITHM, id_cols=LOG_KEYS)
 
 
+def forecast_run_report(spark: SparkSession, data_dir: str, as_of: str = RUN_TIME) -> DataFrame:
+    """What became of every input that a forecast run expects: one row per listed worker and counter.
+
+    A worker's inputs are the files in a folder of its name. One that is missing,
+    or has no valid line, is an outcome of the run and not an error.
+    """
+    lines, flags = load_log_lines(spark, data_dir), ", ".join(f"'{f}'" for f, _ in ser.LOOKBACKS)
+    found = cl.line_outcomes(lines).selectExpr(
+        "regexp_extract(file_name, '/([^/]+)/[^/]+$', 1) AS worker", "counter", "file_name", "valid").groupBy(
+        "worker", "counter").agg(F.expr("count(DISTINCT file_name) AS files"), F.expr("count_if(valid) AS valid_lines"),
+                                 F.expr("count_if(NOT valid) AS rejected_lines"))
+    settings = read_table(spark, data_dir, "counter_settings")
+    models = fit_models(cl.parse_counter_logs(lines), settings, as_of, id_cols=LOG_KEYS)
+    verdicts = tr.series_outlook(models, settings).groupBy("worker", "counter").agg(
+        F.collect_set("flag").alias("made"), F.expr("collect_set(IF(crossed, flag, NULL)) AS over"))
+    expected = load_workers(spark, data_dir).select("worker").distinct().selectExpr(
+        "worker", "explode(array('CPU', 'RAM', 'DISK')) AS counter")
+    listed = f"filter(array({flags}), f -> coalesce(array_contains({{}}, f), false))"
+    return expected.join(found, ["worker", "counter"], "left").join(verdicts, ["worker", "counter"], "left").selectExpr(
+        "worker", "counter", *[f"coalesce({c}, 0L) AS {c}" for c in ("files", "valid_lines", "rejected_lines")],
+        "CASE WHEN files IS NULL THEN 'missing' WHEN valid_lines = 0 THEN 'empty' ELSE 'read' END AS status",
+        f"{listed.format('made')} AS forecasts", f"{listed.format('over')} AS crossed")
+
+
 def attribution_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = pt.process_table_samples(load_log_lines(spark, data_dir), load_workers(spark, data_dir))
     return at.attribution_report(samples, sample_keys=LOG_KEYS)
@@ -82,14 +106,4 @@ def run_forecast_from_logs_job(spark: SparkSession, lines: DataFrame, settings:
     """Parse, quarantine, store samples, forecast, write forecasts and the verdict lines."""
     tr.check_algorithm(algo)
     stored = run_log_ingest_job(spark, lines, out_dir)
-    resolved = smp.counter_settings_resolved(stored, settings)
-    models = tr.fit_origin_trend(ser.lookback_moments(stored, as_of, id_cols=LOG_KEYS), algo)
-    verdicts = tr.threshold_crossed(models, resolved)
-    rows = tr.forecast_rows(tr.extrapolate_series(models), resolved, as_of).join(
-        verdicts.select(*ser.LOOKBACK_SERIES, "crossed"), ser.LOOKBACK_SERIES, "left")
-    run_date = as_of[:10]
-    writers.write_forecasts(rows, os.path.join(out_dir, "forecasts"), run_date)
-    writers.write_threshold_report(tr.threshold_report_lines(verdicts),
-                                   os.path.join(out_dir, "threshold_report"))
-    return spark.read.parquet(os.path.join(out_dir, "forecasts")).where(
-        F.col("run_date") == run_date).drop("run_date")
+    return write_forecast_outputs(fit_models(stored, settings, as_of, algo, id_cols=LOG_KEYS), settings, out_dir, as_of)

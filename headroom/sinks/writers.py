@@ -36,6 +36,11 @@ def write_forecasts(forecasts: DataFrame, path: str, run_date: str) -> None:
     _replacing(forecasts, ["counter", "flag"]).parquet(os.path.join(path, f"run_date={run_date}"))
 
 
+def write_run_forecasts(forecasts: DataFrame, path: str) -> None:
+    """Forecast rows of many runs, partitioned by their run date, counter and flag."""
+    _replacing(forecasts, ["run_date", "counter", "flag"]).parquet(path)
+
+
 def write_text_lines(lines: DataFrame, path: str, partition_by: list[str],
                      order_by: list[str] | None = None) -> None:
     """Write a ``line`` column as text files, one folder per partition value.
