@@ -100,6 +100,13 @@ def run_log_ingest_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> D
     return spark.read.parquet(os.path.join(out_dir, "samples"))
 
 
+def run_process_table_ingest_job(spark: SparkSession, lines: DataFrame, workers: DataFrame, out_dir: str) -> DataFrame:
+    """Read the listed workers' process tables; write their usage rows per counter and the quarantine."""
+    writers.write_by_counter(pt.ingest_process_tables(lines, workers), os.path.join(out_dir, "usage"))
+    writers.write_rejects(pt.process_table_rejects(lines, workers), os.path.join(out_dir, "rejects"))
+    return spark.read.parquet(os.path.join(out_dir, "usage"))
+
+
 def run_forecast_from_logs_job(spark: SparkSession, lines: DataFrame, settings: DataFrame,
                                out_dir: str, as_of: str = RUN_TIME,
                                algo: str = DEFAULT_ALGORITHM) -> DataFrame:

@@ -143,6 +143,20 @@ def solve(slots: DataFrame, demands: DataFrame) -> DataFrame:
     return final.join(score, "pool", "left").select("pool", "process_id", "slot_id", "hard", "soft")
 
 
+def solve_xml_files(spark: SparkSession, in_dir: str, out_dir: str) -> DataFrame:
+    """Solve a folder of XML problems and write one solved XML file for each.
+
+    Returns pool, xml (the solved file's text) and the hard and soft score of its placement.
+    """
+    problems = written(pr.read_xml_problems(spark, in_dir), "xml-problems")
+    slots, demands = pr.problem_slots(problems), pr.problem_demands(problems)
+    final = written(search.rebalance(slots, demands, place_first="decreasing"), "rebalanced")
+    pr.write_xml_problems(pr.with_placement(problems, final), out_dir)
+    score = pl.score_placement(slots, _with_sizes(final, demands)).selectExpr("pool AS problem_file", "hard", "soft")
+    return pr.read_xml_texts(spark, out_dir).join(score, "problem_file", "left").selectExpr(
+        "problem_file AS pool", "xml", "coalesce(hard, 0L) AS hard", "coalesce(soft, 0L) AS soft")
+
+
 def run_solve_job(spark: SparkSession, problems: DataFrame, out_dir: str) -> DataFrame:
     """Stand-alone placement job with its outputs.
 

@@ -82,6 +82,11 @@ def append_contributions(report: DataFrame, path: str, run_time: str) -> DataFra
     return rows
 
 
+def write_by_counter(rows: DataFrame, path: str) -> None:
+    """A table partitioned by counter, replaced as a whole."""
+    _replacing(rows, ["counter"]).parquet(path)
+
+
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """Quarantine table, replaced as a whole."""
-    _replacing(rejects, ["counter"]).parquet(path)
+    write_by_counter(rejects, path)

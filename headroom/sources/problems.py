@@ -94,7 +94,77 @@ def export_problems(slots: DataFrame, demands: DataFrame) -> DataFrame:
     )
 
 
+def with_placement(problems: DataFrame, placed: DataFrame) -> DataFrame:
+    """Problem rows whose processes stand where ``placed`` (pool, process_id, slot_id) puts them."""
+    places = placed.groupBy(F.col("pool").alias("problem_file")).agg(
+        F.map_from_entries(F.collect_list(F.struct("process_id", "slot_id"))).alias("places"))
+    return problems.join(places, "problem_file", "left").withColumn("process_list", F.expr(
+        "transform(process_list, p -> named_struct('id', p.id, 'required_cpu_power', p.required_cpu_power, "
+        "'required_memory', p.required_memory, 'required_network_bandwidth', p.required_network_bandwidth, "
+        "'computer_id', try_element_at(places, p.id)))")).drop("places")
+
+
 def write_problems(problems: DataFrame, path: str) -> None:
-    """One problem file per pool (a folder per problem_file), in the nested layout."""
+    """One problem file per pool (a folder per problem_file), in the nested layout; replaces all earlier ones."""
     (problems.repartition("problem_file").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("problem_file").parquet(path))
+     .option("partitionOverwriteMode", "static").partitionBy("problem_file").parquet(path))
+
+
+# XML problem files: element names with the fields that they stand for. Every element
+# with content carries an ``id`` attribute, unique in its file, that others refer to.
+XML_ROOT = "CloudBalance"
+XML_COMPUTER = {"id": "id", "cpuPower": "cpu_power", "memory": "memory", "networkBandwidth": "network_bandwidth", "cost": "cost"}
+XML_PROCESS = {"id": "id", "requiredCpuPower": "required_cpu_power", "requiredMemory": "required_memory",
+               "requiredNetworkBandwidth": "required_network_bandwidth"}
+XML_SCHEMA = (
+    "id long, computerList struct<CloudComputer: array<struct<_id: string, {}>>>, "
+    "processList struct<CloudProcess: array<struct<{}, computer: struct<_reference: string>>>>").format(
+    *(", ".join(f"{name}: long" for name in names) for names in (XML_COMPUTER, XML_PROCESS)))
+
+
+def problems_to_xml(problems: DataFrame) -> DataFrame:
+    """The text of each problem's XML file: problem_file, xml. Null numbers leave no element."""
+    def fields(names: dict[str, str], row: str) -> str:
+        return ", ".join(f"'{name}', {row}.{field}" for name, field in names.items())
+
+    place = "array_position(transform(computer_list, c -> c.id), p.computer_id)"
+    computers = f"transform(computer_list, (c, i) -> named_struct('_id', i + 3, {fields(XML_COMPUTER, 'c')}))"
+    processes = (f"transform(process_list, (p, i) -> named_struct('_id', i + size(computer_list) + 4, {fields(XML_PROCESS, 'p')}, "
+                 f"'computer', IF({place} > 0, named_struct('_reference', {place} + 2), NULL)))")
+    return problems.selectExpr(
+        "problem_file", f"to_xml(named_struct('_id', 1, 'id', problem_id, "
+        f"'computerList', named_struct('_id', 2, 'CloudComputer', {computers}), "
+        f"'processList', named_struct('_id', size(computer_list) + 3, 'CloudProcess', {processes})), "
+        f"map('rowTag', '{XML_ROOT}')) AS xml")
+
+
+def write_xml_problems(problems: DataFrame, path: str) -> None:
+    """One XML file per problem, in a folder of its name; replaces all earlier ones."""
+    (problems_to_xml(problems).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("problem_file").text(path))
+
+
+def read_xml_problems(spark: SparkSession, path: str) -> DataFrame:
+    """Problem rows from a folder of XML files.
+
+    References between elements are resolved inside each file. ``problem_file`` is
+    the name that ``write_xml_problems`` stored, else the file's own path.
+    """
+    files = spark.read.format("xml").option("rowTag", XML_ROOT).schema(XML_SCHEMA).load(path)
+    name = "problem_file" if "problem_file" in files.columns else "_metadata.file_path"
+
+    def fields(names: dict[str, str], row: str) -> str:
+        return ", ".join(f"'{field}', {row}.{name}" for name, field in names.items())
+
+    return files.selectExpr(
+        f"CAST({name} AS STRING) AS problem_file", "id AS problem_id",
+        "coalesce(computerList.CloudComputer, array()) AS cs", "coalesce(processList.CloudProcess, array()) AS ps",
+    ).selectExpr(
+        "problem_file", "problem_id", f"transform(cs, c -> named_struct({fields(XML_COMPUTER, 'c')})) AS computer_list",
+        f"transform(ps, p -> named_struct({fields(XML_PROCESS, 'p')}, 'computer_id', "
+        "get(cs, int(array_position(transform(cs, c -> c._id), p.computer._reference)) - 1).id)) AS process_list")
+
+
+def read_xml_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The files of ``write_xml_problems`` as text: problem_file, xml."""
+    return spark.read.text(path, wholetext=True).selectExpr("CAST(problem_file AS STRING) AS problem_file", "value AS xml")
