@@ -192,3 +192,37 @@ def rebalance_pools(slots: DataFrame, demands: DataFrame, whole_slots: bool = Fa
         if changes.isEmpty():
             return placed.select("pool", "process_id", "slot_id")
         placed, turn = written(apply_changes(placed, changes), "placement"), turn + 1
+
+
+def best_moves(slots: DataFrame, demands: DataFrame, k: int = 1000) -> DataFrame:
+    """The ``k`` best moves of single processes in every pool, scored against the current placement.
+
+    Ordered by delta_hard and delta_soft descending, then process and target slot.
+    No move gains more than its process relieves and saves by leaving, whatever the
+    target. So the processes that could gain most are scored first, and of the
+    others only those that could still displace the last of their k best moves.
+    """
+    placed = demands.selectExpr("pool", "process_id", *[f"coalesce({r}, 0L) AS {r}" for r in RESOURCES], "slot_id")
+    room = slot_room(slots.select(*KEYS, *RESOURCES, "cost"), placed)
+    relieved = _sum("coalesce(least(0, {r}_free + {r}) - least(0, {r}_free), 0L)")
+    leaving = placed.join(room, KEYS, "left").selectExpr(
+        "pool", "process_id", "slot_id AS from_slot_id", *RESOURCES, f"{relieved} AS relieved",
+        "IF(processes = 1, cost, 0L) AS saved")
+    order = "PARTITION BY pool ORDER BY {} DESC, {} DESC, process_id"
+    ranked = leaving.join(room.groupBy("pool").agg(F.count("*").alias("n_slots")), "pool").selectExpr(
+        "*", f"row_number() OVER ({order.format('relieved', 'saved')}) AS place")
+    targets = room.selectExpr("pool", "slot_id AS to_slot_id", *[f"{r}_free AS {r}_there" for r in RESOURCES], "opening")
+    added = _sum("least(0, {r}_there - {r}) - least(0, {r}_there)")
+
+    def top(items: DataFrame) -> DataFrame:
+        moves = items.join(targets, "pool").where("NOT from_slot_id <=> to_slot_id").selectExpr(
+            "pool", "process_id", "from_slot_id", "to_slot_id", f"relieved + {added} AS delta_hard", "saved - opening AS delta_soft")
+        return moves.selectExpr(
+            "*", f"row_number() OVER ({order.format('delta_hard', 'delta_soft')}, to_slot_id) AS rank").where(f"rank <= {int(k)}")
+
+    last = top(ranked.where(f"place <= {2 * int(k)} div greatest(n_slots - 1, 1) + 1")).where(f"rank = {int(k)}").selectExpr(
+        "pool", "struct(-delta_hard AS h, -delta_soft AS s, process_id AS p) AS last")
+    able = ranked.join(last, "pool", "left").where(
+        "last IS NULL OR struct(-relieved AS h, -saved AS s, process_id AS p) <= last")
+    return top(able).selectExpr("pool", "CAST(rank AS BIGINT) AS rank", "process_id", "from_slot_id", "to_slot_id",
+                                "delta_hard", "delta_soft")

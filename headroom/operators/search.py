@@ -20,8 +20,6 @@ from pyspark.sql import DataFrame
 RES = ["cpu", "ram", "disk"]
 
 PLACEMENT_SCHEMA = "pool string, process_id long, slot_id long"
-MOVES_SCHEMA = ("pool string, rank long, process_id long, from_slot_id long, to_slot_id long, "
-                "delta_hard long, delta_soft long")
 
 # Score used to mask moves that do not exist (a demand onto its own slot).
 _NEVER = np.iinfo(np.int64).min // 4
@@ -274,43 +272,3 @@ def candidate_plans(slots: DataFrame, demands: DataFrame) -> DataFrame:
         out.append(hardest.result().assign(plan="rebalanced"))
         return pd.concat(out)[["pool", "plan", "process_id", "slot_id"]]
     return _cogroup(slots, demands, run, PLANS_SCHEMA)
-
-
-def best_moves(slots: DataFrame, demands: DataFrame, k: int = 1000) -> DataFrame:
-    """The ``k`` best single-demand moves per pool, scored against the current placement.
-
-    Order: delta_hard desc, delta_soft desc, process_id, to_slot_id. Moves are
-    scored in the pool's task and only the kept ``k`` leave it.
-    """
-    def run(slots_pdf: pd.DataFrame, demands_pdf: pd.DataFrame) -> pd.DataFrame:
-        cols = ["pool", "rank", "process_id", "from_slot_id", "to_slot_id", "delta_hard", "delta_soft"]
-        if len(demands_pdf) == 0 or len(slots_pdf) == 0:
-            return pd.DataFrame({c: [] for c in cols})
-        pool = _Pool(slots_pdf, demands_pdf)
-        pids = pool.demands["process_id"].to_numpy(dtype=np.int64)
-        step = max(1, MOVE_BLOCK // len(pool.slot_ids))
-        kept = (np.zeros(0, np.int64),) * 4  # demand, target, delta_hard, delta_soft
-        for i in range(0, len(pool.req), step):
-            block = np.arange(i, min(i + step, len(pool.req)))
-            dh, dsf = pool.move_table(block)
-            r, c = np.nonzero(dh > _NEVER)
-            d_all = np.concatenate([kept[0], block[r]])
-            t_all = np.concatenate([kept[1], c])
-            h_all = np.concatenate([kept[2], dh[r, c]])
-            s_all = np.concatenate([kept[3], dsf[r, c]])
-            top = np.lexsort((pool.slot_ids[t_all], pids[d_all], -s_all, -h_all))[:k]
-            kept = (d_all[top], t_all[top], h_all[top], s_all[top])
-        ds, ts, h, s = kept
-        pid = pids[ds]
-        tid = pool.slot_ids[ts]
-        idx = np.arange(len(ds))
-        return pd.DataFrame({
-            "pool": pool.demands["pool"].iloc[0],
-            "rank": np.arange(1, len(idx) + 1, dtype=np.int64),
-            "process_id": pid[idx],
-            "from_slot_id": pool.slot_of(pool.at[ds[idx]]),
-            "to_slot_id": tid[idx],
-            "delta_hard": h[idx],
-            "delta_soft": s[idx],
-        })
-    return _cogroup(slots, demands, run, MOVES_SCHEMA)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.operators import placement as pl
+from headroom.operators import rebalance as rb
 from headroom.operators import search
 from headroom.session import written
 from headroom.sinks import writers
@@ -72,7 +73,7 @@ def placement_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.best_moves(_slots(spark, data_dir), _demands(spark, data_dir), k=1000)
+    return rb.best_moves(_slots(spark, data_dir), _demands(spark, data_dir), k=1000)
 
 
 def apply_best_moves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from headroom.operators import placement as pl
 from headroom.operators import search
-from headroom.operators.rebalance import rebalance_pools
+from headroom.operators.rebalance import best_moves, rebalance_pools
 from headroom.plans import forecast as pf
 from headroom.plans import ingest as pi
 from headroom.plans import placement as pp
@@ -83,7 +83,7 @@ def test_best_moves_match_full_rescoring(spark, seed):
     slots, req, start = random_problem(seed)
     s, d = frames(spark, slots, req, start)
     base = full_score(slots, {p: t for p, t in start.items()}, req)
-    moves = search.best_moves(s, d, k=1000).collect()
+    moves = best_moves(s, d, k=1000).collect()
     assert len(moves) == len(slots) * len(req) - sum(1 for t in start.values() if t is not None)
     for m in moves:
         trial = dict(start)
@@ -106,7 +106,7 @@ def test_solved_problems_obey_the_laws(spark):
     for r in solved:
         assert (r.hard, r.soft) >= start[r.pool]
     final = demands.drop("slot_id").join(pp.rebalance_placements(spark, folder), ["pool", "process_id"])
-    moves = search.best_moves(pp.problem_slots(spark, folder), final, k=1).collect()
+    moves = best_moves(pp.problem_slots(spark, folder), final, k=1).collect()
     assert not any(m.delta_hard > 0 or (m.delta_hard == 0 and m.delta_soft > 0) for m in moves)
 
 
@@ -171,7 +171,7 @@ def test_fleet_recommendation_laws(spark):
         assert score >= home[pool]
         if pool in moved:
             assert score > home[pool]
-    moves = search.best_moves(slots, placed, k=1).collect()
+    moves = best_moves(slots, placed, k=1).collect()
     assert not any(m.delta_hard > 0 or (m.delta_hard == 0 and m.delta_soft > 0) for m in moves)
     left = prc.remaining_overload(spark, folder)
     assert left.count() == pl.capacity_violations(pl.slot_load(slots, placed)).count()
