@@ -31,6 +31,8 @@ from headroom.sources.tables import read_table
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Stands for the first id after the ranks, wherever a text holds it.
+ADDED_TOKEN = "<|endoftext|>"
 MAX_TOKENS = 2048
 SEPARATOR = 0
 REMEMBERED_WORDS = 500_000
@@ -52,6 +54,7 @@ class TokenBytes(dict):
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encode = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                         special_tokens={}).encode_ordinary
+        self.added = struct.pack("<I", len(ranks))
 
     def plain(self, text: str) -> bytes:
         ids = self.encode(text)
@@ -66,6 +69,8 @@ class TokenBytes(dict):
         return ids
 
     def text(self, text: str) -> bytes:
+        if ADDED_TOKEN in text:
+            return self.added.join(map(self.text, text.split(ADDED_TOKEN)))
         first, *words = SPACE_AFTER_WORD.split(text) if AFTER_SPACE.search(text) else text.split(" ")
         return self.plain(first) + b"".join(map(self.__getitem__, words))
 

@@ -26,7 +26,7 @@ def documents():
     rng = random.Random(5)
     texts = ["\n".join(prose(rng, rng.randint(1, 30)) for _ in range(rng.randint(1, 6))) for _ in range(60)]
     texts += [texts[3], texts[3] + " more", texts[4].replace("river", "lake", 1), texts[5] + "\n" + texts[6]]
-    texts += [None, "", " ", "one", "a  b \n c", "<|endoftext|>", "É x 雪 " * 3, prose(rng, 6000), "x" * 3000]
+    texts += [None, "", " ", "one", "a  b \n c", "<|endoftext|>", "a <|endoftext|><|endoftext|> b", "É x 雪 " * 3, prose(rng, 6000), "x" * 3000]
     return [(i, t, "en", "s", 0, 7, 7) for i, t in enumerate(texts)]
 
 
@@ -42,7 +42,6 @@ def lowered(text):
 def test_packing_keeps_every_token_once(docs):
     pieces = packing.pack_table(docs).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for doc_id, text, *_ in documents():
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], dtype="<u4")
         own = pieces[pieces.doc_id == doc_id].sort_values("piece")
