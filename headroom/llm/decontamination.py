@@ -15,6 +15,7 @@ named columns are read, so further columns never clash.
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import repeat
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -86,11 +87,14 @@ def benchmark_patterns(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
             .groupBy("pattern").agg(F.collect_set("item_id").alias("items")))
 
 
-def search_pass(docs: DataFrame, patterns: list[tuple[bytes, list[str]]]) -> DataFrame:
-    """Search all documents for a bounded set of patterns."""
+def search_pass(docs: DataFrame, patterns: list[tuple[bytes, list[str]]], last: bool) -> DataFrame:
+    """Search all documents for a bounded set of patterns and add what is found to each row.
+
+    The text goes along to the next pass, so findings stay with their row.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(patterns)
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("spans", pa.list_(span)),
+    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("spans", pa.list_(span)),
                         ("items", pa.list_(pa.string()))])
 
     def search(batches):
@@ -102,16 +106,18 @@ def search_pass(docs: DataFrame, patterns: list[tuple[bytes, list[str]]]) -> Dat
         searches = [PatternSearch(n, found) for n, found in by_length.items()]
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            known = zip(batch["spans"].to_pylist(), batch["items"].to_pylist()) if "spans" in batch.schema.names else repeat(([], []))
+            for doc_id, text, (spans, ids) in zip(batch["doc_id"].to_pylist(), batch["text"], known):
                 words = plain_words(text.as_py())
                 found = [(start, start + s.length, pattern) for s in searches for start, pattern in s.find(words)]
-                spans = [{"start": a, "end": b} for a, b in merged([(a, b) for a, b, _ in found])]
-                rows.append((doc_id, len(words), spans, sorted({i for _, _, p in found for i in items[p]})))
-            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 4, schema)],
+                spans = merged([(s["start"], s["end"]) for s in spans] + [(a, b) for a, b, _ in found])
+                rows.append((doc_id, None if last else text.as_py(), len(words), [{"start": a, "end": b} for a, b in spans],
+                             sorted({*ids, *(i for _, _, p in found for i in items[p])})))
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 5, schema)],
                                   schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        search, "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>")
+    return docs.mapInArrow(
+        search, "doc_id long, text string, n_words long, spans array<struct<start:long,end:long>>, items array<string>")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -120,21 +126,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
     Returns doc_id, n_words, spans (word positions inside any occurrence, end
     exclusive) and items (ids of the items that occur). A benchmark with more
-    patterns than one task should hold is searched in several passes, whose
-    findings are then united. Document ids must be unique in that case.
+    patterns than one task should hold is searched in several passes; each adds
+    its findings to the rows of the one before.
     """
     patterns = written(benchmark_patterns(benchmark, window), "benchmark-patterns")
     passes = max(1, -(-patterns.count() // patterns_per_pass))
-    found = None
+    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     for k in range(passes):
         part = patterns.where(F.expr(f"pmod(xxhash64(pattern), {passes}) = {k}")).collect()
-        one = search_pass(docs, [(bytes(r["pattern"]), r["items"]) for r in part])
-        found = one if found is None else found.union(one)
-    if passes > 1:
-        found = found.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    return found
+        found = search_pass(found, [(bytes(r["pattern"]), r["items"]) for r in part], k == passes - 1)
+    return found.drop("text")
 
 
 def hit_words() -> Column:
