@@ -6,6 +6,10 @@ stays, documents that repeat benchmark items go, and the rest is packed.
 
 A stage takes (spark, docs, data_dir) and returns a DataFrame; all but the last
 return the columns of ``docs``.
+
+Defined results for every stage: a null or empty text is kept as it is, as are
+nulls in other columns; ties go to the smallest doc_id; an empty table stays empty.
+Rows that repeat a doc_id count as copies, of which the near-duplicate stage keeps one.
 """
 
 from __future__ import annotations
@@ -37,9 +41,9 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group; of repeated rows, one."""
     first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -86,10 +86,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, setting a private one only when none is configured.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    is. Only a session without the setting (a local test) gets a fresh folder.
+    is. Only a local session without the setting (a test) gets a fresh folder:
+    executors elsewhere would each write to a disk that no one else reads.
     """
     root = checkpoint_root(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="headroom-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
@@ -102,12 +105,26 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
 
 
+#: Folders that this process has made for intermediate tables.
+_work_dirs: list[str] = []
+
+
+def remove_work_tables(spark: SparkSession) -> None:
+    """Delete the intermediate tables that this process has stored; call it once results are saved."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    while _work_dirs:
+        path = jvm.org.apache.hadoop.fs.Path(_work_dirs.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` in the cluster's shared checkpoint folder and read it back.
 
     What led to it then runs once, however often the table is used, and later
-    steps read its files, also after executors are lost.
+    steps read its files, also after executors are lost. ``remove_work_tables``
+    deletes them.
     """
     path = new_work_dir(df.sparkSession, name)
+    _work_dirs.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
