@@ -1,72 +1,3 @@
 -- Demands of the fleet: each process's mean use per worker and part of the day, in slot units.
-WITH t AS (
-  SELECT (CASE WHEN length(trim(name)) >= 2 AND starts_with(trim(name), '"') AND ends_with(trim(name), '"') THEN substr(trim(name), 2, length(trim(name)) - 2) ELSE trim(name) END) AS worker, (CASE WHEN regexp_full_match((CASE WHEN length(trim(cpu)) >= 2 AND starts_with(trim(cpu), '"') AND ends_with(trim(cpu), '"') THEN substr(trim(cpu), 2, length(trim(cpu)) - 2) ELSE trim(cpu) END), '^[+-]?[0-9]+$') THEN TRY_CAST((CASE WHEN length(trim(cpu)) >= 2 AND starts_with(trim(cpu), '"') AND ends_with(trim(cpu), '"') THEN substr(trim(cpu), 2, length(trim(cpu)) - 2) ELSE trim(cpu) END) AS BIGINT) END) AS cpu, (CASE WHEN regexp_full_match((CASE WHEN length(trim(ram)) >= 2 AND starts_with(trim(ram), '"') AND ends_with(trim(ram), '"') THEN substr(trim(ram), 2, length(trim(ram)) - 2) ELSE trim(ram) END), '^[+-]?[0-9]+$') THEN TRY_CAST((CASE WHEN length(trim(ram)) >= 2 AND starts_with(trim(ram), '"') AND ends_with(trim(ram), '"') THEN substr(trim(ram), 2, length(trim(ram)) - 2) ELSE trim(ram) END) AS BIGINT) END) AS ram,
-         (CASE WHEN regexp_full_match((CASE WHEN length(trim(disk)) >= 2 AND starts_with(trim(disk), '"') AND ends_with(trim(disk), '"') THEN substr(trim(disk), 2, length(trim(disk)) - 2) ELSE trim(disk) END), '^[+-]?[0-9]+$') THEN TRY_CAST((CASE WHEN length(trim(disk)) >= 2 AND starts_with(trim(disk), '"') AND ends_with(trim(disk), '"') THEN substr(trim(disk), 2, length(trim(disk)) - 2) ELSE trim(disk) END) AS BIGINT) END) AS disk, (CASE WHEN regexp_full_match((CASE WHEN length(trim(cost)) >= 2 AND starts_with(trim(cost), '"') AND ends_with(trim(cost), '"') THEN substr(trim(cost), 2, length(trim(cost)) - 2) ELSE trim(cost) END), '^[+-]?[0-9]+$') THEN TRY_CAST((CASE WHEN length(trim(cost)) >= 2 AND starts_with(trim(cost), '"') AND ends_with(trim(cost), '"') THEN substr(trim(cost), 2, length(trim(cost)) - 2) ELSE trim(cost) END) AS BIGINT) END) AS cost, cluster AS pool
-  FROM fleet_workers
-), v AS (
-  SELECT * FROM t WHERE coalesce(length(worker), 0) > 0 AND cpu IS NOT NULL AND ram IS NOT NULL AND disk IS NOT NULL
-), agreed AS (
-  SELECT worker, any_value(cpu) AS cpu, any_value(ram) AS ram, any_value(disk) AS disk, any_value(cost) AS cost,
-         any_value(pool) AS pool
-  FROM (SELECT DISTINCT * FROM v) GROUP BY worker HAVING count(*) = 1
-), workers AS (SELECT row_number() OVER (ORDER BY worker) AS worker_id, worker, cpu, ram, disk, cost, pool FROM agreed),
-s AS (
-  SELECT sample_id, any_value(worker) AS worker, any_value(counter) AS counter, any_value(ts) AS ts,
-         any_value(total) AS total, any_value(processes) AS processes
-  FROM process_samples GROUP BY sample_id
-), p AS (
-  SELECT *, CAST(((hour(ts) + 20) % 24) // 6 AS INTEGER) AS period_id,
-         ['mor', 'day', 'eve', 'nig'][((hour(ts) + 20) % 24) // 6 + 1] AS period
-  FROM s
-), long AS (
-  SELECT p.sample_id, p.worker, p.counter, p.ts, p.total, p.period, p.period_id,
-         u.e.process AS process, CAST(u.i AS INTEGER) AS position, u.e.value AS value
-  FROM p, LATERAL (SELECT unnest(p.processes) AS e, generate_subscripts(p.processes, 1) AS i) u
-), cap AS (
-  SELECT worker, counter, period, any_value(period_id) AS period_id,
-         arg_min(total, (ts, sample_id)) AS capacity, count(*) AS samples
-  FROM p GROUP BY ALL
-), sums AS (
-  SELECT p.sample_id, coalesce((SELECT sum(coalesce(e.value, 0.0)) FROM (SELECT unnest(p.processes) AS e)), 0.0) AS load
-  FROM p
-), load AS (
-  SELECT p.sample_id, p.worker, p.counter, p.period, p.ts, sums.load, cap.capacity,
-         sums.load > 0.6 * cap.capacity AS flagged
-  FROM p JOIN sums USING (sample_id) JOIN cap USING (worker, counter, period)
-), rate AS (
-  SELECT worker, counter, period, count(*) AS samples, count(*) FILTER (WHERE flagged) AS flagged,
-         100.0::DOUBLE * count(*) FILTER (WHERE flagged) / count(*) AS rate
-  FROM load GROUP BY ALL
-), over AS (
-  SELECT * FROM rate WHERE 100 * flagged > 60 * samples
-), share AS (
-  SELECT l.*, CASE WHEN l.value IS NULL OR sums.load = 0 THEN NULL ELSE l.value / sums.load END AS share
-  FROM long l JOIN sums USING (sample_id)
-), contrib AS (
-  SELECT worker, counter, period, process, min(position) AS position, avg(share) AS contribution
-  FROM share SEMI JOIN over USING (worker, counter, period) GROUP BY ALL
-), report AS (
-  SELECT c.worker, c.counter, c.period, o.rate, c.process, c.position, c.contribution
-  FROM contrib c JOIN over o USING (worker, counter, period)
-)
-, slots AS (
-  SELECT w.pool, 4 * w.worker_id + g.period_id AS slot_id, g.worker, g.period,
-         CASE WHEN g.has_cpu THEN w.cpu ELSE 0 END AS cpu, CASE WHEN g.has_ram THEN w.ram ELSE 0 END AS ram,
-         CASE WHEN g.has_disk THEN w.disk ELSE 0 END AS disk, coalesce(w.cost, 0) AS cost
-  FROM (SELECT worker, period, any_value(period_id) AS period_id, bool_or(counter = 'CPU') AS has_cpu,
-               bool_or(counter = 'RAM') AS has_ram, bool_or(counter = 'DISK') AS has_disk FROM p GROUP BY worker, period) g
-  JOIN workers w USING (worker)
-), means AS (
-  SELECT worker, counter, period, any_value(period_id) AS period_id, process, avg(value) AS mean_value FROM long GROUP BY worker, counter, period, process
-), d0 AS (
-  SELECT w.pool, m.worker, m.period, m.process,
-         coalesce(trunc(max(CASE WHEN m.counter = 'CPU' THEN m.mean_value END) * 0.01 * any_value(w.cpu)), 0)::BIGINT AS cpu,
-         coalesce(trunc(max(CASE WHEN m.counter = 'RAM' THEN m.mean_value END) / 1e6), 0)::BIGINT AS ram,
-         coalesce(trunc(max(CASE WHEN m.counter = 'DISK' THEN m.mean_value END) / 1e9), 0)::BIGINT AS disk,
-         4 * any_value(w.worker_id) + any_value(m.period_id) AS home_slot_id
-  FROM means m JOIN workers w USING (worker) GROUP BY w.pool, m.worker, m.period, m.process
-), demands AS (
-  SELECT pool, row_number() OVER (PARTITION BY pool ORDER BY home_slot_id, process) AS process_id, worker, period, process,
-         cpu, ram, disk, home_slot_id, home_slot_id AS slot_id FROM d0
-)
+-- Parts: inventory, usage, fleet
 SELECT * FROM demands

@@ -1,9 +1,6 @@
 -- Rejected counter samples with the first failing rule.
-WITH norm AS (
-  SELECT *, trim(CASE WHEN length(trim(worker)) >= 2 AND starts_with(trim(worker), '"') AND ends_with(trim(worker), '"')
-                      THEN substr(trim(worker), 2, length(trim(worker)) - 2) ELSE trim(worker) END) AS w
-  FROM counter_samples
-), r AS (
+-- Parts: samples
+r AS (
   SELECT *, CASE WHEN w IS NULL OR w = '' THEN 'no_worker' WHEN ts IS NULL THEN 'no_ts'
                  WHEN used IS NULL THEN 'no_used' END AS reason
   FROM norm
