@@ -3,7 +3,8 @@
 Each ``sql/<query>.sql`` file computes the same rows as the Spark query of that name
 from the fleet tables (registered as views under their table names). What several
 queries need is defined once in ``sql/parts``; a query names the files it takes
-definitions from, may replace some by its own, and ends with its SELECT.
+definitions from, may replace some by its own, and ends with its SELECT. A file with
+a WITH clause of its own stands as it is.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ def _read(name: str) -> str:
 def load(name: str) -> str:
     """One statement for a query, with the definitions it needs in a WITH clause."""
     text = _read(name)
+    if re.search(r"^WITH\b", text, re.MULTILINE):
+        return text
     parts = re.search(PARTS, text)
     definitions = {}
     for source in [*(_read(f"parts/{part}") for part in (parts[1].split(", ") if parts else [])), text]:
