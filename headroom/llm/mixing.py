@@ -31,6 +31,8 @@ MAX_EPOCHS = 2.0
 SEED = 42
 #: Slices of a source's seeded order; only the one in which its target ends is ranked.
 SLICES = 1 << 16
+#: Parts in which a source's documents meet its target.
+SHARES = 64
 
 
 def with_sizes(docs: DataFrame) -> DataFrame:
@@ -85,7 +87,9 @@ def take_words(sized: DataFrame, sources: DataFrame, seed: int = SEED) -> DataFr
         "source AS cut_source", "slice AS cut", "before")
     wanted = wanted.join(last, F.expr("name <=> cut_source"), "left").drop("cut_source")
 
-    rows = ordered.join(wanted, F.expr("source <=> name")).drop("name")
+    # What a source gives is repeated for each share of its documents, so a large source is joined by many tasks.
+    wanted = wanted.selectExpr("*", f"explode(sequence(0, {SHARES - 1})) AS share")
+    rows = ordered.join(wanted, F.expr(f"source <=> name AND slice % {SHARES} = share")).drop("name", "share")
     columns = ["doc_id", "source", "size", "source_size", "target", "passes"]
     early = rows.where("cut IS NULL OR slice <> cut").selectExpr(
         *columns, "CASE WHEN slice < cut THEN size ELSE 0L END AS part")
