@@ -30,7 +30,7 @@ BUDGET = 1.5
 MAX_EPOCHS = 2.0
 SEED = 42
 #: Slices of a source's seeded order; only the one in which its target ends is ranked.
-SLICES = 1 << 16
+SLICES = 1 << 12
 #: Parts in which a source's documents meet its target.
 SHARES = 64
 
