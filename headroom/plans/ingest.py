@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.operators import attribution as at
-from headroom.operators import samples as smp
 from headroom.operators import series as ser
 from headroom.operators import trends as tr
 from headroom.plans.forecast import DEFAULT_ALGORITHM, RUN_TIME, fit_models, forecast, write_forecast_outputs

@@ -4,6 +4,7 @@ import datetime as dt
 
 from headroom.operators import placement as pl
 from headroom.operators import search
+from headroom.operators.rebalance import best_moves
 from headroom.operators import whatif as wi
 
 SLOTS = "pool string, slot_id long, cpu long, ram long, disk long, cost long"
@@ -61,7 +62,7 @@ def test_rebalance_laws_on_random_problem(spark):
     after = score(s_df, placed)
     assert final.count() == 20 and after[2] == 0
     assert (after[0], after[1]) >= (before[0], before[1])
-    moves = search.best_moves(s_df, placed, k=1000).collect()
+    moves = best_moves(s_df, placed, k=1000).collect()
     assert not any(m.delta_hard > 0 or (m.delta_hard == 0 and m.delta_soft > 0) for m in moves)
     # every scored move equals a full re-score
     m = moves[0]

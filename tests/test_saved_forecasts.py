@@ -6,8 +6,6 @@ from collections import defaultdict
 
 import pytest
 
-from headroom.operators import samples as smp
-from headroom.operators import trends as tr
 from headroom.plans import forecast as pf
 from headroom.plans import ingest as pi
 from headroom.sources import counter_logs as cl
