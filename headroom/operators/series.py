@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headroom.functions.ranking import rank_within
+
 # Look-back flags and their spans, widest first; spans are calendar intervals.
 LOOKBACKS = (
     ("Y", "INTERVAL '1' YEAR"),
@@ -203,9 +205,12 @@ def moments_by_run_time(clean: DataFrame, run_times: list[str], flags: list[str]
 
 def moving_average_series(points: DataFrame, window: int = 3,
                           keys: list[str] | None = None,
-                          bucket_rows: int = MOVING_AVERAGE_BUCKET) -> DataFrame:
+                          bucket_rows: int = MOVING_AVERAGE_BUCKET, order: str = "time") -> DataFrame:
     """Trailing mean over full windows, re-indexed from 0, in time (``x``) order.
 
+    ``order="value"`` averages neighbouring values instead, smallest first, as some
+    older forecasts did.
+
     A series of ``n >= window`` points gives ``n - window + 1`` points, point
     ``j`` being the mean of ``y`` over ``x = j .. j + window - 1``; a shorter
     series is returned unchanged. Windows run inside ``(series, bucket)``
@@ -217,7 +222,11 @@ def moving_average_series(points: DataFrame, window: int = 3,
         raise ValueError("window must be at least 1")
     if bucket_rows < window:
         raise ValueError("bucket_rows must be at least the window")
+    if order not in ("time", "value"):
+        raise ValueError(f"unknown order: {order!r}")
     keys = keys or LOOKBACK_SERIES
+    if order == "value":
+        points = rank_within(points.selectExpr(*keys, "y", "x AS at"), keys, ["y", "at"], name="x")
     k, b = int(window), int(bucket_rows)
     spread = points.selectExpr(
         *keys, "x", "y", f"x DIV {b} AS _home",

@@ -82,3 +82,10 @@ def test_fits_worked_by_hand(spark, algo, slope):
                                    "worker string, counter string, flag string, x long, y double")
     model = tr.fit_origin_trend(tr.series_moments(points), algo).first()
     assert model.slope == pytest.approx(slope, abs=1e-6)
+
+
+def test_moving_average_in_value_order(spark):
+    rows = [("w", "CPU", "Y", x, y) for x, y in enumerate([40.0, 10.0, 30.0, 20.0])]
+    points = spark.createDataFrame(rows, "worker string, counter string, flag string, x long, y double")
+    got = ser.moving_average_series(points, window=3, order="value").orderBy("x").collect()
+    assert [(r.x, r.y) for r in got] == [(0, 20.0), (1, 30.0)]
