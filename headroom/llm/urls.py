@@ -30,7 +30,7 @@ RULES = (
 )
 
 # Labelled URLs the model learns from by default: sites that sell gambling,
-# medicine, adult content, tracking or bulk links, and others.
+# medicine, adult content or bulk links, that count visitors, and others.
 BLOCKED_URLS = """
 casino-royal.com/en/12 online-casino.net/de/7 www.casino-bonus.org/fr/3.html casinowin24.com/en/5/ m.slots-casino.net/es/9
 best-bets.com/en/31 sports-bets.org/de/4 www.free-bet.net/en/8.html betting-tips.com/fr/2 freebets-now.net/es/77/
