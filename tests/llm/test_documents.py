@@ -2,12 +2,15 @@
 
 import os
 import random
+import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -149,22 +152,40 @@ def test_short_lines_go_only_when_equal(spark):
     assert got == {0: (texts[0], 0), 1: ("\none two three five\nRead", 1), 2: ("", 1)}
 
 
-def test_scores_are_log_probabilities(docs):
-    rows = {r.doc_id: r for r in scoring.score_texts(docs, docs.doc_id % 3 != 0, prior=5.0).collect()}
-    texts = {d: [w for w in lowered(t).replace("\n", " ").split(" ") if w] + [None] for d, t, *_ in documents()}
-    texts[next(d for d, t, *_ in documents() if t == "a  b \n c")] = ["a", "b", "c", None]
-    single, pair = {}, {}
+@pytest.mark.parametrize(("priors", "block_bytes"), [((5.0,), 1 << 20), ((5.0, 2.0), 9000), ((5.0, 2.0, 0.5), 9000)])
+def test_scores_are_log_probabilities(docs, priors, block_bytes):
+    rows = {r.doc_id: r for r in scoring.score_texts(docs, docs.doc_id % 3 != 0, priors, block_bytes).collect()}
+    texts = {d: re.findall(r"[^\x20\x09-\x0D]+", lowered(t)) + [None] for d, t, *_ in documents()}
+    order, counts = len(priors) + 1, Counter()
     for d, words in texts.items():
         if d % 3:
-            for before, word in zip(["<start>", *words], words):
-                single[word] = single.get(word, 0) + 1
-                pair[before, word] = pair.get((before, word), 0) + 1
-    total, histories = sum(single.values()), single | {"<start>": single[None]}
+            marked = ["<start>"] * (order - 1) + words
+            for at in range(order - 1, len(marked)):
+                counts.update(tuple(marked[at - k: at + 1]) for k in range(order))
+    single = {gram: n for gram, n in counts.items() if len(gram) == 1}
+    total = sum(single.values())
+
+    def chance(context, word):
+        if not context:
+            return (counts[(word,)] + 1) / (total + len(single) + 1)
+        seen = counts[(None,)] if context[-1] == "<start>" else counts[context]
+        prior = priors[len(context) - 1]
+        return (counts[(*context, word)] + prior * chance(context[1:], word)) / (seen + prior)
+
     for d, words in texts.items():
-        p = [(single.get(w, 0) + 1) / (total + len(single) + 1) for w in words]
-        q = [(pair.get((b, w), 0) + 5 * x) / (histories.get(b, 0) + 5) for b, w, x in zip(["<start>", *words], words, p)]
+        marked = ["<start>"] * (order - 1) + words
+        score = sum(np.log10(chance(tuple(marked[i: i + order - 1]), w)) for i, w in enumerate(words))
         assert rows[d].n_tokens == len(words) and rows[d].train_tokens == total
-        assert np.isclose(rows[d].base_score, np.log10(p).sum()) and np.isclose(rows[d].score, np.log10(q).sum())
+        assert rows[d].n_known == sum((w,) in single for w in words)
+        assert np.isclose(rows[d].base_score, sum(np.log10(chance((), w)) for w in words))
+        assert np.isclose(rows[d].score, score)
+
+
+def test_scores_of_repeated_rows(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, None), (None, "a b c")]
+    scored = scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect()
+    assert len(scored) == 4 and {r.train_tokens for r in scored} == {13}
+    assert len({r.score for r in scored if r.n_tokens == 4}) == 1
 
 
 def test_toxicity_on_held_out_texts(spark):
