@@ -3,8 +3,10 @@
 The signs of a vector's products with random directions form a signature; two
 vectors at a small angle share it often. Several independent tables of
 signatures make it near certain that a pair at the threshold meets in one of
-them. Vectors that meet are compared exactly, in blocks of bounded size, so a
-bucket that holds a large share of all vectors is spread over many tasks.
+them. Ids and signatures alone are sent to every table; vectors follow only where
+a whole signature is close to another one that was not met before. There they are
+compared exactly. Both steps work on blocks of bounded size, so a bucket that
+holds a large share of all vectors is spread over many tasks.
 
 Defined results: vectors that are null, empty, zero or hold null or non-finite
 components link with nothing and stand for themselves; equal vectors link with
@@ -14,10 +16,12 @@ column are read, so further columns never clash.
 
 from __future__ import annotations
 
-from math import acos, ceil, log, log2, pi
+from collections.abc import Iterable, Iterator
+from math import acos, ceil, log, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +33,8 @@ MIN_COSINE = 0.95
 #: Chance that a pair exactly at the threshold meets in at least one table.
 RECALL = 0.995
 BLOCK_VECTORS = 1024
+#: Signature words that one step compares; bounds its memory.
+COMPARED_AT_ONCE = 1 << 22
 
 
 def signature_shape(vectors: int, min_cosine: float = MIN_COSINE, recall: float = RECALL) -> tuple[int, int]:
@@ -38,11 +44,56 @@ def signature_shape(vectors: int, min_cosine: float = MIN_COSINE, recall: float
     return bits, ceil(log(1 - recall) / log(1 - same))
 
 
+def rows_of(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    chunks = lists.chunks if isinstance(lists, pa.ChunkedArray) else [lists]
+    return np.concatenate([c.flatten().to_numpy() for c in chunks]).reshape(-1, width)
+
+
 def signatures(vectors: np.ndarray, bits: int, tables: int) -> np.ndarray:
     """One whole number per vector and table; the directions depend on the length only."""
     planes = np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1], bits * tables))
     signs = (vectors @ planes > 0).reshape(len(vectors), tables, bits)
-    return signs @ (1 << np.arange(bits, dtype=np.int64))
+    return (signs @ (1 << np.arange(bits, dtype=np.int64))).astype(np.int32)
+
+
+def most_differing_bits(bits: int, min_cosine: float) -> float:
+    """Bits of a signature that a pair at the threshold exceeds about once in a billion cases."""
+    apart = acos(min_cosine) / pi
+    return bits * apart + 6 * sqrt(bits * apart * (1 - apart))
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Deal batches sorted by ``keys`` out anew so that none cuts a group, with the places where groups begin and end."""
+    rest = []
+    for batch in batches:
+        table = pa.Table.from_batches([*rest, batch])
+        columns = np.stack([table[k].to_numpy() for k in keys])
+        starts = np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(axis=0)) + 1
+        if len(starts):
+            yield table.slice(0, starts[-1]), [0, *starts.tolist()]
+        rest = table.slice(starts[-1] if len(starts) else 0).to_batches()
+    last = sum(batch.num_rows for batch in rest)
+    if last:
+        yield pa.Table.from_batches(rest), [0, last]
+
+
+def with_likely_partner(signs: np.ndarray, block: np.ndarray, table: int, most: float) -> np.ndarray:
+    """Which vectors of a bucket have a partner of few differing bits that they met in no earlier table.
+
+    Where there are two blocks, only partners in the other one count.
+    """
+    found, at_once = np.zeros(len(signs), dtype=bool), max(1, COMPARED_AT_ONCE // signs.size)
+    for first in range(0, len(signs), at_once):
+        rows = slice(first, first + at_once)
+        differing = np.bitwise_count(signs[rows, None] ^ signs[None])
+        likely = (differing.sum(axis=2, dtype=np.int32) <= most) & (differing[:, :, :table] > 0).all(axis=2)
+        if block.min() != block.max():
+            likely &= block[rows, None] != block
+        else:
+            likely[np.arange(len(likely)), np.arange(first, first + len(likely))] = False
+        found[rows] = likely.any(axis=1)
+    return found
 
 
 def linked_block(rows: dict[str, np.ndarray], cols: dict[str, np.ndarray], table: int, same: bool,
@@ -74,46 +125,56 @@ def vector_links(distinct: DataFrame, count: int, min_cosine: float = MIN_COSINE
     included, rep was newly linked with; other ties rep to its neighbours.
     """
     bits, tables = signature_shape(count, min_cosine)
+    most = most_differing_bits(bits * tables, min_cosine)
+    place = ["number", "length", "bucket", "low", "high"]
 
     def sign(batches):
         for batch in batches:
-            lengths = np.array([len(v) for v in batch["v"]], dtype=np.int64)
+            lengths = pc.list_value_length(batch["v"]).to_numpy()
             for length in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == length))
-                unit = np.array(part["v"].to_pylist(), dtype=np.float64)
-                signs = signatures(unit, bits, tables)
-                for t in range(tables):
-                    yield pa.record_batch(
-                        [pa.array(np.full(len(unit), t * 100_000 + length, dtype=np.int64)), pa.array(signs[:, t]),
-                         part["rep"], part["copies"], part["v"], pa.array(list(signs))],
-                        names=["space", "bucket", "rep", "copies", "v", "signs"])
-
-    signed = distinct.mapInArrow(
-        sign, "space long, bucket long, rep long, copies long, v array<double>, signs array<long>")
-    signed = written(signed, "vector-signatures")
-    # A bucket of several blocks compares every two of them in a task of their own.
-    blocks = (signed.groupBy("space", "bucket").agg(F.count("*").alias("n")).where("n > 1")
-              .select("space", "bucket", F.expr(f"int(ceil(n / {BLOCK_VECTORS}))").alias("blocks")))
-    dealt = (signed.join(blocks, ["space", "bucket"])
+                signs = signatures(rows_of(part["v"], length), bits, tables)
+                yield pa.record_batch([part["rep"], pa.array(np.full(len(signs), length, dtype=np.int32)),
+                                       pa.array(list(signs), pa.list_(pa.int32()))], names=["rep", "length", "signs"])
+
+    signed = written(distinct.mapInArrow(sign, "rep long, length int, signs array<int>"), "vector-signatures")
+    spread = signed.selectExpr("rep", "length", "signs", "posexplode(signs) AS (number, bucket)")
+    # A bucket of several blocks compares every two of them by themselves.
+    blocks = (spread.groupBy("number", "length", "bucket").agg(F.count("*").alias("n")).where("n > 1")
+              .selectExpr("number", "length", "bucket", f"int(ceil(n / {BLOCK_VECTORS})) AS blocks"))
+    dealt = (spread.join(blocks, ["number", "length", "bucket"])
              .withColumn("block", F.expr("int(pmod(xxhash64(rep), blocks))"))
              .withColumn("against", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .selectExpr("space", "bucket", "least(block, against) AS low", "greatest(block, against) AS high",
-                         "block", "rep", "copies", "v", "signs"))
-
-    def compare(key, table):
-        space, low, high = key[0].as_py(), key[2].as_py(), key[3].as_py()
-        block = table["block"].to_numpy()
-        unit = np.array(table["v"].to_pylist(), dtype=np.float64)
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        own = {"unit": unit, "signs": np.array(table["signs"].to_pylist(), dtype=np.int64)}
-        near = linked_block(own, own, space // 100_000, True, min_cosine)
-        across = near & (block[:, None] != block[None, :]) if low != high else near
-        rep, copies = table["rep"].to_numpy(), table["copies"].to_numpy()
-        links = across @ copies
-        hit = links > 0
-        return pa.table({"rep": rep[hit], "links": links[hit], "other": rep[component_labels(across)][hit]})
-
-    return written(dealt.groupBy("space", "bucket", "low", "high").applyInArrow(
+             .selectExpr("number", "length", "bucket", "least(block, against) AS low", "greatest(block, against) AS high",
+                         "block", "rep", "signs"))
+
+    def sift(batches):
+        for table, bounds in whole_groups(batches, place):
+            signs, block, number = rows_of(table["signs"], tables), table["block"].to_numpy(), table["number"].to_numpy()
+            found = [with_likely_partner(signs[a:b], block[a:b], number[a], most) for a, b in zip(bounds, bounds[1:])]
+            yield from table.filter(pa.array(np.concatenate(found))).to_batches()
+
+    # Only ids and signatures travel to all tables; vectors follow where a partner is likely.
+    likely = written(dealt.repartition(*place).sortWithinPartitions(*place).mapInArrow(sift, dealt.schema), "likely-vectors")
+
+    def compare(batches):
+        for table, bounds in whole_groups(batches, place):
+            rep, copies, block = (table[c].to_numpy() for c in ("rep", "copies", "block"))
+            low, high, number, length = (table[c].to_numpy() for c in ("low", "high", "number", "length"))
+            signs, vectors = rows_of(table["signs"], tables), table["v"]
+            for a, b in zip(bounds, bounds[1:]):
+                unit = rows_of(vectors.slice(a, b - a), length[a])
+                own = {"unit": unit / np.linalg.norm(unit, axis=1, keepdims=True), "signs": signs[a:b]}
+                near = linked_block(own, own, number[a], True, min_cosine)
+                if low[a] != high[a]:
+                    near &= block[a:b, None] != block[None, a:b]
+                links = near @ copies[a:b]
+                hit = links > 0
+                if hit.any():
+                    yield pa.record_batch([pa.array(rep[a:b][hit]), pa.array(links[hit]),
+                                           pa.array(rep[a:b][component_labels(near)][hit])], names=["rep", "links", "other"])
+
+    return written(likely.join(distinct, "rep").repartition(*place).sortWithinPartitions(*place).mapInArrow(
         compare, "rep long, links long, other long"), "vector-links")
 
 

@@ -36,6 +36,24 @@ def test_vectors_link_exactly_the_close_ones(spark):
     assert got.component_id.iloc[:120].tolist() == [i // 4 * 4 for i in range(120)]
 
 
+def test_links_of_large_groups_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_VECTORS", 40)
+    monkeypatch.setattr(vectors, "COMPARED_AT_ONCE", 2000)
+    rng = np.random.default_rng(6)
+    center = rng.standard_normal(24)
+    rows = np.concatenate([center + rng.standard_normal((300, 24)) * 0.12, rng.standard_normal((200, 24))])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.95) & ~np.eye(len(rows), dtype=bool)
+    table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(rows)], "vec_id long, embedding array<double>, rep string")
+    got = vectors.near_duplicate_vectors(table).toPandas().set_index("vec_id").sort_index()
+    assert (got.n_links <= near.sum(axis=1)).all() and got.n_links.sum() >= 0.99 * near.sum()
+    assert (got.component_id[:300] == 0).all() and got.kept[300:].all()
+
+
+def test_no_vectors(spark):
+    assert vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Not this</title><style>p{}</style></head><body class="has-sidebar"><header>Site
 </header><nav><ul><li>Home<li>Shop</ul></nav><div id="wrap"><div class="cookie-notice">We use cookies</div><article>
 <h1>Rivers &amp; stones</h1><p>One  long
