@@ -60,7 +60,8 @@ def gram_keys(words: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
     """A key for the n-gram that ends at each token, one row per length.
 
     ``words`` are hashes. Texts begin as if start marks stood before them. Only
-    keys of single words are odd.
+    keys of single words are odd. Longer n-grams keep 56 bits, which makes their
+    sorted keys smaller to send: among 10^12 of them, one in 70,000 shares its key.
     """
     keys = [words | np.uint64(1)]
     for length in range(2, order + 1):
@@ -68,7 +69,7 @@ def gram_keys(words: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
         context[starts] = length
         mixed = (context ^ context >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + words
         mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        keys.append((mixed ^ mixed >> np.uint64(32)) & ~np.uint64(1))
+        keys.append((mixed ^ mixed >> np.uint64(32)) & ~np.uint64(0xFF))
     return np.stack(keys)
 
 
