@@ -239,3 +239,18 @@ def test_placement_runs_from_another_folder(tmp_path):
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True)
     assert "rows" in done.stdout, done.stderr[-2000:]
+
+
+def test_many_small_log_files_make_few_batches(spark, tmp_path):
+    for i in range(30):
+        (tmp_path / "landing" / f"w{i}").mkdir(parents=True)
+        # Made-up log lines, the second without a worker.
+        (tmp_path / "landing" / f"w{i}" / "cpu.csv").write_text(f"w{i},01/02/2026 3:04:05.000,{i}\n,,\n")
+    landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
+    jobs.stream_log_files(spark, landing, out, ckpt).awaitTermination()
+    assert len([f for f in os.listdir(ckpt + "/commits") if f.isdigit()]) == 1
+    # A new checkpoint takes all files again, a few at a time, and stores nothing twice.
+    jobs.stream_log_files(spark, landing, out, ckpt + "2", bytes_per_batch=400).awaitTermination()
+    assert len([f for f in os.listdir(ckpt + "2/commits") if f.isdigit()]) > 1
+    assert sorted(r.file_name for r in spark.read.parquet(out + "/samples").collect()) == sorted(f"w{i}/cpu.csv" for i in range(30))
+    assert spark.read.parquet(out + "/rejects").count() == 30
