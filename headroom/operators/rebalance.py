@@ -23,6 +23,8 @@ No round limit is needed: each round raises a pool's score or ends its search.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -75,28 +77,39 @@ def movable_items(room: DataFrame, placed: DataFrame, whole_slots: bool) -> Data
     return items
 
 
-def unsurpassed_slots(room: DataFrame, n_slots: int) -> DataFrame:
-    """The slots of each pool that at most one other surpasses in room and opening cost."""
-    columns = [*KEYS, *[f"{r}_free" for r in RESOURCES], "opening"]
+def unsurpassed_slots(room: DataFrame, largest_pool: int) -> DataFrame:
+    """The slots of each pool that at most one other surpasses in room and opening cost.
 
-    def keep(slots: pd.DataFrame) -> pd.DataFrame:
-        worth = np.column_stack([*[slots[f"{r}_free"].clip(lower=0) for r in RESOURCES], -slots["opening"]])
-        order = np.lexsort((slots["slot_id"], -worth.astype(float).sum(axis=1)))
-        kept = np.empty((len(order), 4), dtype=np.int64)
-        chosen = []
-        for k in order:
-            if (kept[:len(chosen)] >= worth[k]).all(axis=1).sum() < 2:
-                kept[len(chosen)] = worth[k]
-                chosen.append(k)
-        return slots.iloc[chosen]
-
-    schema = room.select(columns).schema
-    parts = n_slots // SLOTS_PER_TASK
+    Spark sorts the slots so that those which surpass a slot come before it. A
+    task then goes through many pools in one pass and holds only one pool's short list.
+    """
+    columns = [*KEYS, *[f"{r}_free" for r in RESOURCES], "opening"]
+    tasks = int(room.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    worth = " + ".join(f"double(greatest({r}_free, 0L))" for r in RESOURCES) + " - double(opening)"
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, best, n = None, np.empty((64, len(RESOURCES) + 1), dtype=np.int64), 0
+        for slots in batches:
+            rows = np.column_stack([*[slots[f"{r}_free"].clip(lower=0) for r in RESOURCES], -slots["opening"]])
+            chosen = []
+            for k, own in enumerate(zip(slots["pool"], slots["part"])):
+                if own != group:
+                    group, n = own, 0
+                if (best[:n] >= rows[k]).all(axis=1).sum() < 2:
+                    if n == len(best):
+                        best = np.concatenate([best, np.empty_like(best)])
+                    best[n], n = rows[k], n + 1
+                    chosen.append(k)
+            yield slots.iloc[chosen]
+
+    parts = max(1, largest_pool // SLOTS_PER_TASK)
     best = room.select(columns)
-    while parts > 1:
-        best = best.groupBy("pool", F.expr(f"pmod(xxhash64(slot_id), {parts})")).applyInPandas(lambda s: keep(s), schema)
-        parts //= 16
-    return best.groupBy("pool").applyInPandas(lambda s: keep(s), schema)
+    while True:
+        dealt = best.selectExpr(*columns, f"pmod(xxhash64(slot_id), {parts}) AS part").repartition(tasks, "pool", "part")
+        best = dealt.sortWithinPartitions("pool", "part", F.expr(worth).desc(), "slot_id").mapInPandas(keep, dealt.schema)
+        if parts == 1:
+            return best.select(columns)
+        parts = max(1, parts // 16)
 
 
 def score_moves(items: DataFrame, targets: DataFrame, on: list[str]) -> DataFrame:
@@ -120,13 +133,14 @@ def best_changes(scored: DataFrame) -> DataFrame:
     return scored.where(IMPROVES).groupBy(*KEYS).agg(F.expr(f"max_by({change}, {order}) AS c")).select(*KEYS, "c.*")
 
 
-def propose_moves(room: DataFrame, placed: DataFrame, n_slots: int, spread: int, turn: int, whole_slots: bool) -> DataFrame:
+def propose_moves(room: DataFrame, placed: DataFrame, n_slots: int, largest_pool: int, spread: int, turn: int,
+                  whole_slots: bool) -> DataFrame:
     """Improving moves to a few slots at random and to the unsurpassed slots."""
     items = movable_items(room, placed, whole_slots)
     dealt = f"pmod(xxhash64(slot_id, {turn}), {max(1, n_slots // GROUP_SLOTS)}) AS part"
     near = score_moves(items.selectExpr("*", dealt), room.selectExpr("*", dealt), ["pool", "part"])
     # The short list is repeated for every part of a pool's items, so a large pool is scored by many tasks.
-    best = unsurpassed_slots(room, n_slots).selectExpr("*", f"explode(sequence(0, {spread - 1})) AS part")
+    best = unsurpassed_slots(room, largest_pool).selectExpr("*", f"explode(sequence(0, {spread - 1})) AS part")
     far = score_moves(items.selectExpr("*", f"int(pmod(xxhash64(slot_id), {spread})) AS part"), best, ["pool", "part"])
     return best_changes(near.unionByName(far))
 
@@ -183,10 +197,12 @@ def rebalance_pools(slots: DataFrame, demands: DataFrame, whole_slots: bool = Fa
     slots = written(slots.select(*KEYS, *RESOURCES, "cost"), "slots")
     placed = written(demands.selectExpr("pool", "process_id", *[f"coalesce({r}, 0L) AS {r}" for r in RESOURCES], "slot_id"),
                      "placement")
-    n_slots, turn = slots.count(), 0
+    n_slots, largest_pool = slots.groupBy("pool").count().selectExpr("coalesce(sum(count), 0L)", "coalesce(max(count), 0L)").first()
+    turn = 0
     while True:
         room = slot_room(slots, placed)
-        changes = written(first_on_both_slots(propose_moves(room, placed, n_slots, spread, turn, whole_slots)), "changes")
+        changes = written(first_on_both_slots(propose_moves(
+            room, placed, n_slots, largest_pool, spread, turn, whole_slots)), "changes")
         if changes.isEmpty() and exchanges:
             changes = written(first_on_both_slots(propose_exchanges(room, placed, spread)), "changes")
         if changes.isEmpty():

@@ -82,3 +82,24 @@ def test_whole_slots_are_emptied_to_save_cost(spark):
     s, d = spark.createDataFrame(slots, SLOTS), spark.createDataFrame(demands, DEMANDS)
     assert len({r.slot_id for r in rebalance.rebalance_pools(s, d).collect()}) == 4
     assert len({r.slot_id for r in rebalance.rebalance_pools(s, d, whole_slots=True).collect()}) == 1
+
+
+def test_short_lists_of_many_pools_come_from_a_few_tasks(spark, monkeypatch):
+    rng = random.Random(5)
+    columns = "pool string, slot_id long, cpu_free long, ram_free long, disk_free long, opening long"
+    rows = [(f"p{i % 40}", i, *(rng.randint(-2, 6) for _ in range(3)), rng.choice([0, 50])) for i in range(1200)]
+    room = spark.createDataFrame(rows, columns)
+
+    def worth(r):
+        return (*(max(0, v) for v in r[2:5]), -r[5])
+
+    wanted = {r[1] for r in rows if sum(
+        o[0] == r[0] and all(a >= b for a, b in zip(worth(o), worth(r))) and (worth(o) != worth(r) or o[1] < r[1])
+        for o in rows) < 2}
+    for slots_per_task in (20_000, 4):
+        monkeypatch.setattr(rebalance, "SLOTS_PER_TASK", slots_per_task)
+        short = rebalance.unsurpassed_slots(room, 30)
+        assert {r.slot_id for r in short.collect()} == wanted
+        # One Python call for each group of slots would cost more than the search itself.
+        assert "InPandas" in (plan := short._jdf.queryExecution().optimizedPlan().toString())
+        assert "FlatMapGroups" not in plan
