@@ -111,3 +111,13 @@ def test_forecast_solvers(spark):
     assert flat.count() == pf.forecast(clean, settings, pf.RUN_TIME, "linear").count()
     with pytest.raises(ValueError):
         pf.fit_models(clean, settings, pf.RUN_TIME, "ridge", fit_intercept=True)
+
+
+def test_saved_files_are_summed_once(spark):
+    plan = pf.forecast_parity_files(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    # Three rows of settings are sent to the files, not the files to them.
+    assert "rightHint=(strategy=broadcast)" in plan
+    # What follows the first use of the step number is done in every step of the descent.
+    step = "SQRT(cast(lambda t#"
+    assert step in plan
+    assert not any("aggregate(transform(" in line.partition(step)[2] for line in plan.splitlines())
