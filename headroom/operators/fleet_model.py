@@ -95,9 +95,9 @@ def moved_demands(slots: DataFrame, demands: DataFrame, final: DataFrame) -> Dat
     d = demands.selectExpr("pool AS d_pool", "process_id AS d_id", "worker AS d_worker",
                            "period AS d_period", "process AS d_process", "home_slot_id AS d_home")
     return (
-        d.join(f, F.expr("d_pool = f_pool AND d_id = f_id"))
+        d.join(f.hint("merge"), F.expr("d_pool = f_pool AND d_id = f_id"))
         .where("NOT (f_slot <=> d_home)")
-        .join(target, F.expr("f_pool = t_pool AND f_slot = t_slot"))
+        .join(target.hint("merge"), F.expr("f_pool = t_pool AND f_slot = t_slot"))
         .selectExpr("d_pool AS pool", "d_worker AS worker", "d_period AS period", "d_process AS process",
                     "new_worker", "new_period")
     )
@@ -107,8 +107,8 @@ def final_placement(slots: DataFrame, demands: DataFrame, final: DataFrame) -> D
     """Every demand with its size and the worker and period it ends on, moved or not."""
     target = slots.selectExpr("pool AS t_pool", "slot_id AS t_slot", "worker AS new_worker", "period AS new_period")
     f = final.selectExpr("pool AS f_pool", "process_id AS f_id", "slot_id AS f_slot")
-    return demands.drop("slot_id").join(f, F.expr("pool = f_pool AND process_id = f_id")).join(
-        target, F.expr("f_pool = t_pool AND f_slot = t_slot")).select(
+    return demands.drop("slot_id").join(f.hint("merge"), F.expr("pool = f_pool AND process_id = f_id")).join(
+        target.hint("merge"), F.expr("f_pool = t_pool AND f_slot = t_slot")).select(
         "pool", "worker", "period", "process", "cpu", "ram", "disk", "new_worker", "new_period")
 
 

@@ -19,6 +19,9 @@ what stands on overloaded slots and what needs less of an overloaded resource.
 
 Scores follow ``headroom.operators.placement``: overload first, then running cost.
 No round limit is needed: each round raises a pool's score or ends its search.
+
+Every table here grows with the fleet, so joins are merged: a broadcast would pass
+a table whole through the driver, several times a round.
 """
 
 from __future__ import annotations
@@ -54,7 +57,7 @@ def slot_room(slots: DataFrame, placed: DataFrame) -> DataFrame:
     """Per slot: what is used and free of each resource, processes, cost, and the cost of opening it."""
     used = placed.where("slot_id IS NOT NULL").groupBy(*KEYS).agg(
         *[F.sum(r).alias(f"{r}_used") for r in RESOURCES], F.count("*").alias("processes"))
-    return slots.join(used, KEYS, "left").selectExpr(
+    return slots.join(used.hint("merge"), KEYS, "left").selectExpr(
         *KEYS, *[f"coalesce({r}_used, 0L) AS {r}_used" for r in RESOURCES],
         *[f"coalesce({r}, 0L) - coalesce({r}_used, 0L) AS {r}_free" for r in RESOURCES],
         "coalesce(processes, 0L) AS processes", "coalesce(cost, 0L) AS cost",
@@ -68,7 +71,7 @@ def movable_items(room: DataFrame, placed: DataFrame, whole_slots: bool) -> Data
     the item leaves empty.
     """
     free = [f"{r}_free" for r in RESOURCES]
-    on = placed.join(room, KEYS).where(_any("{r}_free < 0 AND {r} > 0") + " OR processes = 1 AND cost > 0")
+    on = placed.join(room.hint("merge"), KEYS).where(_any("{r}_free < 0 AND {r} > 0") + " OR processes = 1 AND cost > 0")
     items = on.selectExpr(*KEYS, "process_id", *RESOURCES, *free, "CASE WHEN processes = 1 THEN cost ELSE 0L END AS saved")
     if whole_slots:
         full = room.where("processes > 1 AND (cost > 0 OR " + _any("{r}_free < 0") + ")")
@@ -120,7 +123,7 @@ def score_moves(items: DataFrame, targets: DataFrame, on: list[str]) -> DataFram
     """
     t = targets.selectExpr(*on, "slot_id AS to_slot_id", *[f"{r}_free AS {r}_there" for r in RESOURCES], "opening")
     hard = _sum("least(0, {r}_free + {r}) - least(0, {r}_free) + least(0, {r}_there - {r}) - least(0, {r}_there)")
-    scored = items.join(t, on).where("slot_id <> to_slot_id").selectExpr(
+    scored = items.join(t.hint("merge"), on).where("slot_id <> to_slot_id").selectExpr(
         *KEYS, "process_id", "to_slot_id", "CAST(NULL AS BIGINT) AS other_id", "false AS exchange",
         f"{hard} AS delta_hard", "saved - opening AS delta_soft")
     return best_changes(scored)
@@ -151,7 +154,7 @@ def propose_exchanges(room: DataFrame, placed: DataFrame, spread: int) -> DataFr
     One side stands on an overloaded slot; the other needs less of what is short there.
     """
     free = [f"{r}_free" for r in RESOURCES]
-    single = placed.join(room, KEYS).selectExpr(*KEYS, "process_id", *RESOURCES, *free)
+    single = placed.join(room.hint("merge"), KEYS).selectExpr(*KEYS, "process_id", *RESOURCES, *free)
     whole = room.where("processes > 0").selectExpr(
         *KEYS, "CAST(NULL AS BIGINT) AS process_id", *[f"{r}_used AS {r}" for r in RESOURCES], *free)
     both = single.unionByName(whole)
@@ -161,7 +164,7 @@ def propose_exchanges(room: DataFrame, placed: DataFrame, spread: int) -> DataFr
         *[f"{r} AS {r}_other" for r in RESOURCES], *[f"{r}_free AS {r}_there" for r in RESOURCES])
     hard = _sum("least(0, {r}_free + {r} - {r}_other) - least(0, {r}_free)"
                 " + least(0, {r}_there + {r}_other - {r}) - least(0, {r}_there)")
-    pairs = short.join(others, ["pool", "part"]).where(
+    pairs = short.join(others.hint("merge"), ["pool", "part"]).where(
         "slot_id <> to_slot_id AND (process_id IS NULL) = (other_id IS NULL) AND "
         + _any("{r}_free < 0 AND {r}_other < {r}"))
     return best_changes(pairs.selectExpr(
@@ -174,14 +177,14 @@ def first_on_both_slots(changes: DataFrame) -> DataFrame:
     ranked = changes.withColumn("place", F.expr(order))
     touched = ranked.selectExpr("pool", "explode(array(slot_id, to_slot_id)) AS touched", "place")
     first = touched.groupBy("pool", "touched").agg(F.min("place").alias("place")).groupBy("pool", "place").count()
-    return ranked.join(first.where("count = 2").drop("count"), ["pool", "place"], "left_semi").drop("place")
+    return ranked.join(first.where("count = 2").drop("count").hint("merge"), ["pool", "place"], "left_semi").drop("place")
 
 
 def apply_changes(placed: DataFrame, changes: DataFrame) -> DataFrame:
     """Carry out changes of which no two share a slot."""
     leaving = changes.selectExpr(*KEYS, "process_id AS only", "to_slot_id AS target").unionByName(
         changes.where("exchange").selectExpr("pool", "to_slot_id AS slot_id", "other_id AS only", "slot_id AS target"))
-    return placed.join(leaving, KEYS, "left").selectExpr(
+    return placed.join(leaving.hint("merge"), KEYS, "left").selectExpr(
         *PLACED[:-1], "CASE WHEN target IS NOT NULL AND (only IS NULL OR only = process_id) THEN target ELSE slot_id END AS slot_id")
 
 

@@ -103,3 +103,13 @@ def test_short_lists_of_many_pools_come_from_a_few_tasks(spark, monkeypatch):
         # One Python call for each group of slots would cost more than the search itself.
         assert "InPandas" in (plan := short._jdf.queryExecution().optimizedPlan().toString())
         assert "FlatMapGroups" not in plan
+
+
+def test_no_table_of_a_fleet_passes_through_the_driver(spark):
+    slots, demands = fleet(2, True)
+    s, d = spark.createDataFrame(slots, SLOTS), spark.createDataFrame(demands, DEMANDS)
+    room = rebalance.slot_room(s, d)
+    for changes in (rebalance.propose_moves(room, d, len(slots), 30, 1, 1, True), rebalance.propose_exchanges(room, d, 1)):
+        after = rebalance.apply_changes(d, rebalance.first_on_both_slots(changes))
+        after.collect()
+        assert "BroadcastExchange" not in after._jdf.queryExecution().executedPlan().toString()
