@@ -1,4 +1,9 @@
-"""Rebalancing of pools of any size by rounds of joins.
+"""Rebalancing of pools of any size, in blocks of slots and then by rounds of joins.
+
+A pool's slots are dealt into blocks of a set size. Processes move within their block
+until no single move improves it, all blocks at once. A pool that is one block is then
+finished, as far as single moves go. Larger pools, and changes of other kinds, go on in
+rounds over whole pools.
 
 Every round proposes changes that raise the score, keeps those that come first on
 both slots they touch, and applies them together: changes on different slots don't
@@ -34,8 +39,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.operators.placement import RESOURCES
+from headroom.operators.search import settle
 from headroom.session import written
 
+#: Slots of a pool that are searched as one block, on average; no larger pool is one block.
+BLOCK_SLOTS = 500
 #: Slots that are dealt into one group, on average, to try changes among them.
 GROUP_SLOTS = 6
 #: Slots of a pool that one task compares with each other.
@@ -188,6 +196,21 @@ def apply_changes(placed: DataFrame, changes: DataFrame) -> DataFrame:
         *PLACED[:-1], "CASE WHEN target IS NOT NULL AND (only IS NULL OR only = process_id) THEN target ELSE slot_id END AS slot_id")
 
 
+def settle_blocks(slots: DataFrame, placed: DataFrame) -> DataFrame:
+    """Move single processes within blocks of their pool's slots until no move improves a block."""
+    blocks = slots.groupBy("pool").agg(F.expr(f"ceil(count(1) / {BLOCK_SLOTS}) AS blocks"))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        block = "pmod(xxhash64(slot_id), blocks) AS block"
+        return rows.join(blocks, "pool", "left").selectExpr(*rows.columns, block).groupBy("pool", "block")
+
+    def moved(slots: pd.DataFrame, placed: pd.DataFrame) -> pd.DataFrame:
+        return settle(slots, placed)[PLACED]
+
+    room = slots.selectExpr(*KEYS, *[f"coalesce({r}, 0L) AS {r}" for r in RESOURCES], "cost")
+    return dealt(room).cogroup(dealt(placed)).applyInPandas(moved, placed.schema)
+
+
 def rebalance_pools(slots: DataFrame, demands: DataFrame, whole_slots: bool = False, exchanges: bool = False) -> DataFrame:
     """Improve every pool's placement until no change of the allowed kinds improves it.
 
@@ -201,7 +224,9 @@ def rebalance_pools(slots: DataFrame, demands: DataFrame, whole_slots: bool = Fa
     placed = written(demands.selectExpr("pool", "process_id", *[f"coalesce({r}, 0L) AS {r}" for r in RESOURCES], "slot_id"),
                      "placement")
     n_slots, largest_pool = slots.groupBy("pool").count().selectExpr("coalesce(sum(count), 0L)", "coalesce(max(count), 0L)").first()
-    turn = 0
+    placed, turn = written(settle_blocks(slots, placed), "placement"), 0
+    if largest_pool <= BLOCK_SLOTS and not (whole_slots or exchanges):
+        return placed.select("pool", "process_id", "slot_id")
     while True:
         room = slot_room(slots, placed)
         changes = written(first_on_both_slots(propose_moves(

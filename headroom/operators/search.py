@@ -204,6 +204,16 @@ def _rebalance(pool: _Pool) -> None:
             touched[src] = touched[dst] = True
 
 
+def settle(slots: pd.DataFrame, placed: pd.DataFrame) -> pd.DataFrame:
+    """``placed`` with the slots that its processes have once no single move improves the score."""
+    pool = _Pool(slots, placed)
+    _rebalance(pool)
+    known = pool.at >= 0
+    moved = pool.demands.astype({"slot_id": "Int64"})
+    moved.loc[known, "slot_id"] = pool.slot_ids[pool.at[known]]
+    return moved
+
+
 def _solve(order: str | None, rebalance: bool):
     def run(slots: pd.DataFrame, demands: pd.DataFrame) -> pd.DataFrame:
         if len(demands) == 0:

@@ -113,3 +113,16 @@ def test_no_table_of_a_fleet_passes_through_the_driver(spark):
         after = rebalance.apply_changes(d, rebalance.first_on_both_slots(changes))
         after.collect()
         assert "BroadcastExchange" not in after._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("seed,tight,wide", [(1, True, False), (2, False, False), (3, True, True)])
+def test_moves_are_found_across_blocks(spark, monkeypatch, seed, tight, wide):
+    monkeypatch.setattr(rebalance, "BLOCK_SLOTS", 4)
+    test_no_change_improves_a_rebalanced_pool(spark, monkeypatch, seed, tight, wide)
+
+
+def test_processes_without_a_known_slot_stay(spark):
+    slots = spark.createDataFrame([("p", 1, 1, 1, 1, 5), ("p", 2, 9, 9, 9, 5)], SLOTS)
+    demands = spark.createDataFrame([("p", 1, 2, 1, 1, None), ("p", 2, 2, 1, 1, 7), ("q", 1, 2, 1, 1, 1), ("p", 3, 3, 1, 1, 1)], DEMANDS)
+    final = {(r.pool, r.process_id): r.slot_id for r in rebalance.rebalance_pools(slots, demands).collect()}
+    assert final == {("p", 1): None, ("p", 2): 7, ("q", 1): 1, ("p", 3): 2}
