@@ -115,6 +115,19 @@ def test_no_table_of_a_fleet_passes_through_the_driver(spark):
         assert "BroadcastExchange" not in after._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pools_of_one_block_need_no_rounds(spark, monkeypatch):
+    # Many processes want the same large slot, which takes one a round: rounds would be as many as processes.
+    slots = [(f"p{k}", s, 100 if s == 9 else 1, 100, 100, 0) for k in range(5) for s in range(10)]
+    demands = [(f"p{k}", p, 2, 1, 1, p % 9) for k in range(5) for p in range(18)]
+
+    def no_rounds(*_):
+        raise AssertionError("a round of joins over the whole fleet")
+
+    monkeypatch.setattr(rebalance, "propose_moves", no_rounds)
+    final = rebalance.rebalance_pools(spark.createDataFrame(slots, SLOTS), spark.createDataFrame(demands, DEMANDS)).collect()
+    assert len(final) == len(demands) and {r.slot_id for r in final} == {9}
+
+
 @pytest.mark.parametrize("seed,tight,wide", [(1, True, False), (2, False, False), (3, True, True)])
 def test_moves_are_found_across_blocks(spark, monkeypatch, seed, tight, wide):
     monkeypatch.setattr(rebalance, "BLOCK_SLOTS", 4)
