@@ -8,6 +8,7 @@ import subprocess
 import sys
 import tempfile
 
+import pytest
 from datasets import data_dir
 from pyspark.sql import functions as F
 
@@ -169,6 +170,27 @@ def test_alert_stream_with_late_rows_restart_and_replay(spark):
         assert abs(got[k].max_prediction - w.max_prediction) <= 1e-12 * abs(w.max_prediction)
 
 
+def test_verdicts_need_no_hours_of_untouched_months(spark, tmp_path):
+    from headroom.operators import series as ser
+    from headroom.operators import trends as tr
+
+    out, as_of = str(tmp_path / "out"), "2026-02-01 00:00:00"
+    old = [(*r[:3], r[3] - dt.timedelta(days=70), *r[4:]) for r in counter_rows(30)]
+    for rows in (old, counter_rows(30, start_id=100)):
+        batch = spark.createDataFrame(rows, SAMPLES)
+        jobs.ingest_counter_batch(batch, out)
+        jobs.update_hours(batch, out, as_of)
+        # Away with the hours of November: a later batch must not read what it doesn't touch.
+        for day in (tmp_path / "out" / "hours").glob("day=2025-11-*"):
+            day.rename(tmp_path / day.name)
+    jobs.write_verdicts(spark, out, settings(spark), as_of)
+    got = {r.flag: r.max_prediction for r in spark.read.parquet(os.path.join(out, "verdicts")).collect()}
+    clean = smp.clean_counter_samples(spark.createDataFrame(old + counter_rows(30, start_id=100), SAMPLES))
+    models = tr.fit_origin_trend(ser.lookback_moments(clean, as_of))
+    want = tr.threshold_crossed(models, smp.counter_settings_resolved(models, settings(spark))).collect()
+    assert got == pytest.approx({r.flag: r.max_prediction for r in want}, rel=1e-12)
+
+
 def test_overload_stream_stopped_between_buckets(spark, tmp_path):
     out, start = str(tmp_path / "out"), dt.datetime(2026, 1, 5, 12)
     rows = [(100 * w + i, f"w{w}", "RAM", start + dt.timedelta(minutes=(7 * i) % 20), 100.0 + i, [("a", 55.0 + i)])
