@@ -1,14 +1,15 @@
-"""Rebalancing of pools of any size, in blocks of slots and then by rounds of joins.
+"""Rebalancing of pools of any size, in blocks of slots and, for other changes, by rounds of joins.
 
 A pool's slots are dealt into blocks of a set size. Processes move within their block
 until no single move improves it, all blocks at once. A pool that is one block is then
-finished, as far as single moves go. Larger pools, and changes of other kinds, go on in
-rounds over whole pools.
+finished, as far as single moves go. In larger pools the slots between which moves are
+left are dealt into common blocks and searched again, until no pool has such moves.
 
-Every round proposes changes that raise the score, keeps those that come first on
-both slots they touch, and applies them together: changes on different slots don't
-affect each other. A change moves one process or all processes of a slot to
-another slot, or exchanges the contents of two slots, one process each or all.
+Changes of other kinds go on in rounds over whole pools. Every round proposes changes
+that raise the score, keeps those that come first on both slots they touch, and applies
+them together: changes on different slots don't affect each other. A change moves one
+process or all processes of a slot to another slot, or exchanges the contents of two
+slots, one process each or all.
 
 Where to look for a better slot:
 
@@ -95,7 +96,6 @@ def unsurpassed_slots(room: DataFrame, largest_pool: int) -> DataFrame:
     task then goes through many pools in one pass and holds only one pool's short list.
     """
     columns = [*KEYS, *[f"{r}_free" for r in RESOURCES], "opening"]
-    tasks = int(room.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     worth = " + ".join(f"double(greatest({r}_free, 0L))" for r in RESOURCES) + " - double(opening)"
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,7 +116,7 @@ def unsurpassed_slots(room: DataFrame, largest_pool: int) -> DataFrame:
     parts = max(1, largest_pool // SLOTS_PER_TASK)
     best = room.select(columns)
     while True:
-        dealt = best.selectExpr(*columns, f"pmod(xxhash64(slot_id), {parts}) AS part").repartition(tasks, "pool", "part")
+        dealt = best.selectExpr(*columns, f"pmod(xxhash64(slot_id), {parts}) AS part").repartition("pool", "part")
         best = dealt.sortWithinPartitions("pool", "part", F.expr(worth).desc(), "slot_id").mapInPandas(keep, dealt.schema)
         if parts == 1:
             return best.select(columns)
@@ -144,15 +144,20 @@ def best_changes(scored: DataFrame) -> DataFrame:
     return scored.where(IMPROVES).groupBy(*KEYS).agg(F.expr(f"max_by({change}, {order}) AS c")).select(*KEYS, "c.*")
 
 
+def moves_to_short_list(items: DataFrame, short_list: DataFrame, spread: int) -> DataFrame:
+    """The best improving move off each slot to a slot of its pool's short list."""
+    # The short list is repeated for every part of a pool's items, so a large pool is scored by many tasks.
+    targets = short_list.selectExpr("*", f"explode(sequence(0, {spread - 1})) AS part")
+    return score_moves(items.selectExpr("*", f"int(pmod(xxhash64(slot_id), {spread})) AS part"), targets, ["pool", "part"])
+
+
 def propose_moves(room: DataFrame, placed: DataFrame, n_slots: int, largest_pool: int, spread: int, turn: int,
                   whole_slots: bool) -> DataFrame:
     """Improving moves to a few slots at random and to the unsurpassed slots."""
     items = movable_items(room, placed, whole_slots)
+    far = moves_to_short_list(items, unsurpassed_slots(room, largest_pool), spread)
     dealt = f"pmod(xxhash64(slot_id, {turn}), {max(1, n_slots // GROUP_SLOTS)}) AS part"
     near = score_moves(items.selectExpr("*", dealt), room.selectExpr("*", dealt), ["pool", "part"])
-    # The short list is repeated for every part of a pool's items, so a large pool is scored by many tasks.
-    best = unsurpassed_slots(room, largest_pool).selectExpr("*", f"explode(sequence(0, {spread - 1})) AS part")
-    far = score_moves(items.selectExpr("*", f"int(pmod(xxhash64(slot_id), {spread})) AS part"), best, ["pool", "part"])
     return best_changes(near.unionByName(far))
 
 
@@ -197,18 +202,66 @@ def apply_changes(placed: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def settle_blocks(slots: DataFrame, placed: DataFrame) -> DataFrame:
-    """Move single processes within blocks of their pool's slots until no move improves a block."""
-    blocks = slots.groupBy("pool").agg(F.expr(f"ceil(count(1) / {BLOCK_SLOTS}) AS blocks"))
-
-    def dealt(rows: DataFrame) -> DataFrame:
-        block = "pmod(xxhash64(slot_id), blocks) AS block"
-        return rows.join(blocks, "pool", "left").selectExpr(*rows.columns, block).groupBy("pool", "block")
+    """Move single processes within blocks of slots until no move improves a block.
 
+    Both tables have a column ``block``, by which a pool's slots are dealt.
+    """
     def moved(slots: pd.DataFrame, placed: pd.DataFrame) -> pd.DataFrame:
         return settle(slots, placed)[PLACED]
 
-    room = slots.selectExpr(*KEYS, *[f"coalesce({r}, 0L) AS {r}" for r in RESOURCES], "cost")
-    return dealt(room).cogroup(dealt(placed)).applyInPandas(moved, placed.schema)
+    room = slots.selectExpr(*KEYS, *[f"coalesce({r}, 0L) AS {r}" for r in RESOURCES], "cost", "block")
+    return room.groupBy("pool", "block").cogroup(placed.groupBy("pool", "block")).applyInPandas(
+        moved, placed.select(PLACED).schema)
+
+
+def deal_around_moves(slots: DataFrame, short_list: DataFrame, moves: DataFrame, turn: int) -> DataFrame:
+    """Blocks of the slots that ``moves`` leave, their pool's short list, and others at random to fill up.
+
+    A move that comes first on both its slots has them in one block, so every pool
+    with moves gets better. Slots of no such block are left out.
+    """
+    pairs = first_on_both_slots(moves).selectExpr(*KEYS, "to_slot_id AS partner")
+    wanted = moves.select(KEYS).union(short_list.select(KEYS)).distinct().join(pairs.hint("merge"), KEYS, "left").selectExpr(
+        *KEYS, "coalesce(partner, slot_id) AS beside")
+    dealt = slots.join(wanted.hint("merge"), KEYS, "left")
+    blocks = dealt.groupBy("pool").agg(F.expr(f"ceil(count(1) / {BLOCK_SLOTS}) AS blocks"),
+                                       F.expr(f"ceil(count(beside) / {BLOCK_SLOTS}) AS searched"))
+    return dealt.join(blocks, "pool").selectExpr(
+        *slots.columns, "searched",
+        f"pmod(xxhash64(coalesce(beside, slot_id), {turn}), IF(beside IS NULL, blocks, searched)) AS block",
+    ).where("block < searched").drop("searched")
+
+
+def settle_pools(slots: DataFrame, placed: DataFrame, spread: int) -> DataFrame:
+    """Move single processes until no move to another slot of their pool improves its score."""
+    sizes = written(slots.groupBy("pool").agg(F.count("*").alias("n_slots")), "pool-sizes")
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.join(sizes, "pool", "left").selectExpr(
+            *rows.columns, f"pmod(xxhash64(slot_id), ceil(n_slots / {BLOCK_SLOTS})) AS block")
+
+    placed = written(settle_blocks(dealt(slots), dealt(placed)), "placement")
+    pools, finished, turn = sizes.where(f"n_slots > {BLOCK_SLOTS}"), [], 0
+    while largest_pool := pools.agg(F.max("n_slots")).first()[0]:
+        # Processes never leave their pool, so one without improving moves is finished.
+        finished.append(placed.join(pools, "pool", "left_anti"))
+        placed = placed.join(pools, "pool", "left_semi")
+        room = slot_room(slots.join(pools, "pool", "left_semi"), placed)
+        short_list = written(unsurpassed_slots(room, largest_pool), "short-list")
+        moves = written(moves_to_short_list(movable_items(room, placed, False), short_list, spread), "moves")
+        if moves.isEmpty():
+            break
+        pools = sizes.join(moves, "pool", "left_semi")
+        blocks = written(deal_around_moves(slots.join(pools, "pool", "left_semi"), short_list.join(pools, "pool", "left_semi"),
+                                           moves, turn), "blocks")
+        # A fresh alias: co-grouping needs two distinct block columns.
+        on = placed.join(blocks.selectExpr(*KEYS, "block AS block").hint("merge"), KEYS, "left")
+        placed = written(settle_blocks(blocks, on.where("block IS NOT NULL")).unionByName(
+            on.where("block IS NULL").select(PLACED)), "placement")
+        turn += 1
+    for rows in finished:
+        placed = placed.unionByName(rows)
+    return placed
 
 
 def rebalance_pools(slots: DataFrame, demands: DataFrame, whole_slots: bool = False, exchanges: bool = False) -> DataFrame:
@@ -223,10 +276,10 @@ def rebalance_pools(slots: DataFrame, demands: DataFrame, whole_slots: bool = Fa
     slots = written(slots.select(*KEYS, *RESOURCES, "cost"), "slots")
     placed = written(demands.selectExpr("pool", "process_id", *[f"coalesce({r}, 0L) AS {r}" for r in RESOURCES], "slot_id"),
                      "placement")
-    n_slots, largest_pool = slots.groupBy("pool").count().selectExpr("coalesce(sum(count), 0L)", "coalesce(max(count), 0L)").first()
-    placed, turn = written(settle_blocks(slots, placed), "placement"), 0
-    if largest_pool <= BLOCK_SLOTS and not (whole_slots or exchanges):
+    placed, turn = settle_pools(slots, placed, spread), 0
+    if not (whole_slots or exchanges):
         return placed.select("pool", "process_id", "slot_id")
+    n_slots, largest_pool = slots.groupBy("pool").count().selectExpr("coalesce(sum(count), 0L)", "coalesce(max(count), 0L)").first()
     while True:
         room = slot_room(slots, placed)
         changes = written(first_on_both_slots(propose_moves(

@@ -128,6 +128,23 @@ def test_pools_of_one_block_need_no_rounds(spark, monkeypatch):
     assert len(final) == len(demands) and {r.slot_id for r in final} == {9}
 
 
+def test_a_crowded_slot_of_a_large_pool_is_relieved_in_few_rounds(spark, monkeypatch):
+    # Each of 30 processes on slot 0 fits on one of 90 others; blocks of 8 slots have room for few of them.
+    slots = [("p", s, 2, 9, 9, 0) for s in range(91)]
+    demands = [("p", p, 2, 1, 1, 0) for p in range(30)]
+    rounds, short_list = [], rebalance.unsurpassed_slots
+
+    def counted(*arguments):
+        rounds.append(arguments)
+        return short_list(*arguments)
+
+    monkeypatch.setattr(rebalance, "BLOCK_SLOTS", 8)
+    monkeypatch.setattr(rebalance, "unsurpassed_slots", counted)
+    final = rebalance.rebalance_pools(spark.createDataFrame(slots, SLOTS), spark.createDataFrame(demands, DEMANDS)).collect()
+    assert len(final) == len({r.slot_id for r in final}) == 30
+    assert len(rounds) <= 10
+
+
 @pytest.mark.parametrize("seed,tight,wide", [(1, True, False), (2, False, False), (3, True, True)])
 def test_moves_are_found_across_blocks(spark, monkeypatch, seed, tight, wide):
     monkeypatch.setattr(rebalance, "BLOCK_SLOTS", 4)
