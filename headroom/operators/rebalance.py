@@ -3,7 +3,8 @@
 A pool's slots are dealt into blocks of a set size. Processes move within their block
 until no single move improves it, all blocks at once. A pool that is one block is then
 finished, as far as single moves go. In larger pools the slots between which moves are
-left are dealt into common blocks and searched again, until no pool has such moves.
+left are dealt into common blocks, with the slots of most room, and searched again,
+until no pool has such moves.
 
 Changes of other kinds go on in rounds over whole pools. Every round proposes changes
 that raise the score, keeps those that come first on both slots they touch, and applies
@@ -45,6 +46,8 @@ from headroom.session import written
 
 #: Slots of a pool that are searched as one block, on average; no larger pool is one block.
 BLOCK_SLOTS = 500
+#: Of a pool's slots, those that fewer others surpass come into the common blocks.
+BLOCK_DEPTH = 64
 #: Slots that are dealt into one group, on average, to try changes among them.
 GROUP_SLOTS = 6
 #: Slots of a pool that one task compares with each other.
@@ -89,11 +92,12 @@ def movable_items(room: DataFrame, placed: DataFrame, whole_slots: bool) -> Data
     return items
 
 
-def unsurpassed_slots(room: DataFrame, largest_pool: int) -> DataFrame:
-    """The slots of each pool that at most one other surpasses in room and opening cost.
+def unsurpassed_slots(room: DataFrame, largest_pool: int, depth: int = 2) -> DataFrame:
+    """The slots of each pool that fewer than ``depth`` others surpass in room and opening cost.
 
-    Spark sorts the slots so that those which surpass a slot come before it. A
-    task then goes through many pools in one pass and holds only one pool's short list.
+    ``surpassed_by`` is the number of those others. Spark sorts the slots so that those
+    which surpass a slot come before it. A task then goes through many pools in one pass
+    and holds only one pool's short list.
     """
     columns = [*KEYS, *[f"{r}_free" for r in RESOURCES], "opening"]
     worth = " + ".join(f"double(greatest({r}_free, 0L))" for r in RESOURCES) + " - double(opening)"
@@ -101,25 +105,26 @@ def unsurpassed_slots(room: DataFrame, largest_pool: int) -> DataFrame:
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group, best, n = None, np.empty((64, len(RESOURCES) + 1), dtype=np.int64), 0
         for slots in batches:
+            counts = np.full(len(slots), depth)
             rows = np.column_stack([*[slots[f"{r}_free"].clip(lower=0) for r in RESOURCES], -slots["opening"]])
-            chosen = []
             for k, own in enumerate(zip(slots["pool"], slots["part"])):
                 if own != group:
                     group, n = own, 0
-                if (best[:n] >= rows[k]).all(axis=1).sum() < 2:
+                counts[k] = min(depth, (best[:n] >= rows[k]).all(axis=1).sum())
+                if counts[k] < depth:
                     if n == len(best):
                         best = np.concatenate([best, np.empty_like(best)])
                     best[n], n = rows[k], n + 1
-                    chosen.append(k)
-            yield slots.iloc[chosen]
+            yield slots.assign(surpassed_by=counts)[counts < depth]
 
     parts = max(1, largest_pool // SLOTS_PER_TASK)
     best = room.select(columns)
     while True:
-        dealt = best.selectExpr(*columns, f"pmod(xxhash64(slot_id), {parts}) AS part").repartition("pool", "part")
+        dealt = best.selectExpr(
+            *columns, f"pmod(xxhash64(slot_id), {parts}) AS part", "0L AS surpassed_by").repartition("pool", "part")
         best = dealt.sortWithinPartitions("pool", "part", F.expr(worth).desc(), "slot_id").mapInPandas(keep, dealt.schema)
         if parts == 1:
-            return best.select(columns)
+            return best.drop("part")
         parts = max(1, parts // 16)
 
 
@@ -214,14 +219,14 @@ def settle_blocks(slots: DataFrame, placed: DataFrame) -> DataFrame:
         moved, placed.select(PLACED).schema)
 
 
-def deal_around_moves(slots: DataFrame, short_list: DataFrame, moves: DataFrame, turn: int) -> DataFrame:
-    """Blocks of the slots that ``moves`` leave, their pool's short list, and others at random to fill up.
+def deal_around_moves(slots: DataFrame, roomy: DataFrame, moves: DataFrame, turn: int) -> DataFrame:
+    """Blocks of the slots that ``moves`` leave, their pool's ``roomy`` slots, and others at random to fill up.
 
     A move that comes first on both its slots has them in one block, so every pool
     with moves gets better. Slots of no such block are left out.
     """
     pairs = first_on_both_slots(moves).selectExpr(*KEYS, "to_slot_id AS partner")
-    wanted = moves.select(KEYS).union(short_list.select(KEYS)).distinct().join(pairs.hint("merge"), KEYS, "left").selectExpr(
+    wanted = moves.select(KEYS).union(roomy.select(KEYS)).distinct().join(pairs.hint("merge"), KEYS, "left").selectExpr(
         *KEYS, "coalesce(partner, slot_id) AS beside")
     dealt = slots.join(wanted.hint("merge"), KEYS, "left")
     blocks = dealt.groupBy("pool").agg(F.expr(f"ceil(count(1) / {BLOCK_SLOTS}) AS blocks"),
@@ -247,12 +252,14 @@ def settle_pools(slots: DataFrame, placed: DataFrame, spread: int) -> DataFrame:
         finished.append(placed.join(pools, "pool", "left_anti"))
         placed = placed.join(pools, "pool", "left_semi")
         room = slot_room(slots.join(pools, "pool", "left_semi"), placed)
-        short_list = written(unsurpassed_slots(room, largest_pool), "short-list")
+        # The best target of a process is on the short list; where many processes leave, the next best are needed as well.
+        roomy = written(unsurpassed_slots(room, largest_pool, BLOCK_DEPTH), "roomy-slots")
+        short_list = roomy.where("surpassed_by < 2")
         moves = written(moves_to_short_list(movable_items(room, placed, False), short_list, spread), "moves")
         if moves.isEmpty():
             break
         pools = sizes.join(moves, "pool", "left_semi")
-        blocks = written(deal_around_moves(slots.join(pools, "pool", "left_semi"), short_list.join(pools, "pool", "left_semi"),
+        blocks = written(deal_around_moves(slots.join(pools, "pool", "left_semi"), roomy.join(pools, "pool", "left_semi"),
                                            moves, turn), "blocks")
         # A fresh alias: co-grouping needs two distinct block columns.
         on = placed.join(blocks.selectExpr(*KEYS, "block AS block").hint("merge"), KEYS, "left")

@@ -145,6 +145,23 @@ def test_a_crowded_slot_of_a_large_pool_is_relieved_in_few_rounds(spark, monkeyp
     assert len(rounds) <= 10
 
 
+def test_rare_slots_with_room_are_found_together(spark, monkeypatch):
+    # Only 40 of 641 slots have room, each for one of the 40 processes on slot 0.
+    slots = [("p", s, 2 if s <= 40 else 0, 9, 9, 0) for s in range(641)]
+    demands = [("p", p, 2, 1, 1, 0) for p in range(40)]
+    searches, room = [], rebalance.slot_room
+
+    def counted(*arguments):
+        searches.append(arguments)
+        return room(*arguments)
+
+    monkeypatch.setattr(rebalance, "BLOCK_SLOTS", 100)
+    monkeypatch.setattr(rebalance, "slot_room", counted)
+    final = rebalance.rebalance_pools(spark.createDataFrame(slots, SLOTS), spark.createDataFrame(demands, DEMANDS)).collect()
+    assert len({r.slot_id for r in final}) == 40 and max(r.slot_id for r in final) <= 40
+    assert len(searches) <= 3
+
+
 @pytest.mark.parametrize("seed,tight,wide", [(1, True, False), (2, False, False), (3, True, True)])
 def test_moves_are_found_across_blocks(spark, monkeypatch, seed, tight, wide):
     monkeypatch.setattr(rebalance, "BLOCK_SLOTS", 4)
